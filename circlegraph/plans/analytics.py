@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlegraph import sources as src
+from circlegraph.operators import embeddings as emb
+from circlegraph.operators import friendship_events as fe
 from circlegraph.operators import graph, mutual
+from circlegraph.operators import iterative as it
+from circlegraph.operators import neighbourhood as nbh
+from circlegraph.operators import profile_changes as pc
 from circlegraph.operators import profiles as prof
+from circlegraph.operators import similarity as sim
+from circlegraph.operators import suggestions as sugg
+from circlegraph.operators import triangles as tri
+from circlegraph.plans import jobs, quality
 
 # ---------------------------------------------------------------- parsing
 
@@ -207,3 +216,278 @@ def friends_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.friends_by_state(
         graph.undirected_edges(src.adjacency_table(spark, base_dir)), src.profiles_table(spark, base_dir)
     )
+
+
+# ---------------------------------------------------------------- triangles and scores
+
+
+def _g(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.undirected_edges(src.adjacency_table(spark, base_dir))
+
+
+def triangles_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of triangles each user belongs to."""
+    return tri.triangles_per_user(_g(spark, base_dir))
+
+
+def global_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertices, edges and triangles of the undirected graph."""
+    return tri.global_triangle_count(_g(spark, base_dir))
+
+
+def approx_triangle_count(spark: SparkSession, base_dir: str, fraction: float = 0.5, seed: int = 7) -> DataFrame:
+    """Triangle count estimated from a sample of listing vertices."""
+    return tri.sampled_triangle_count(_g(spark, base_dir), fraction, seed)
+
+
+def clustering_coefficient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Local clustering coefficient of users with two or more friends."""
+    return tri.clustering_coefficient(_g(spark, base_dir))
+
+
+def jaccard_friend_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbourhood overlap of every pair of friends."""
+    return tri.jaccard_friend_pairs(_g(spark, base_dir))
+
+
+def adamic_adar_friend_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adamic-Adar tie strength of every pair of friends."""
+    return tri.adamic_adar_friend_pairs(_g(spark, base_dir))
+
+
+# ---------------------------------------------------------------- neighbourhoods
+
+
+def friend_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user the ten non-friends sharing the most friends."""
+    return nbh.friend_suggestions(_g(spark, base_dir), 10)
+
+
+def two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact friends and friends-of-friends counts per user."""
+    return nbh.two_hop_reach(_g(spark, base_dir))
+
+
+def approx_two_hop_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Friends-of-friends counts estimated with HyperLogLog sketches."""
+    return nbh.approx_two_hop_reach(_g(spark, base_dir))
+
+
+def approx_degree_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of the undirected degree distribution."""
+    qs = [0.5, 0.9, 0.99, 0.999]
+    deg = graph.vertex_degrees(_g(spark, base_dir))
+    est = deg.agg(F.percentile_approx("degree", qs, 10000).alias("d"))
+    return est.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("quantile"),
+                                             F.col("d").alias("degree"))).alias("z")).select(
+        F.col("z.quantile").alias("quantile"), F.col("z.degree").cast("bigint").alias("degree")
+    )
+
+
+def approx_similar_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of users with highly similar friend sets, via MinHash LSH."""
+    return sim.similar_user_pairs(_g(spark, base_dir))
+
+
+# ---------------------------------------------------------------- iterative
+
+
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected components, labelled by their smallest user id."""
+    return it.connected_components(_g(spark, base_dir))
+
+
+def pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank over the directed friend lists."""
+    return it.pagerank(src.adjacency_table(spark, base_dir))
+
+
+def k_core(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Core number of every user."""
+    return it.k_core(_g(spark, base_dir))
+
+
+def label_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities after ten rounds of synchronous label propagation."""
+    return it.label_propagation(_g(spark, base_dir), 10)
+
+
+def degrees_of_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hops from the best-connected user to everyone reachable."""
+    return it.degrees_of_separation(_g(spark, base_dir))
+
+
+def pair_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hop distance (up to six) of every requested pair."""
+    pairs = src.requests_table(spark, base_dir).select("user_a", "user_b")
+    return it.pair_distance(_g(spark, base_dir), pairs, 6)
+
+
+def friend_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 32-dimensional vector per user from random-projection propagation."""
+    return emb.friend_embeddings(_g(spark, base_dir))
+
+
+# ---------------------------------------------------------------- requests and jobs
+
+
+def pair_request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every piece of every pair request."""
+    return quality.pair_request_outcomes(src.adjacency_table(spark, base_dir),
+                                         src.load_table(spark, base_dir, "pair_requests"))
+
+
+def graph_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row quality summary of the adjacency and user-data text."""
+    return quality.graph_quality_report(spark, src.load_table(spark, base_dir, "adjacency_lines"),
+                                        src.load_table(spark, base_dir, "profile_lines"))
+
+
+def common_friends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mutual friends of each joined pair of each mutual-friends request."""
+    return jobs.common_friends_result(src.adjacency_table(spark, base_dir),
+                                      src.load_table(spark, base_dir, "pair_requests"))
+
+
+def max_common_friends_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The friend pair with the most mutual friends."""
+    return jobs.max_common_friends_result(src.adjacency_table(spark, base_dir))
+
+
+def friend_details_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of the mutual friends of each details request."""
+    return jobs.friend_details_result(src.adjacency_table(spark, base_dir), src.profiles_table(spark, base_dir),
+                                      src.load_table(spark, base_dir, "pair_requests"))
+
+
+def mutual_friend_details_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of the actual mutual friends of each details request, one per person."""
+    reqs = src.requests_table(spark, base_dir).where(F.col("kind") == "details")
+    single = reqs.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n"), F.first("user_a").alias("user_a"), F.first("user_b").alias("user_b")
+    ).where("n = 1").select("request_id", "user_a", "user_b")
+    found = mutual.mutual_friends_for_pairs(src.adjacency_table(spark, base_dir), single)
+    labels = prof.profile_labels(prof.current_profiles(src.profiles_table(spark, base_dir)))
+    ids = found.select("request_id", F.explode("mutual").alias("user_id"))
+    lab = ids.join(labels, "user_id", "left").groupBy("request_id").agg(
+        F.array_sort(F.collect_list("label")).alias("details"),
+        F.count(F.when(F.col("label").isNull(), 1)).alias("n_unlabelled"),
+    )
+    return found.join(lab, "request_id", "left").select(
+        "request_id", "user_a", "user_b", "n_mutual",
+        F.coalesce("n_unlabelled", F.lit(0)).cast("bigint").alias("n_unlabelled"),
+        F.coalesce("details", F.array().cast("array<string>")).alias("details"),
+    )
+
+
+def oldest_friend_age_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Oldest lister's age per user, from both line tables read as one mixed input."""
+    lines = src.mixed_lines(src.load_table(spark, base_dir, "adjacency_lines"),
+                            src.load_table(spark, base_dir, "profile_lines"))
+    return jobs.oldest_friend_age_result(lines)
+
+
+# ---------------------------------------------------------------- friendship events
+
+
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return src.load_table(spark, base_dir, "friend_events")
+
+
+def clean_friend_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid, de-duplicated friendship events with normalised actions."""
+    return fe.valid_events(_events(spark, base_dir))
+
+
+def friendship_state_from_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current friends and pending requests per pair."""
+    return fe.friendship_state(_events(spark, base_dir))
+
+
+def friendships_as_of(spark: SparkSession, base_dir: str, instant: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Friend pairs standing at an instant."""
+    return fe.friendships_as_of(_events(spark, base_dir), instant)
+
+
+def daily_friendship_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standing friend pairs at the end of each day, with gains and losses."""
+    return fe.daily_friendship_totals(_events(spark, base_dir))
+
+
+def pending_request_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pending friend requests sent and received per user."""
+    return fe.pending_request_counts(_events(spark, base_dir))
+
+
+def reciprocation_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each friend request took to be answered."""
+    return fe.reciprocation_latency(_events(spark, base_dir))
+
+
+def friendship_churn_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly adds, removes and active users."""
+    return fe.friendship_churn_monthly(_events(spark, base_dir))
+
+
+def approx_heavy_hubs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts receiving a large share of friendship events."""
+    return fe.heavy_hubs(_events(spark, base_dir))
+
+
+def new_friend_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mutual friends of each new friendship at the moment it formed."""
+    return fe.new_friend_mutual_counts(_events(spark, base_dir))
+
+
+def snapshot_event_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Friend pairs present only in the adjacency snapshot or only in the change stream."""
+    g = _g(spark, base_dir).withColumn("_g", F.lit(True))
+    s = fe.friend_pairs(_events(spark, base_dir)).select("user_a", "user_b").withColumn("_s", F.lit(True))
+    j = g.join(s, ["user_a", "user_b"], "full_outer").where(F.col("_g").isNull() | F.col("_s").isNull())
+    return j.select("user_a", "user_b",
+                    F.when(F.col("_s").isNull(), F.lit("snapshot_only")).otherwise(F.lit("events_only")).alias("side"))
+
+
+def export_adjacency_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current friendships from the change stream as adjacency text lines."""
+    return fe.adjacency_lines_from_pairs(fe.friend_pairs(_events(spark, base_dir)).select("user_a", "user_b"))
+
+
+def suggestion_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggestion acceptance rate by number of shared friends."""
+    return sugg.suggestion_outcome_rates(src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir))
+
+
+# ---------------------------------------------------------------- profile changes
+
+
+def profile_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile table after applying the change feed."""
+    return pc.profile_merge(prof.current_profiles(src.profiles_table(spark, base_dir)),
+                            src.load_table(spark, base_dir, "profile_changes"))
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every profile with its validity interval."""
+    return pc.profile_history(prof.current_profiles(src.profiles_table(spark, base_dir)),
+                              src.load_table(spark, base_dir, "profile_changes"))
+
+
+def suggestion_acceptance_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acceptance scores of later suggestions from a model trained on earlier ones.
+
+    The fitted pipeline is saved under the checkpoint root with the test
+    ROC AUC next to it (``auc.json``), and logged.
+    """
+    import json
+    import logging
+
+    from circlegraph.session import scratch_path
+
+    path = scratch_path(spark, "suggestion_model")
+    scores, auc, _ = sugg.suggestion_acceptance_scores(
+        src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir), model_path=path + "/model"
+    )
+    spark.createDataFrame([(json.dumps({"test_roc_auc": auc}),)], "value string").write.text(path + "/auc.json")
+    logging.getLogger(__name__).info("suggestion acceptance model: test ROC AUC %.4f", auc)
+    return scores

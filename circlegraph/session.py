@@ -10,6 +10,7 @@ keep their tables and checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
-    SparkContext). There is no fallback: on a cluster the folder must be
-    shared storage that every executor can reach.
+    SparkContext). Only a ``local[...]`` session without the setting gets a
+    fresh temporary folder; anywhere else the folder must be shared storage
+    that every executor can reach, and its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to point at; its own
+        # temporary folder is shared by all of its executor threads.
+        root = tempfile.mkdtemp(prefix="circlegraph-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -45,3 +45,8 @@ def sf01():
 @pytest.fixture
 def tmp_out():
     return tempfile.mkdtemp(prefix="circlegraph-out-")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
