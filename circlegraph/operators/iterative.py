@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     the smallest label among itself and its neighbours, then the label of
     its label, which roughly halves the remaining distance per round.
     """
-    d = both_directions(edges, "v", "u")
+    d = cut_lineage(both_directions(edges, "v", "u"))
     labels = cut_lineage(vertex_degrees(edges).select(F.col("user_id").alias("v"), F.col("user_id").alias("c")))
     for _ in range(max_rounds):
         nb = d.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("c").alias("m"))
@@ -109,13 +109,17 @@ def pair_distance(edges: DataFrame, pairs: DataFrame, max_hops: int = 6) -> Data
     return out.select("user_a", "user_b", F.when(hops <= max_hops, hops).cast("int").alias("hops"))
 
 
-def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9, max_rounds: int = 300,
-             rounds_per_check: int = 5) -> DataFrame:
+def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, max_rounds: int = 300,
+             rounds_per_check: int = 10) -> DataFrame:
     """PageRank over the directed friend lists: ``user_id, rank`` summing to 1.
 
     Dangling vertices (no out-edges) spread their rank evenly. Power
-    iteration; every ``rounds_per_check`` rounds the ranks are checkpointed
-    and the largest relative change decides whether to stop.
+    iteration: each round joins the ranks with the weighted edges, sums the
+    inflow per target (partial sums map-side), adds the dangling mass as a
+    scalar subquery, and checkpoints the new ranks, so every round reads a
+    materialised table and plans never nest. Every ``rounds_per_check``
+    rounds one aggregate reads the largest relative change and stops the
+    loop below ``rel_tol``.
     """
     e = adj.select("user_id", F.explode(F.array_distinct("friends")).alias("dst")).where(
         F.col("user_id") != F.col("dst")
@@ -126,24 +130,23 @@ def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9, max_r
     n = verts.count()
     edges_w = cut_lineage(e.join(outd, "user_id").select("user_id", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     ranks = cut_lineage(verts.select("user_id", "out", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("old")))
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_check):
-            dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            contrib = edges_w.join(ranks.select("user_id", "rank"), "user_id").groupBy(
-                F.col("dst").alias("user_id")
-            ).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-            ranks = ranks.select("user_id", "out", F.col("rank").alias("old")).join(contrib, "user_id", "left").select(
+    for i in range(max_rounds):
+        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        contrib = edges_w.join(ranks.select("user_id", "rank"), "user_id").groupBy(
+            F.col("dst").alias("user_id")
+        ).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
+        ranks = cut_lineage(
+            ranks.select("user_id", "out", F.col("rank").alias("old")).join(contrib, "user_id", "left").select(
                 "user_id", "out",
                 (F.lit((1 - damping) / n)
                  + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
                 "old",
             )
-            done += 1
-        ranks = cut_lineage(ranks)
-        delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-        if delta is not None and delta < rel_tol:
-            break
+        )
+        if (i + 1) % rounds_per_check == 0:
+            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+            if delta is not None and delta < rel_tol:
+                break
     return ranks.select("user_id", "rank")
 
 
@@ -153,7 +156,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     Ties go to the smallest label. Label counts per (vertex, label) are
     partial aggregates, and the winner is ``max(struct(count, -label))``.
     """
-    d = both_directions(edges, "v", "u")
+    d = cut_lineage(both_directions(edges, "v", "u"))
     labels = cut_lineage(vertex_degrees(edges).select(F.col("user_id").alias("v"), F.col("user_id").alias("lab")))
     for _ in range(rounds):
         counts = d.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v", "lab").agg(
@@ -174,7 +177,7 @@ def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     neighbour values and their counts are ranked, at most the largest core
     number of rows, never the whole neighbourhood.
     """
-    d = both_directions(edges, "v", "u")
+    d = cut_lineage(both_directions(edges, "v", "u"))
     core = cut_lineage(vertex_degrees(edges).select(F.col("user_id").alias("v"), F.col("degree").cast("int").alias("c")))
     for _ in range(max_rounds):
         vals = d.join(core.withColumnRenamed("v", "u"), "u").groupBy("v", "c").agg(F.count(F.lit(1)).alias("n"))

@@ -129,7 +129,7 @@ def friendship_state_stream(spark: SparkSession, events_path: str, state_dir: st
             "bucket", F.pmod(F.xxhash64(F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id")),
                              F.lit(buckets)).cast("int")
         )
-        v.write.mode("append").partitionBy("bucket").parquet(log_dir)
+        v.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(log_dir)
         touched = [r["bucket"] for r in v.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -138,7 +138,7 @@ def friendship_state_stream(spark: SparkSession, events_path: str, state_dir: st
         markers = batch.sparkSession.createDataFrame([(b,) for b in touched], "bucket int")
         empty = state.limit(0).drop("bucket")
         markers = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema.fields], "bucket")
-        _overwrite_buckets(state.unionByName(markers), state_dir)
+        _overwrite_buckets(state.unionByName(markers).repartition("bucket"), state_dir)
 
     return _run(src.writeStream.foreachBatch(apply), checkpoint_dir + "/state", available_now)
 
@@ -171,7 +171,7 @@ def hourly_counts_stream(spark: SparkSession, events_path: str, out_dir: str, ch
     """Hourly add/remove counts; windows already written are rewritten when late events arrive.
 
     Per micro-batch the de-duplicated events are appended to a log
-    partitioned by UTC day of event time, and the days the batch touched
+    partitioned by UTC month of event time, and the months the batch touched
     are recomputed from the log and overwritten in ``out_dir``.
     """
     src = _stream(spark, events_path)
@@ -180,8 +180,8 @@ def hourly_counts_stream(spark: SparkSession, events_path: str, out_dir: str, ch
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("event_id", "user_id", "action", "event_time",
-                         F.date_format("event_time", "yyyy-MM-dd").alias("bucket"))
-        b.write.mode("append").partitionBy("bucket").parquet(log_dir)
+                         F.date_format("event_time", "yyyy-MM").alias("bucket"))
+        b.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(log_dir)
         days = [r["bucket"] for r in b.select("bucket").distinct().collect()]
         if not days:
             return
@@ -189,7 +189,7 @@ def hourly_counts_stream(spark: SparkSession, events_path: str, out_dir: str, ch
         agg = log.groupBy("bucket", F.date_trunc("hour", "event_time").alias("window_start"), "action").agg(
             F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
         )
-        _overwrite_buckets(agg, out_dir)
+        _overwrite_buckets(agg.repartition("bucket"), out_dir)
 
     return _run(clean.writeStream.foreachBatch(apply), checkpoint_dir + "/hourly", available_now)
 
