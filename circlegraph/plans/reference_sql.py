@@ -417,6 +417,93 @@ SELECT user_id, first_name, last_name, address, city, state, zipcode, country, u
 FROM last WHERE op <> 'delete'"""
 
 
+SQL["friendships_as_of"] = _w(EVENTS_CTE.replace(
+    "WHERE friend_id IS NOT NULL", "WHERE event_time < TIMESTAMP '2025-01-01 00:00:00' AND friend_id IS NOT NULL"
+)) + """
+SELECT user_a, user_b, since FROM state WHERE status = 'friends'"""
+
+SQL["suggestion_outcome_rates"] = _w(ADJ_CTE) + """
+, s AS (SELECT DISTINCT ON (suggestion_id) * FROM suggestion_outcomes WHERE accepted IS NOT NULL)
+, c AS (
+  SELECT s.suggestion_id, s.accepted,
+         (SELECT count(*) FROM gd x JOIN gd y ON x.u = y.u WHERE x.v = s.user_id AND y.v = s.candidate_id) AS n
+  FROM s
+)
+SELECT CASE WHEN n = 0 THEN '0' WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n <= 5 THEN '3-5'
+            WHEN n <= 10 THEN '6-10' ELSE '11+' END AS bucket,
+       count(*) AS n_shown, count(*) FILTER (WHERE accepted = 1) AS n_accepted,
+       count(*) FILTER (WHERE accepted = 1) / count(*) AS rate
+FROM c GROUP BY 1"""
+
+SQL["ego_subgraph"] = _w(ADJ_CTE) + """
+, req AS ({parse})
+, chosen AS (SELECT user_a AS u FROM req UNION SELECT user_b FROM req)
+SELECT DISTINCT user_id, f AS friend_id FROM (SELECT user_id, unnest(friends) AS f FROM adj)
+WHERE user_id IN (SELECT u FROM chosen) AND f IN (SELECT u FROM chosen)""".replace("{parse}", SQL["parse_pair_requests"])
+
+SQL["friend_labels"] = _w(ADJ_CTE, PROFILE_CTE) + f"""
+SELECT e.line_id, CAST(e.pos AS INTEGER) AS pos, e.user_id, e.friend_id,
+       CASE WHEN cur.user_id IS NOT NULL THEN {LABEL_OF.format(p='cur')} END AS label
+FROM (SELECT line_id, user_id, generate_subscripts(friends, 1) AS pos, unnest(friends) AS friend_id FROM adj) e
+LEFT JOIN cur ON cur.user_id = e.friend_id"""
+
+SQL["pair_request_outcomes"] = _w(ADJ_CTE) + r"""
+, pieces AS (
+  SELECT request_id, generate_subscripts(string_split(query, ';'), 1) AS pos, unnest(string_split(query, ';')) AS piece
+  FROM pair_requests
+), parsed AS (
+  SELECT request_id, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN regexp_full_match(piece, ' *[+-]?[0-9]+ *, *[+-]?[0-9]+ *')
+              THEN TRY_CAST(regexp_extract(piece, '^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *$', 1) AS BIGINT) END AS x,
+         CASE WHEN regexp_full_match(piece, ' *[+-]?[0-9]+ *, *[+-]?[0-9]+ *')
+              THEN TRY_CAST(regexp_extract(piece, '^ *([+-]?[0-9]+) *, *([+-]?[0-9]+) *$', 2) AS BIGINT) END AS y
+  FROM pieces WHERE trim(piece) <> ''
+), ids AS (SELECT user_id AS id FROM adj UNION SELECT unnest(friends) FROM adj)
+, joined AS (SELECT DISTINCT least(user_id, f) AS a, greatest(user_id, f) AS b
+             FROM (SELECT user_id, unnest(friends) AS f FROM adj))
+SELECT request_id, pos,
+       CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN least(x, y) END AS user_a,
+       CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN greatest(x, y) END AS user_b,
+       CASE WHEN x IS NULL OR y IS NULL THEN 'malformed'
+            WHEN x NOT IN (SELECT id FROM ids) OR y NOT IN (SELECT id FROM ids) THEN 'unknown_user'
+            WHEN EXISTS (SELECT 1 FROM joined j WHERE j.a = least(x, y) AND j.b = greatest(x, y)) THEN 'joined'
+            ELSE 'not_joined' END AS outcome
+FROM parsed"""
+
+SQL["read_mixed"] = _w(ADJ_CTE, PROFILE_CTE) + r"""
+, all_lines AS (
+  SELECT 'adjacency_lines' AS source, line_id, line FROM adjacency_lines
+  UNION ALL SELECT 'profile_lines', line_id, line FROM profile_lines
+), kinds AS (
+  SELECT source, line_id, line, contains(line, chr(9)) AS is_list FROM all_lines WHERE NOT regexp_full_match(line, '\s*')
+), ok_lists AS (SELECT line AS l FROM adj_c WHERE status = 'ok')
+SELECT k.source, k.line_id, CASE WHEN k.is_list THEN 'list' ELSE 'profile' END AS kind,
+       CASE WHEN k.is_list THEN
+              CASE WHEN regexp_full_match(trim(split_part(k.line, chr(9), 1)), '[+-]?[0-9]+')
+                   THEN TRY_CAST(trim(split_part(k.line, chr(9), 1)) AS BIGINT) END
+            ELSE
+              CASE WHEN regexp_full_match(trim(split_part(k.line, ',', 1)), '[+-]?[0-9]+')
+                   THEN TRY_CAST(trim(split_part(k.line, ',', 1)) AS BIGINT) END END AS user_id,
+       CASE WHEN k.is_list THEN k.line IN (SELECT l FROM ok_lists)
+            ELSE regexp_full_match(trim(split_part(k.line, ',', 1)), '[+-]?[0-9]+')
+                 AND TRY_CAST(trim(split_part(k.line, ',', 1)) AS BIGINT) IS NOT NULL
+                 AND len(string_split(k.line, ',')) >= 2 END AS accepted
+FROM kinds k"""
+
+SQL["mutual_friend_details_by_id"] = _w(ADJ_CTE, PROFILE_CTE, MUTUAL_CTE) + f"""
+, req AS (SELECT request_id, min(user_a) AS user_a, min(user_b) AS user_b
+          FROM ({{parse}}) WHERE kind = 'details' GROUP BY request_id HAVING count(*) = 1)
+, found AS (SELECT r.request_id, r.user_a, r.user_b, m.n_mutual, m.mutual FROM req r JOIN mutual m USING (user_a, user_b))
+, ids AS (SELECT request_id, unnest(mutual) AS uid FROM found)
+, lab AS (SELECT ids.request_id, {LABEL_OF.format(p='cur')} AS label, cur.user_id IS NULL AS missing
+          FROM ids LEFT JOIN cur ON cur.user_id = ids.uid)
+SELECT f.request_id, f.user_a, f.user_b, f.n_mutual,
+       (SELECT count(*) FROM lab WHERE lab.request_id = f.request_id AND missing) AS n_unlabelled,
+       coalesce((SELECT list_sort(list(label)) FROM lab WHERE lab.request_id = f.request_id AND NOT missing),
+                []::VARCHAR[]) AS details
+FROM found f""".replace("{parse}", SQL["parse_pair_requests"])
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return dict(SQL)
