@@ -186,7 +186,7 @@ def hourly_counts_stream(spark: SparkSession, events_path: str, out_dir: str, ch
         if not days:
             return
         log = batch.sparkSession.read.parquet(log_dir).where(F.col("bucket").isin(days)).dropDuplicates(["event_id"])
-        agg = log.groupBy("bucket", F.date_trunc("hour", "event_time").alias("window_start"), "action").agg(
+        agg = log.groupBy("bucket", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "action").agg(
             F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
         )
         _overwrite_buckets(agg.repartition("bucket"), out_dir)
