@@ -504,6 +504,25 @@ SELECT f.request_id, f.user_a, f.user_b, f.n_mutual,
 FROM found f""".replace("{parse}", SQL["parse_pair_requests"])
 
 
+SQL["graph_quality_report"] = _w(ADJ_CTE, PROFILE_CTE) + """
+, d AS (SELECT DISTINCT user_id, f FROM (SELECT user_id, unnest(friends) AS f FROM adj) WHERE user_id <> f)
+, ids AS (SELECT user_id FROM adj UNION SELECT unnest(friends) FROM adj)
+SELECT
+  (SELECT count(*) FROM adjacency_lines) AS n_adj_lines,
+  (SELECT count(*) FROM adj_c WHERE status = 'blank') AS n_blank,
+  (SELECT count(*) FROM adj_c WHERE status = 'no_friends') AS n_no_friends,
+  (SELECT count(*) FROM adj_c WHERE status = 'malformed') AS n_malformed,
+  (SELECT count(*) FROM adj) AS n_lists,
+  (SELECT count(*) FROM (SELECT user_id FROM adj GROUP BY user_id HAVING count(*) >= 2)) AS n_users_multi_line,
+  (SELECT coalesce(sum(len(list_filter(friends, lambda x: x = user_id))), 0) FROM adj) AS n_self_loops,
+  (SELECT coalesce(sum(len(friends) - len(list_distinct(friends))), 0) FROM adj) AS n_repeated_elements,
+  (SELECT count(*) FROM d WHERE NOT EXISTS (SELECT 1 FROM d r WHERE r.user_id = d.f AND r.f = d.user_id)) AS n_one_sided,
+  (SELECT count(*) FROM profile_lines) AS n_profile_lines,
+  (SELECT count(*) FROM pr_c WHERE status = 'malformed') AS n_profile_malformed,
+  (SELECT count(*) FROM (SELECT user_id FROM profiles GROUP BY user_id HAVING count(*) >= 2)) AS n_duplicate_profile_ids,
+  (SELECT count(*) FROM ids WHERE user_id NOT IN (SELECT user_id FROM profiles)) AS n_listed_without_profile"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return dict(SQL)
