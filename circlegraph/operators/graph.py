@@ -32,6 +32,17 @@ def edge_list(adj: DataFrame) -> DataFrame:
     )
 
 
+def filter_users(adj: DataFrame, users) -> DataFrame:
+    """The lines of the chosen users: ``users`` is a list of ids or a DataFrame with ``user_id``.
+
+    A literal list becomes an ``isin`` filter that reaches the scan; a table
+    becomes a left-semi join, so the chosen users can be any number.
+    """
+    if isinstance(users, DataFrame):
+        return adj.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    return adj.where(F.col("user_id").isin(list(users)))
+
+
 def directed_edges(adj: DataFrame, keep_self_loops: bool = False) -> DataFrame:
     """Distinct ``(user_id, friend_id)`` listed on some line of ``user_id``."""
     e = adj.select("user_id", F.explode(F.array_distinct("friends")).alias("friend_id"))

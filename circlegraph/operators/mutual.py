@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circlegraph.functions.pairs import pair_text
+from circlegraph.operators.graph import filter_users
 
 
 def _pair_lists(adj: DataFrame) -> DataFrame:
@@ -75,6 +76,11 @@ def mutual_friend_counts(adj: DataFrame) -> DataFrame:
     return mutual_friends(adj).select("user_a", "user_b", "n_mutual")
 
 
+def filter_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pair-keyed rows of ``df`` whose ``(user_a, user_b)`` was requested; a repeated request adds nothing."""
+    return df.join(pairs.select("user_a", "user_b").distinct(), ["user_a", "user_b"], "left_semi")
+
+
 def mutual_friends_for_pairs(adj: DataFrame, pairs: DataFrame) -> DataFrame:
     """Mutual friends of the requested pairs only (``pairs`` has ``user_a <= user_b``).
 
@@ -87,8 +93,8 @@ def mutual_friends_for_pairs(adj: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = wanted.select(F.col("user_a").alias("user_id")).unionByName(
         wanted.select(F.col("user_b").alias("user_id"))
     ).distinct()
-    lines = adj.join(ends, "user_id", "left_semi")
-    keyed = _pair_lists(lines).join(wanted, ["user_a", "user_b"], "left_semi")
+    lines = filter_users(adj, ends)
+    keyed = filter_pairs(_pair_lists(lines), wanted)
     g = keyed.groupBy("user_a", "user_b").agg(F.collect_list("fs").alias("lists"))
     mutual = _intersect_all("lists")
     found = g.select("user_a", "user_b", F.size(mutual).cast("bigint").alias("n_mutual"),

@@ -72,12 +72,38 @@ def profile_labels(profiles: DataFrame) -> DataFrame:
 
 def friend_labels(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each edge-list row with the friend's label (null when the friend has no profile)."""
-    labels = profile_labels(current_profiles(profiles)).withColumnRenamed("user_id", "friend_id")
-    return edges.join(labels, "friend_id", "left").select(
+    return friend_details(edges, profiles, on_missing="keep").select(
         "line_id", "pos", "user_id", "friend_id", "label"
     )
 
 
+def join_ages(adj: DataFrame, ages: DataFrame) -> DataFrame:
+    """Each user's list with that user's own age (inner equi-join on ``user_id``).
+
+    Both sides hold one row per user, so the shuffle join has no hot key.
+    """
+    return adj.join(ages.select("user_id", "age"), "user_id")
+
+
+def friend_details(edges: DataFrame, profiles: DataFrame, on_missing: str = "error") -> DataFrame:
+    """Each edge with the friend's ``label``.
+
+    ``on_missing="error"`` fails the query on a friend without a profile,
+    ``"drop"`` removes such edges and ``"keep"`` leaves the label null. The
+    check sits inside the label expression, so it cannot be pruned away.
+    """
+    labels = profile_labels(current_profiles(profiles)).withColumnRenamed("user_id", "friend_id")
+    if on_missing == "drop":
+        return edges.join(labels, "friend_id", "inner")
+    j = edges.join(labels, "friend_id", "left")
+    if on_missing == "error":
+        msg = F.concat(F.lit("friend without a profile: "), F.col("friend_id").cast("string"))
+        return j.withColumn("label", F.coalesce(F.col("label"), F.raise_error(msg).cast("string")))
+    if on_missing == "keep":
+        return j
+    raise ValueError(f"on_missing must be 'error', 'drop' or 'keep', not {on_missing!r}")
+
+
 def max_friend_age(adj: DataFrame, profiles: DataFrame, direction: str = "in",
                    as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Age of each user's oldest friend, floored at 0: ``user_id, max_friend_age``.
@@ -91,7 +117,7 @@ def max_friend_age(adj: DataFrame, profiles: DataFrame, direction: str = "in",
     lists = first_lists(adj)
     ages = user_ages(first_profiles(profiles), as_of_year)
     if direction == "in":
-        e = lists.join(ages, "user_id").select(F.explode("friends").alias("user_id"), "age")
+        e = join_ages(lists, ages).select(F.explode("friends").alias("user_id"), "age")
     elif direction == "out":
         e = lists.select("user_id", F.explode("friends").alias("friend_id")).join(
             ages.withColumnRenamed("user_id", "friend_id"), "friend_id"

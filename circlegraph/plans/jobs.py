@@ -33,6 +33,7 @@ from circlegraph.operators import profiles as prof
 from circlegraph.sources import adjacency as adj_src
 from circlegraph.sources import mixed, requests
 from circlegraph.sources import profiles as prof_src
+from circlegraph.sources.sinks import set_text, write_kv_text
 from circlegraph.sources.tables import read_text_lines
 
 
@@ -58,10 +59,6 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _set_text(c: str) -> F.Column:
-    return F.concat(F.lit("["), F.array_join(F.transform(c, lambda x: x.cast("string")), ", "), F.lit("]"))
-
-
 def write_lines(df: DataFrame, text_col: F.Column, output_dir: str) -> None:
     """Write one text line per row; fails if ``output_dir`` already exists."""
     df.select(text_col.alias("value")).write.mode("errorifexists").text(output_dir)
@@ -87,7 +84,7 @@ def run_common_friends(spark: SparkSession, adjacency_path: str, requests_path:
     adj_src.adjacency_quarantine(lines).write.mode("errorifexists").parquet(output_dir + "_bad_lines")
     requests.request_quarantine(reqs).write.mode("errorifexists").parquet(output_dir + "_bad_requests")
     result = common_friends_result(adj_src.read_adjacency(lines), reqs)
-    text = F.concat_ws("\t", F.col("request_id").cast("string"), pair_text(), _set_text("mutual"))
+    text = F.concat_ws("\t", F.col("request_id").cast("string"), pair_text(), set_text("mutual"))
     write_lines(result, text, output_dir)
     return result
 
@@ -105,7 +102,7 @@ def run_max_common_friends(spark: SparkSession, adjacency_path: str, output_dir:
     lines = read_lines(spark, adjacency_path)
     adj_src.adjacency_quarantine(lines).write.mode("errorifexists").parquet(output_dir + "_bad_lines")
     result = max_common_friends_result(adj_src.read_adjacency(lines))
-    write_lines(result, F.concat_ws("\t", pair_text(), F.col("n_mutual").cast("string")), output_dir)
+    write_kv_text(result, output_dir, ["user_a", "user_b"], "n_mutual")
     return result
 
 
@@ -180,8 +177,7 @@ def run_oldest_friend_age(spark: SparkSession, input_dir: str, output_dir: str,
     """Job 4: read one mixed directory and write ``id<TAB>age``."""
     lines = read_lines(spark, input_dir).select(F.lit("text").alias("source"), "line_id", "line")
     result = oldest_friend_age_result(lines, as_of_year)
-    write_lines(result, F.concat_ws("\t", F.col("user_id").cast("string"),
-                                    F.col("max_friend_age").cast("string")), output_dir)
+    write_kv_text(result, output_dir, ["user_id"], "max_friend_age")
     return result
 
 

@@ -17,6 +17,7 @@ from circlegraph.sources.profiles import (
     read_profiles,
 )
 from circlegraph.sources.requests import parse_pair_requests, request_pieces, request_quarantine
+from circlegraph.sources.sinks import kv_lines, set_text, write_kv_text
 from circlegraph.sources.tables import load_table, read_text_lines, table_path
 
 
@@ -58,4 +59,7 @@ __all__ = [
     "requests_table",
     "split_mixed",
     "table_path",
+    "kv_lines",
+    "set_text",
+    "write_kv_text",
 ]

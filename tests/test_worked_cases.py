@@ -176,3 +176,23 @@ def test_symmetrized_graph_and_degrees(spark):
     assert sym == {1: ([2, 3], 2), 2: ([1, 3, 4], 3), 3: ([1, 2], 2), 4: ([2], 1)}
     stats = {r.user_id: tuple(r)[1:] for r in graph.degree_stats(adj).collect()}
     assert stats[1] == (1, 2, 0, 2) and stats[2] == (2, 2, 1, 3) and stats[4] == (0, 0, 1, 1)
+
+
+def test_named_building_blocks(spark, tmp_out):
+    from circlegraph.operators.profiles import friend_details, join_ages, user_ages
+    from circlegraph.sources import write_kv_text
+
+    adj = adj_of(spark, ["1\t2,99", "2\t1", "3\t1"])
+    assert {r.user_id for r in graph.filter_users(adj, [1, 3]).collect()} == {1, 3}
+    assert graph.filter_users(adj, adj.select("user_id").where("user_id = 2")).count() == 1
+    p = read_profiles(lines(spark, ["1,A,A,a,b,c,1,US,a,1/1/1970", "2,B,B,a,b,c,1,US,b,1/1/1980"]))
+    edges = graph.edge_list(adj)
+    assert friend_details(edges, p, on_missing="drop").count() == 3
+    assert friend_details(edges, p, on_missing="keep").where("label IS NULL").count() == 1
+    with pytest.raises(Exception, match="friend without a profile: 99"):
+        friend_details(edges, p, on_missing="error").collect()
+    assert {r.user_id: r.age for r in join_ages(adj, user_ages(p)).collect()} == {1: 50, 2: 40}
+    counts = mutual.mutual_friends(adj_of(spark, EXAMPLE_ADJ)).where("user_a = 0 AND user_b = 1")
+    write_kv_text(counts, tmp_out + "/kv", ["user_a", "user_b"], "mutual")
+    text = spark.read.text(tmp_out + "/kv").collect()
+    assert [r.value for r in text] == ["0,1\t[2, 4]"]
