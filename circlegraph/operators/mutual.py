@@ -1,10 +1,10 @@
-"""Mutual friends of joined pairs, as the original jobs define them.
+"""Mutual friends of joined pairs, with the semantics of the mutual-friends job.
 
 A pair {a, b} (a <= b) is *joined* when some line of a lists b or some
 line of b lists a; a self pair (u, u) when some line of u lists u. Its
 mutual set is the ids present on the friend list of *every* line naming the
 pair, each line counted once. On a clean symmetric graph that is
-N(a) ∩ N(b); on dirty input it keeps the original jobs' consequences: a
+N(a) ∩ N(b); on dirty input it keeps the job's consequences on purpose: a
 one-sided edge yields the listing user's whole list, and a second line of a
 user narrows the set.
 

@@ -109,7 +109,7 @@ def max_friend_age(adj: DataFrame, profiles: DataFrame, direction: str = "in",
     """Age of each user's oldest friend, floored at 0: ``user_id, max_friend_age``.
 
     Uses each user's first list and first profile. ``direction="in"`` is the
-    original job: a user's age goes to everyone on their list, so the
+    oldest-friend job: a user's age goes to everyone on their list, so the
     result for v is the oldest u that lists v. ``direction="out"`` is the
     oldest person on v's own list. Repeats and self-loops count like any
     entry; users with nobody aged get no row.

@@ -4,7 +4,7 @@ Input comes in two shapes:
 
 * Parquet tables of raw lines (``line_id``, ``file_name``, ``line``), one
   folder per table under a base directory, as the ingest layer stores them;
-* plain text folders, as the original batch jobs receive them. Reading
+* plain text folders, as the batch jobs receive them. Reading
   text gives every line a ``line_id`` that ascends in file order, so
   "first" and "last" line rules mean the same on both shapes.
 """
