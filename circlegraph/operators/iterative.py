@@ -109,7 +109,7 @@ def pair_distance(edges: DataFrame, pairs: DataFrame, max_hops: int = 6) -> Data
     return out.select("user_a", "user_b", F.when(hops <= max_hops, hops).cast("int").alias("hops"))
 
 
-def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, max_rounds: int = 300,
+def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, max_rounds: int = 300,
              rounds_per_check: int = 10) -> DataFrame:
     """PageRank over the directed friend lists: ``user_id, rank`` summing to 1.
 
@@ -119,7 +119,9 @@ def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, max_r
     scalar subquery, and checkpoints the new ranks, so every round reads a
     materialised table and plans never nest. Every ``rounds_per_check``
     rounds one aggregate reads the largest relative change and stops the
-    loop below ``rel_tol``.
+    loop below ``rel_tol``. The iteration contracts by ``damping`` per
+    round, so the remaining error is at most about
+    ``rel_tol * damping / (1 - damping)``: below 6e-7 for the defaults.
     """
     e = adj.select("user_id", F.explode(F.array_distinct("friends")).alias("dst")).where(
         F.col("user_id") != F.col("dst")
