@@ -12,6 +12,7 @@ Run from the command line::
     python -m circlegraph.plans.jobs max-common       ADJ OUT
     python -m circlegraph.plans.jobs friend-details   ADJ PROFILES REQUESTS OUT
     python -m circlegraph.plans.jobs oldest-friend    MIXED_DIR OUT
+    python -m circlegraph.plans.jobs export-adjacency EVENTS OUT
 
 An input given as a ``.parquet`` path is read as a line table
 (``line_id, file_name, line``, or the request table); any other path is
@@ -181,6 +182,23 @@ def run_oldest_friend_age(spark: SparkSession, input_dir: str, output_dir: str,
     return result
 
 
+# ---------------------------------------------------------------- export
+
+
+def run_export_adjacency(spark: SparkSession, events_path: str, output_dir: str) -> DataFrame:
+    """Write the current friendships of the change stream as adjacency text for the jobs above.
+
+    Lines are ``user<TAB>friend,friend,...`` with friends ascending; reading
+    them back with the adjacency reader gives the same symmetric lists.
+    """
+    from circlegraph.operators import friendship_events as fe
+
+    events = spark.read.parquet(events_path)
+    lines = fe.adjacency_lines_from_pairs(fe.friend_pairs(events).select("user_a", "user_b"))
+    lines.select(F.col("line").alias("value")).write.mode("errorifexists").text(output_dir)
+    return lines
+
+
 # ---------------------------------------------------------------- command line
 
 
@@ -195,6 +213,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("adjacency"); c.add_argument("profiles"); c.add_argument("requests"); c.add_argument("output")
     d = sub.add_parser("oldest-friend")
     d.add_argument("input"); d.add_argument("output"); d.add_argument("--as-of-year", type=int, default=2020)
+    e = sub.add_parser("export-adjacency")
+    e.add_argument("events"); e.add_argument("output")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"circlegraph-{args.job}").getOrCreate()
     if args.job == "common-friends":
@@ -203,6 +223,8 @@ def main(argv: list[str] | None = None) -> int:
         run_max_common_friends(spark, args.adjacency, args.output)
     elif args.job == "friend-details":
         run_friend_details(spark, args.adjacency, args.profiles, args.requests, args.output)
+    elif args.job == "export-adjacency":
+        run_export_adjacency(spark, args.events, args.output)
     else:
         run_oldest_friend_age(spark, args.input, args.output, args.as_of_year)
     return 0

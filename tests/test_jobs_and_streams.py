@@ -115,3 +115,17 @@ def test_acceptance_model_beats_chance(spark, sf01, tmp_out):
                                                        model_path=os.path.join(tmp_out, "model"))
     assert auc >= 0.68
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_export_adjacency_round_trip(spark, sf001, tmp_out):
+    from circlegraph.sources import read_adjacency
+    out = os.path.join(tmp_out, "export")
+    jobs.run_export_adjacency(spark, table_path(sf001, "friend_events"), out)
+    back = read_adjacency(read_text_lines(spark, out))
+    pairs = fe.friend_pairs(load_table(spark, sf001, "friend_events"))
+    lists = {r.user_id: list(r.friends) for r in back.collect()}
+    want = {}
+    for r in pairs.collect():
+        want.setdefault(r.user_a, []).append(r.user_b)
+        want.setdefault(r.user_b, []).append(r.user_a)
+    assert lists == {k: sorted(v) for k, v in want.items()}
