@@ -17,7 +17,7 @@ from circlegraph.sources.profiles import (
     read_profiles,
 )
 from circlegraph.sources.requests import parse_pair_requests, request_pieces, request_quarantine
-from circlegraph.sources.sinks import kv_lines, set_text, write_kv_text
+from circlegraph.sources.sinks import kv_lines, set_text, write_kv_text, write_table
 from circlegraph.sources.tables import load_table, read_text_lines, table_path
 
 
@@ -62,4 +62,5 @@ __all__ = [
     "kv_lines",
     "set_text",
     "write_kv_text",
+    "write_table",
 ]
