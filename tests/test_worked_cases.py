@@ -196,3 +196,13 @@ def test_named_building_blocks(spark, tmp_out):
     write_kv_text(counts, tmp_out + "/kv", ["user_a", "user_b"], "mutual")
     text = spark.read.text(tmp_out + "/kv").collect()
     assert [r.value for r in text] == ["0,1\t[2, 4]"]
+
+
+def test_table_writer_round_trip_and_refuses_existing(spark, tmp_out):
+    from circlegraph.sources import write_table
+
+    adj = adj_of(spark, EXAMPLE_ADJ)
+    write_table(adj, tmp_out + "/adj")
+    assert sorted(map(tuple, spark.read.parquet(tmp_out + "/adj").collect())) == sorted(map(tuple, adj.collect()))
+    with pytest.raises(Exception):
+        write_table(adj, tmp_out + "/adj")
