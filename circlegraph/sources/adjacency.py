@@ -22,7 +22,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.functions.parsing import INT64_PATTERN, is_int64_text, strip_trailing_ws
+from circlegraph.functions.parsing import is_int64_text, strip_trailing_ws
+
+# A comma-separated list of base-10 integers, spaces allowed around each.
+LIST_PATTERN = r"^ *[+-]?[0-9]+ *(, *[+-]?[0-9]+ *)*$"
 
 STATUS_OK = "ok"
 STATUS_BLANK = "blank"
@@ -42,9 +45,11 @@ def parse_adjacency_lines(lines: DataFrame) -> DataFrame:
     list_text = F.regexp_replace(F.get(fields, 1), r"[ ,]+$", "")
     has_friends = list_text.isNotNull() & (list_text != "")
     elems = F.transform(F.split(list_text, ",", -1), lambda x: F.trim(x))
-    elems_ok = F.forall(
-        elems, lambda x: x.rlike(INT64_PATTERN) & x.try_cast("bigint").isNotNull()
-    )
+    # One pattern checks the whole list; the per-element overflow check only
+    # runs for the rare lists that hold a 19-digit number.
+    elems_ok = F.when(~list_text.rlike(LIST_PATTERN), F.lit(False)).when(
+        ~list_text.rlike("[0-9]{19}"), F.lit(True)
+    ).otherwise(F.forall(elems, lambda x: x.try_cast("bigint").isNotNull()))
     has_empty = F.exists(elems, lambda x: x == "")
     uid_ok = is_int64_text(uid_text)
 

@@ -22,8 +22,18 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one input table ``<base_dir>/<name>.parquet``.
+
+    A table stored as very few splits (a single small file is read by one
+    task) is spread round-robin over the session's cores, so parsing does
+    not run single-threaded. Tables with at least that many splits are
+    read as they are, without an extra shuffle.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
