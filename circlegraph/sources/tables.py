@@ -30,10 +30,13 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     read as they are, without an extra shuffle.
     """
     df = spark.read.parquet(table_path(base_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
