@@ -129,3 +129,14 @@ def test_export_adjacency_round_trip(spark, sf001, tmp_out):
         want.setdefault(r.user_a, []).append(r.user_b)
         want.setdefault(r.user_b, []).append(r.user_a)
     assert lists == {k: sorted(v) for k, v in want.items()}
+
+
+def test_text_line_ids_follow_file_order_across_files(spark, tmp_out):
+    src = os.path.join(tmp_out, "multi")
+    os.makedirs(src)
+    for name, rows in [("friends-00001.txt", ["c", "d"]), ("friends-00000.txt", ["a", "b"]), ("friends-00002.txt", ["e"])]:
+        with open(os.path.join(src, name), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    got = [(r.file_name, r.line) for r in read_text_lines(spark, src).orderBy("line_id").collect()]
+    assert got == [("friends-00000.txt", "a"), ("friends-00000.txt", "b"), ("friends-00001.txt", "c"),
+                   ("friends-00001.txt", "d"), ("friends-00002.txt", "e")]
