@@ -4,7 +4,9 @@ Documents are linked when their fingerprints differ in at most ``distance``
 bits. Each fingerprint is looked up under a set of bit masks built so that
 for any choice of ``distance`` bits some mask avoids them all. Every pair
 within the distance therefore agrees under some mask and meets in that mask's
-table; no link is missed. Pairs that meet are checked bit by bit.
+table; no link is missed. Those that meet in a bucket are compared bit by bit,
+and each is tied to the smallest it reaches there, so a group of near copies
+yields as many ties as it has members and not one for every pair.
 
 Equal fingerprints are one node, so thousands of copies cost as much as one.
 Where more than ``CROWD`` different fingerprints meet in one bucket, pairs
@@ -21,6 +23,7 @@ from __future__ import annotations
 from functools import partial
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +58,20 @@ def longs(values: list[int]) -> Column:
     return F.array(*(F.lit(signed(v)).cast("long") for v in values))
 
 
+def smallest_linked(values: np.ndarray, distance: int) -> np.ndarray:
+    """For each of the ascending fingerprints, the smallest that it reaches over links among them."""
+    bits = values.view(np.uint64)
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= distance
+    reached = np.arange(len(values))
+    while True:
+        further = np.where(near, reached[None, :], len(values)).min(axis=1)
+        if (further == reached).all():
+            return values[reached]
+        reached = further
+
+
 def links_within(nodes: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
-    """``user_a, user_b``: pairs of different fingerprints that connect all within ``distance`` bits."""
+    """``user_a, user_b``: ties between fingerprints that connect exactly those linked within ``distance`` bits."""
     tables = F.transform(longs(covering_masks(distance)), lambda m: m.bitwiseAND(F.col("fingerprint")))
     bucket = Window.partitionBy("table", "key")
     met = stored(
@@ -65,10 +80,10 @@ def links_within(nodes: DataFrame, distance: int = DISTANCE, crowd: int = CROWD)
         "fingerprint-buckets",
     )
     few = met if distance % 2 else met.where(F.col("met") <= crowd)
-    a, b = (few.select("table", "key", F.col("fingerprint").alias(n)) for n in ("user_a", "user_b"))
-    pairs = a.join(b, ["table", "key"]).where(
-        (F.col("user_a") < F.col("user_b")) & (F.bit_count(F.col("user_a").bitwiseXOR(F.col("user_b"))) <= distance)
-    ).select("user_a", "user_b")
+    stars = F.pandas_udf(lambda buckets: buckets.map(lambda b: smallest_linked(b, distance)), "array<long>")
+    together = few.groupBy("table", "key").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+    pairs = together.select(F.explode(F.arrays_zip(stars("members").alias("user_a"), F.col("members").alias("user_b"))).alias("_p")).select(
+        "_p.*").where("user_a < user_b")
 
     # An odd distance has no middle; the next even one would link too much, so those crowds are compared too.
     if distance % 2:
