@@ -107,10 +107,12 @@ class Segment:
 
     def phrase(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Where the words stand one after another; ``counts`` says which to start with."""
-        found = None
-        for k in np.argsort(counts, kind="stable"):
-            shifted = self.places(words[k]) - k
-            found = shifted if found is None else found[np.isin(found, shifted, assume_unique=True)]
+        order = np.argsort(counts, kind="stable")
+        found = self.places(words[order[0]]) - order[0]
+        for k in order[1:]:
+            places = self.places(words[k])
+            at = np.minimum(np.searchsorted(places, found + k), len(places) - 1)
+            found = found[places[at] == found + k]
             if not len(found):
                 break
         return found
