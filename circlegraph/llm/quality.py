@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.llm.texts import map_texts, stored
+from circlegraph.llm.texts import about, map_texts, stored
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 MIN_WORDS = 10
-#: Most rows used to fit the forest and, separately, to calibrate its threshold.
+#: About the most rows used to fit the forest and, separately, to calibrate its threshold.
 SAMPLE_ROWS = 20_000
 N_TREES, TREE_ROWS = 200, 256
 #: Share of good labelled documents that the threshold may cost.
@@ -159,13 +159,13 @@ def judge_quality(
 ) -> DataFrame:
     """``id``, the counts, ``base_failed``, ``oddness`` and ``kept`` for every row.
 
-    ``labels`` holds ids with 1 for good and 0 for bad documents.
+    ``labels`` holds ids with 1 for good and 0 for bad documents; an id with both counts as bad.
     """
     counts = stored(map_texts(docs, id_col, text_col, count_texts, COUNTS), "quality-counts")
     passed = counts.where(~rule_failed())
-    sample = passed.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_ROWS).toPandas()
-    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col), F.col(label_col).alias("_good"))
-    known = passed.join(known, id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_ROWS).toPandas()
+    sample = about(passed, SAMPLE_ROWS).toPandas()
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("_good"))
+    known = about(passed.join(known, id_col), SAMPLE_ROWS).toPandas()
 
     judged = F.col("base_failed")
     result = counts.withColumn("base_failed", rule_failed())

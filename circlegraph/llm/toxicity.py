@@ -8,8 +8,8 @@ tokens. Its forward-backward marginals give each token of every text a
 probability; a document's score comes from their sum, and its offending
 spans are the tokens above one half.
 
-The model is fitted on at most ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled
-documents, near copies counted once. Null and empty texts get the score of a
+The model is fitted on about ``TOXIC_ROWS`` and ``CLEAN_ROWS`` labelled
+documents at most, near copies counted once. Null and empty texts get the score of a
 text without evidence. Labels other than 0 and 1 are left out. Without
 labelled documents of both kinds every score is 0. An empty table gives an
 empty result; repeated rows are scored alike.
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from circlegraph.llm.span_tagger import LENGTH, LEVELS, SpanTagger, sigmoid
-from circlegraph.llm.texts import map_texts, stored
+from circlegraph.llm.texts import about, map_texts, stored
 
-#: Most labelled documents of each kind that the model is fitted on.
+#: About the most labelled documents of each kind that the model is fitted on.
 TOXIC_ROWS, CLEAN_ROWS = 2000, 4000
 #: Lengths of word starts; a whole word ends in ``$``.
 STARTS = range(3, 9)
@@ -150,8 +150,8 @@ def fit_scale(expected: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on the labelled documents; ``labels`` holds ids with 1 for toxic and 0 for clean ones."""
     marks = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("toxic")).where(F.col(id_col).isNotNull())
-    pick = lambda kind, n: marks.where(F.col("toxic") == kind).orderBy(F.xxhash64(id_col), id_col).limit(n)
-    sample = pick(1, TOXIC_ROWS).unionByName(pick(0, CLEAN_ROWS))  # bounded by the two limits
+    pick = lambda kind, n: about(marks.where(F.col("toxic") == kind), n)
+    sample = pick(1, TOXIC_ROWS).unionByName(pick(0, CLEAN_ROWS))  # about as many rows as the two limits
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     alike = F.pandas_udf(lambda t: pd.Series([family(x) for x in t]), "long")
     known = stored(
