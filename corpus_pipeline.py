@@ -12,18 +12,38 @@ writes its result before the next reads it:
 All stages but the last return the columns of ``documents``. Rows are told
 apart by their text or by their place, never by an id, so null and repeated
 ids are handled like any other. An empty input gives empty results.
+
+Starting a stage deletes the scratch tables of the stages before it, so write
+each stage's result before starting the next, as :func:`run` does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlegraph.llm import decontamination, near_duplicates, packing, quality, secret_scan
-from circlegraph.llm.texts import stored
+from circlegraph.llm.texts import Scratch, stored
 from circlegraph.sources import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_scratch = Scratch()
+
+
+def _stage(work: Stage) -> Stage:
+    @wraps(work)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        _scratch.delete(spark)
+        with _scratch:
+            return work(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
@@ -37,6 +57,7 @@ def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed.join(rejected.select("_key").distinct(), "_key", "left_anti").drop("_key")
 
 
+@_stage
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the isolation forest reject."""
     keyed = _with_key(docs)
@@ -45,6 +66,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _without(keyed, verdicts.where(~F.col("kept")))
 
 
+@_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
@@ -53,6 +75,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rows.join(extra, "_row", "left_anti").drop("_row")
 
 
+@_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a noticeable part."""
     keyed = _with_key(docs)
@@ -60,6 +83,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _without(keyed, found.where("contaminated"))
 
 
+@_stage
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace confirmed secrets by a mask; ``n_chars`` follows the new text."""
     forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
@@ -69,6 +93,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return masked.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the token stream of all documents into training sequences."""
     return packing.pack_documents(docs)
@@ -88,4 +113,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    _scratch.delete(spark)
     return docs
