@@ -264,7 +264,7 @@ def friendship_churn_monthly(events: DataFrame) -> DataFrame:
 def friend_event_counts_hourly(events: DataFrame) -> DataFrame:
     """Per UTC hour and action: events and distinct acting users."""
     ev = valid_events(events)
-    return ev.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "action").agg(
+    return ev.groupBy(F.window("event_time", "1 hour")["start"].alias("window_start"), "action").agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
     )
 

@@ -18,7 +18,7 @@ from circlegraph.operators.graph import both_directions, vertex_degrees
 from circlegraph.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``user_id, component_id, component_size``; the id is the component's smallest user.
 
     Min-label propagation with pointer jumping: every round a vertex takes
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     d = cut_lineage(both_directions(edges, "v", "u"))
     labels = cut_lineage(vertex_degrees(edges).select(F.col("user_id").alias("v"), F.col("user_id").alias("c")))
-    for _ in range(max_rounds):
+    while True:
         nb = d.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("c").alias("m"))
         step = labels.join(nb, "v", "left").select("v", F.least("c", F.coalesce("m", "c")).alias("c"))
         jump = step.join(step.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left").select(
@@ -109,47 +109,38 @@ def pair_distance(edges: DataFrame, pairs: DataFrame, max_hops: int = 6) -> Data
     return out.select("user_a", "user_b", F.when(hops <= max_hops, hops).cast("int").alias("hops"))
 
 
-def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, max_rounds: int = 300,
-             rounds_per_check: int = 10) -> DataFrame:
+def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, rounds_per_check: int = 5) -> DataFrame:
     """PageRank over the directed friend lists: ``user_id, rank`` summing to 1.
 
-    Dangling vertices (no out-edges) spread their rank evenly. Power
-    iteration: each round joins the ranks with the weighted edges, sums the
-    inflow per target (partial sums map-side), adds the dangling mass as a
-    scalar subquery, and checkpoints the new ranks, so every round reads a
-    materialised table and plans never nest. Every ``rounds_per_check``
-    rounds one aggregate reads the largest relative change and stops the
-    loop below ``rel_tol``. The iteration contracts by ``damping`` per
-    round, so the remaining error is at most about
-    ``rel_tol * damping / (1 - damping)``: below 6e-7 for the defaults.
+    Dangling vertices (no out-edges) spread their rank evenly. That adds the
+    same amount to every vertex, so it only scales the ranks: the rounds
+    leave it out, and dividing by the sum at the end gives the same result.
+    A round then joins the last ranks with the weighted edges once and sums
+    the inflow per target (partial sums map-side), which lets several rounds
+    share one plan and one checkpoint. The loop ends when no rank has changed by more than ``rel_tol``
+    since the last checkpoint. The error shrinks by ``damping`` in every
+    round, so it does end, with at most about ``rel_tol`` left.
     """
     e = adj.select("user_id", F.explode(F.array_distinct("friends")).alias("dst")).where(
         F.col("user_id") != F.col("dst")
     ).distinct()
-    verts = adj.select("user_id").unionByName(adj.select(F.explode("friends").alias("user_id"))).distinct()
+    verts = cut_lineage(adj.select("user_id").unionByName(adj.select(F.explode("friends").alias("user_id"))).distinct())
     outd = e.groupBy("user_id").agg(F.count(F.lit(1)).alias("out"))
-    verts = cut_lineage(verts.join(outd, "user_id", "left").select("user_id", F.coalesce("out", F.lit(0)).alias("out")))
-    n = verts.count()
     edges_w = cut_lineage(e.join(outd, "user_id").select("user_id", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    ranks = cut_lineage(verts.select("user_id", "out", F.lit(1.0 / n).alias("rank"), F.lit(0.0).alias("old")))
-    for i in range(max_rounds):
-        dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = edges_w.join(ranks.select("user_id", "rank"), "user_id").groupBy(
-            F.col("dst").alias("user_id")
-        ).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
-        ranks = cut_lineage(
-            ranks.select("user_id", "out", F.col("rank").alias("old")).join(contrib, "user_id", "left").select(
-                "user_id", "out",
-                (F.lit((1 - damping) / n)
-                 + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-                "old",
-            )
-        )
-        if (i + 1) % rounds_per_check == 0:
-            delta = ranks.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            if delta is not None and delta < rel_tol:
-                break
-    return ranks.select("user_id", "rank")
+    own = verts.select("user_id", F.lit(0.0).alias("flow"))
+    ranks = cut_lineage(verts.select("user_id", F.lit(1 / (1 - damping)).alias("rank")))
+    change = rel_tol
+    while change is not None and change >= rel_tol:
+        new = ranks
+        for _ in range(rounds_per_check):
+            inflow = edges_w.join(new, "user_id").select(F.col("dst").alias("user_id"), (F.col("rank") * F.col("w")).alias("flow"))
+            new = inflow.unionByName(own).groupBy("user_id").agg((F.lit(1.0) + F.lit(damping) * F.sum("flow")).alias("rank"))
+        new = cut_lineage(new)
+        old = ranks.withColumnRenamed("rank", "old")
+        change = new.join(old, "user_id").agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks = new
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("user_id", (F.col("rank") / total).alias("rank"))
 
 
 def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
@@ -169,7 +160,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     return labels.select(F.col("v").alias("user_id"), F.col("lab").alias("community"))
 
 
-def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
+def k_core(edges: DataFrame) -> DataFrame:
     """Core number of every vertex: ``user_id, core``.
 
     Distributed h-index iteration: start from the degree and repeatedly
@@ -181,7 +172,7 @@ def k_core(edges: DataFrame, max_rounds: int = 500) -> DataFrame:
     """
     d = cut_lineage(both_directions(edges, "v", "u"))
     core = cut_lineage(vertex_degrees(edges).select(F.col("user_id").alias("v"), F.col("degree").cast("int").alias("c")))
-    for _ in range(max_rounds):
+    while True:
         vals = d.join(core.withColumnRenamed("v", "u"), "u").groupBy("v", "c").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("v").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         h = vals.withColumn("at_least", F.sum("n").over(w)).groupBy("v").agg(

@@ -54,7 +54,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path).select("request_id", "kind", "query")
     parts = F.split(F.col("value"), "\t", 3)
     return spark.read.text(path).select(
-        F.get(parts, 0).cast("bigint").alias("request_id"),
+        F.get(parts, 0).try_cast("bigint").alias("request_id"),
         F.get(parts, 1).alias("kind"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("query"),
     )

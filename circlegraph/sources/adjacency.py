@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from circlegraph.functions.parsing import is_int64_text, strip_trailing_ws
 
-# A comma-separated list of base-10 integers, spaces allowed around each.
-LIST_PATTERN = r"^ *[+-]?[0-9]+ *(, *[+-]?[0-9]+ *)*$"
+# A comma-separated list of base-10 integers, spaces allowed around each. The
+# possessive repeats keep the matcher from recursing, so lists can have any length.
+LIST_PATTERN = r"^ *+[+-]?+[0-9]++ *+(?:, *+[+-]?+[0-9]++ *+)*+$"
 
 STATUS_OK = "ok"
 STATUS_BLANK = "blank"

@@ -70,43 +70,48 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- clean events
 
 
-def _valid_deduped(src: DataFrame, dedupe_window: str) -> DataFrame:
-    """Valid rows with normalised action, repeated deliveries dropped by ``event_id``.
-
-    The watermark runs on arrival time (``ingest_time``), so state for an
-    id is kept ``dedupe_window`` after it arrived, however late its event
-    time is.
-    """
-    cols = src.columns
-    return (
-        src.where(fe._invalid_reason().isNull())
-        .withColumn("action", fe._norm_action())
-        .withColumn("_arrived", F.col("ingest_time").cast("timestamp"))
-        .withWatermark("_arrived", dedupe_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(*cols)
-    )
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
 def clean_friend_events_stream(spark: SparkSession, events_path: str, clean_dir: str, quarantine_dir: str,
-                               checkpoint_dir: str, dedupe_window: str = "10 days",
-                               available_now: bool = True) -> list[StreamingQuery]:
+                               checkpoint_dir: str, available_now: bool = True,
+                               files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Validate and de-duplicate the change stream into a clean event table.
 
     Two queries on the same source: valid rows (action normalised, one per
-    ``event_id``) append to ``clean_dir``; invalid rows append to
-    ``quarantine_dir`` with a reason. Both sinks are exactly-once file sinks.
+    ``event_id``) go to ``clean_dir``; invalid rows append to
+    ``quarantine_dir`` with a reason. The clean table is partitioned by day of
+    arrival. A repeated delivery is a copy of the whole row, arrival time
+    included, so a batch is compared only with the days it holds itself.
+    Rows may come in any order and however late; a batch that is run again
+    after a failure adds nothing twice.
     """
-    src = _stream(spark, events_path)
-    clean = _valid_deduped(src, dedupe_window)
-    bad = fe.event_quarantine(src)
-    q1 = _run(clean.writeStream.format("parquet").option("path", clean_dir).outputMode("append"),
-              checkpoint_dir + "/clean", available_now)
-    q2 = _run(bad.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append"),
+    src = _stream(spark, events_path, files_per_trigger)
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = fe.valid_events(batch).withColumn("arrival_day", F.to_date("ingest_time"))
+        if _exists(session, clean_dir):
+            days = [r["arrival_day"] for r in new.select("arrival_day").distinct().collect()]
+            known = session.read.parquet(clean_dir).where(F.col("arrival_day").isin(days))
+            new = new.join(known.select("arrival_day", "event_id"), ["arrival_day", "event_id"], "left_anti")
+        new.repartition("arrival_day").write.mode("append").partitionBy("arrival_day").parquet(clean_dir)
+
+    q1 = _run(src.writeStream.foreachBatch(add_new), checkpoint_dir + "/clean", available_now)
+    q2 = _run(fe.event_quarantine(src).writeStream.format("parquet").option("path", quarantine_dir).outputMode("append"),
               checkpoint_dir + "/quarantine", available_now)
     return [q1, q2]
 
 
+def read_clean_events(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The table written by :func:`clean_friend_events_stream`, in the columns of the change stream."""
+    events = spark.read.parquet(clean_dir).drop("arrival_day")
+    first = [c for c in ("event_id", "user_id", "friend_id", "action", "event_time", "ingest_time", "source") if c in events.columns]
+    return events.select(*first, *(c for c in events.columns if c not in first))
+
+
 # ---------------------------------------------------------------- friendship state
 
 
@@ -167,31 +172,30 @@ def follower_counts_from_state(state: DataFrame) -> DataFrame:
 
 
 def hourly_counts_stream(spark: SparkSession, events_path: str, out_dir: str, checkpoint_dir: str,
-                         dedupe_window: str = "10 days", available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Hourly add/remove counts; windows already written are rewritten when late events arrive.
 
-    Per micro-batch the de-duplicated events are appended to a log
-    partitioned by UTC month of event time, and the months the batch touched
-    are recomputed from the log and overwritten in ``out_dir``.
+    Per micro-batch the valid events are appended to a log partitioned by UTC
+    month of event time, and the months the batch touched are recomputed from
+    the log, repeated deliveries once, and overwritten in ``out_dir``.
     """
     src = _stream(spark, events_path)
-    clean = _valid_deduped(src, dedupe_window)
     log_dir = out_dir + "_log"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select("event_id", "user_id", "action", "event_time",
-                         F.date_format("event_time", "yyyy-MM").alias("bucket"))
+        b = fe.valid_events(batch).select("event_id", "user_id", "action", "event_time",
+                                          F.substring(F.trunc("event_time", "month").cast("string"), 1, 7).alias("bucket"))
         b.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(log_dir)
         days = [r["bucket"] for r in b.select("bucket").distinct().collect()]
         if not days:
             return
         log = batch.sparkSession.read.parquet(log_dir).where(F.col("bucket").isin(days)).dropDuplicates(["event_id"])
-        agg = log.groupBy("bucket", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start"), "action").agg(
+        agg = log.groupBy("bucket", F.window("event_time", "1 hour")["start"].alias("window_start"), "action").agg(
             F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")
         )
         _overwrite_buckets(agg.repartition("bucket"), out_dir)
 
-    return _run(clean.writeStream.foreachBatch(apply), checkpoint_dir + "/hourly", available_now)
+    return _run(src.writeStream.foreachBatch(apply), checkpoint_dir + "/hourly", available_now)
 
 
 def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:

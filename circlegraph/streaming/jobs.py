@@ -32,7 +32,7 @@ def clean_friend_events(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "clean_friend_events")
     _await(fs.clean_friend_events_stream(spark, src.table_path(base_dir, "friend_events"),
                                          root + "/clean", root + "/quarantine", root + "/checkpoints"))
-    return spark.read.parquet(root + "/clean")
+    return fs.read_clean_events(spark, root + "/clean")
 
 
 def _state(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_clean_events_stream_has_no_duplicates(spark, sf001, tmp_out):
     for q in fs.clean_friend_events_stream(spark, table_path(sf001, "friend_events"), root + "/clean",
                                            root + "/bad", root + "/ck"):
         q.awaitTermination()
-    clean = spark.read.parquet(root + "/clean")
+    clean = fs.read_clean_events(spark, root + "/clean")
     assert clean.count() == clean.select("event_id").distinct().count()
     assert canon(clean.collect()) == canon(fe.valid_events(load_table(spark, sf001, "friend_events")).collect())
     assert spark.read.parquet(root + "/bad").where(F.col("reason").isNull()).count() == 0
