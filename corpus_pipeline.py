@@ -79,8 +79,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a noticeable part."""
     keyed = _with_key(docs)
-    found = decontamination.find_contamination(keyed, _table(spark, sf_dir, "benchmark"), id_col="_key")
-    return _without(keyed, found.where("contaminated"))
+    with Scratch() as index:
+        found = decontamination.find_contamination(keyed, _table(spark, sf_dir, "benchmark"), id_col="_key")
+    rejected = stored(found.where("contaminated").select("_key").distinct(), "contaminated-texts")
+    index.delete(spark)  # frees the word index before the documents are shuffled
+    return _without(keyed, rejected)
 
 
 @_stage
