@@ -65,6 +65,17 @@ def both_directions(edges: DataFrame, src: str = "user_id", dst: str = "friend_i
     )
 
 
+def per_user(values: DataFrame) -> DataFrame:
+    """Per-user values, ready to be joined to an edge table in which some users are very frequent.
+
+    Adaptive execution splits a frequent key only where both sides of a join
+    were shuffled for it. An aggregate is already partitioned by user and
+    would be joined in place; dealing its rows out evenly, one per user,
+    makes the join shuffle both sides.
+    """
+    return values.hint("rebalance")
+
+
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``user_id, degree`` for every vertex of G (partial counts before the shuffle)."""
     v = edges.select(F.col("user_a").alias("user_id")).unionByName(
@@ -141,9 +152,7 @@ def one_sided_edges(adj: DataFrame) -> DataFrame:
     """Directed listings not returned by the other side: ``user_id, friend_id, friend_has_line``."""
     d = directed_edges(adj)
     back = d.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
-    owners = adj.select(F.col("user_id").alias("friend_id")).distinct().withColumn(
-        "friend_has_line", F.lit(True)
-    )
+    owners = per_user(adj.select(F.col("user_id").alias("friend_id")).distinct()).withColumn("friend_has_line", F.lit(True))
     return (
         d.join(back, ["user_id", "friend_id"], "left_anti")
         .join(owners, "friend_id", "left")

@@ -8,12 +8,11 @@ N(a) ∩ N(b); on dirty input it keeps the job's consequences on purpose: a
 one-sided edge yields the listing user's whole list, and a second line of a
 user narrows the set.
 
-The plan is the classic fold: every line sends its distinct, sorted list to
-each pair it names, the shuffle groups lists by pair, and the lists of a
-pair are intersected. Group sizes are bounded by the number of lines of the
-two users, so there is no hot key even when a celebrity is listed by a
-quarter of all users (those pairs are all different). Shuffle volume is the
-sum over lines of (distinct list length)².
+The lines naming a pair are gathered first, by a hash of their lists, so a
+pair costs a few numbers per line. A pair named by one line has that line's
+list as its answer. Otherwise only its shortest list travels: it is sent to
+the other lines and intersected there. What is shuffled therefore grows with
+the shorter list of each pair, never with the square of a long one.
 """
 
 from __future__ import annotations
@@ -25,28 +24,38 @@ from circlegraph.functions.pairs import pair_text
 from circlegraph.operators.graph import filter_users
 
 
-def _pair_lists(adj: DataFrame) -> DataFrame:
-    """``user_a, user_b, owner, fs``: one row per (line, distinct friend) naming a pair."""
-    sets = adj.select("user_id", F.array_sort(F.array_distinct("friends")).alias("fs"))
-    named = sets.select("user_id", "fs", F.explode("fs").alias("f"))
-    return named.select(
-        F.least("user_id", "f").alias("user_a"),
-        F.greatest("user_id", "f").alias("user_b"),
-        F.col("user_id").alias("owner"),
-        "fs",
-    )
+def _distinct_lists(adj: DataFrame) -> DataFrame:
+    """``user_id, list_id, fs``: each different list of a user once, distinct and ascending.
 
+    A user's repeated list adds nothing to an intersection.
+    """
+    lists = adj.select("user_id", F.array_sort(F.array_distinct("friends")).alias("fs"))
+    return lists.withColumn("list_id", F.xxhash64("fs")).dropDuplicates(["user_id", "list_id"])
 
-def _intersect_all(lists_col: str) -> F.Column:
-    """Intersection of all arrays in an array-of-arrays column, ascending.
 
-    Folding from the first list over all of them (itself included) keeps
-    the expression simple; intersecting a list with itself is a no-op.
-    """
-    ls = F.col(lists_col)
-    return F.array_sort(
-        F.aggregate(ls, F.get(ls, 0), lambda acc, x: F.array_intersect(acc, x))
-    )
+def _naming_lists(lists: DataFrame) -> DataFrame:
+    """``user_a, user_b, named``: a row per list and friend, ``named`` being the list's size, owner and id."""
+    each = lists.select(F.struct(F.size("fs").alias("n"), "user_id", "list_id").alias("named"), F.explode("fs").alias("f"))
+    return each.select(
+        F.least("named.user_id", "f").alias("user_a"), F.greatest("named.user_id", "f").alias("user_b"), "named")
+
+
+def _shared(lists: DataFrame, naming: DataFrame, reciprocal: bool = False) -> DataFrame:
+    """``user_a, user_b, n_mutual, mutual`` for the pairs in ``naming``."""
+    pairs = naming.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_set("named")).alias("by"))
+    if reciprocal:
+        pairs = pairs.where((F.col("user_a") < F.col("user_b")) & (F.size(F.array_distinct("by.user_id")) > 1))
+    shortest = pairs.select("user_a", "user_b", F.slice("by", 2, F.size("by")).alias("others"),
+                            F.col("by")[0]["user_id"].alias("user_id"), F.col("by")[0]["list_id"].alias("list_id"))
+    first = shortest.join(lists, ["user_id", "list_id"]).select("user_a", "user_b", "others", F.col("fs").alias("mutual"))
+    alone = first.where(F.size("others") == 0).select("user_a", "user_b", "mutual")
+    sent = first.where(F.size("others") > 0).select("user_a", "user_b", "mutual", F.inline("others"))
+    met = sent.drop("n").join(lists, ["user_id", "list_id"]).select(
+        "user_a", "user_b", F.array_intersect("mutual", "fs").alias("mutual"))
+    parts = met.groupBy("user_a", "user_b").agg(F.collect_list("mutual").alias("parts"))
+    fold = F.aggregate("parts", F.get("parts", F.lit(0)), F.array_intersect)
+    both = alone.unionByName(parts.select("user_a", "user_b", fold.alias("mutual")))
+    return both.select("user_a", "user_b", F.size("mutual").cast("bigint").alias("n_mutual"), F.array_sort("mutual").alias("mutual"))
 
 
 def mutual_friends(adj: DataFrame, reciprocal: bool = False) -> DataFrame:
@@ -56,19 +65,8 @@ def mutual_friends(adj: DataFrame, reciprocal: bool = False) -> DataFrame:
     each other are kept (the mutual set is still taken over all lines
     naming the pair).
     """
-    g = _pair_lists(adj).groupBy("user_a", "user_b").agg(
-        F.collect_list("fs").alias("lists"),
-        F.min("owner").alias("_min_owner"),
-        F.max("owner").alias("_max_owner"),
-    )
-    if reciprocal:
-        g = g.where((F.col("user_a") < F.col("user_b")) & (F.col("_min_owner") != F.col("_max_owner")))
-    mutual = _intersect_all("lists")
-    return g.select(
-        "user_a", "user_b",
-        F.size(mutual).cast("bigint").alias("n_mutual"),
-        mutual.alias("mutual"),
-    )
+    lists = _distinct_lists(adj)
+    return _shared(lists, _naming_lists(lists), reciprocal)
 
 
 def mutual_friend_counts(adj: DataFrame) -> DataFrame:
@@ -84,21 +82,14 @@ def filter_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
 def mutual_friends_for_pairs(adj: DataFrame, pairs: DataFrame) -> DataFrame:
     """Mutual friends of the requested pairs only (``pairs`` has ``user_a <= user_b``).
 
-    The requested pairs filter the work before the shuffle: only lines of
-    requested endpoints are expanded and only requested pair keys are
-    grouped. Extra columns of ``pairs`` (such as ``request_id``) are kept,
-    and a pair requested twice gets a row for each request.
+    Only lines of requested users are read, and pairs that nobody asked for
+    go before any list is shuffled. Extra columns of ``pairs`` (such as
+    ``request_id``) are kept, and a pair requested twice gets a row for each request.
     """
     wanted = pairs.select("user_a", "user_b").distinct()
-    ends = wanted.select(F.col("user_a").alias("user_id")).unionByName(
-        wanted.select(F.col("user_b").alias("user_id"))
-    ).distinct()
-    lines = filter_users(adj, ends)
-    keyed = filter_pairs(_pair_lists(lines), wanted)
-    g = keyed.groupBy("user_a", "user_b").agg(F.collect_list("fs").alias("lists"))
-    mutual = _intersect_all("lists")
-    found = g.select("user_a", "user_b", F.size(mutual).cast("bigint").alias("n_mutual"),
-                     mutual.alias("mutual"))
+    ends = wanted.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    lists = _distinct_lists(filter_users(adj, ends))
+    found = _shared(lists, filter_pairs(_naming_lists(lists), wanted))
     return pairs.join(found, ["user_a", "user_b"], "inner")
 
 

@@ -1,10 +1,10 @@
 """Profile selection, ages and labels, and the friend-age analytics.
 
 Profiles joined to edges are keyed by the *friend* id, and a celebrity can
-be the friend on a quarter of all edges. Those joins have one profile row
-per key on the other side, so adaptive execution splits the hot partition
-of the edge side (``spark.sql.adaptive.skewJoin.enabled``) instead of one
-task receiving every celebrity edge; the aggregations after them are
+be the friend on a quarter of all edges. Those joins take the profiles
+through :func:`~circlegraph.operators.graph.per_user`, so adaptive execution
+splits the hot partition of the edge side (``spark.sql.adaptive.skewJoin.enabled``)
+instead of one task receiving every celebrity edge; the aggregations after them are
 algebraic (max, min, sum, count) and combine map-side.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circlegraph.functions.profile_exprs import AS_OF_YEAR, age_from_year, birth_year, profile_label
-from circlegraph.operators.graph import both_directions, vertex_degrees
+from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
 from circlegraph.sources.profiles import PROFILE_FIELDS
 
 
@@ -92,7 +92,7 @@ def friend_details(edges: DataFrame, profiles: DataFrame, on_missing: str = "err
     ``"drop"`` removes such edges and ``"keep"`` leaves the label null. The
     check sits inside the label expression, so it cannot be pruned away.
     """
-    labels = profile_labels(current_profiles(profiles)).withColumnRenamed("user_id", "friend_id")
+    labels = per_user(profile_labels(current_profiles(profiles))).withColumnRenamed("user_id", "friend_id")
     if on_missing == "drop":
         return edges.join(labels, "friend_id", "inner")
     j = edges.join(labels, "friend_id", "left")
@@ -120,7 +120,7 @@ def max_friend_age(adj: DataFrame, profiles: DataFrame, direction: str = "in",
         e = join_ages(lists, ages).select(F.explode("friends").alias("user_id"), "age")
     elif direction == "out":
         e = lists.select("user_id", F.explode("friends").alias("friend_id")).join(
-            ages.withColumnRenamed("user_id", "friend_id"), "friend_id"
+            per_user(ages).withColumnRenamed("user_id", "friend_id"), "friend_id"
         ).select("user_id", "age")
     else:
         raise ValueError(f"direction must be 'in' or 'out', not {direction!r}")
@@ -156,7 +156,7 @@ def oldest_friend_details(adj: DataFrame, profiles: DataFrame,
 
 def friend_age_stats(edges: DataFrame, profiles: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Age profile of each vertex's neighbours in G."""
-    ages = user_ages(current_profiles(profiles), as_of_year).withColumnRenamed("user_id", "friend_id")
+    ages = per_user(user_ages(current_profiles(profiles), as_of_year)).withColumnRenamed("user_id", "friend_id")
     e = both_directions(edges).join(ages, "friend_id", "left")
     return e.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_friends"),
@@ -169,6 +169,7 @@ def friend_age_stats(edges: DataFrame, profiles: DataFrame, as_of_year: int = AS
 
 def _edges_with(edges: DataFrame, attrs: DataFrame, cols: list[str]) -> DataFrame:
     """Attach per-user attribute columns to both ends of each edge (``*_a`` and ``*_b``)."""
+    attrs = per_user(attrs)
     a = attrs.select(F.col("user_id").alias("user_a"), *[F.col(c).alias(f"{c}_a") for c in cols])
     b = attrs.select(F.col("user_id").alias("user_b"), *[F.col(c).alias(f"{c}_b") for c in cols])
     return edges.join(a, "user_a").join(b, "user_b")

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import vertex_degrees
+from circlegraph.operators.graph import per_user, vertex_degrees
 from circlegraph.operators.neighbourhood import pair_common_neighbours
 
 BUCKET_EDGES = [(0, 0, "0"), (1, 1, "1"), (2, 2, "2"), (3, 5, "3-5"), (6, 10, "6-10")]
@@ -51,7 +51,7 @@ FEATURES = ["log_common", "aa_score", "log_deg_user", "log_deg_cand", "jaccard",
 
 def suggestion_features(suggestions: DataFrame, edges: DataFrame) -> DataFrame:
     """Graph features of each suggestion's pair, from G only."""
-    deg = vertex_degrees(edges)
+    deg = per_user(vertex_degrees(edges))
     s = pair_common_neighbours(suggestions, edges)
     s = s.join(deg.select(F.col("user_id"), F.col("degree").alias("du")), "user_id", "left").join(
         deg.select(F.col("user_id").alias("candidate_id"), F.col("degree").alias("dc")), "candidate_id", "left"

@@ -5,8 +5,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from circlegraph.operators import friendship_events as fe
+from circlegraph.operators.graph import vertex_degrees
 from circlegraph.operators.iterative import k_core, pagerank
+from circlegraph.operators.mutual import mutual_friends
+from circlegraph.operators.profiles import friend_details
+from circlegraph.operators.triangles import oriented_edges
 from circlegraph.sources import adjacency
+from circlegraph.sources.profiles import PROFILE_FIELDS
 from circlegraph.streaming import friend_stream as fs
 
 
@@ -60,3 +65,42 @@ def test_ranks_with_dangling_users(spark):
 def test_cores_of_a_path(spark):
     path = spark.range(12).select(F.col("id").alias("user_a"), (F.col("id") + 1).alias("user_b"))
     assert {r["core"] for r in k_core(path).collect()} == {1}
+
+
+SPLIT_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
+
+
+def _splits(spark, df):
+    before = {k: spark.conf.get(k, None) for k in SPLIT_SMALL}
+    for k, v in SPLIT_SMALL.items():
+        spark.conf.set(k, v)
+    try:
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("skew=true")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_joins_on_a_frequent_user_are_split(spark):
+    # A third of all edges touch user 0.
+    edges = spark.range(0, 200_000, 1, 16).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000 + 1).alias("user_a"), (F.col("id") + 10_000).alias("user_b"))
+    assert _splits(spark, oriented_edges(edges, vertex_degrees(edges)))
+    users = [F.lit("x").alias(c) for c in PROFILE_FIELDS]
+    profiles = spark.range(5001).select(F.col("id").alias("user_id"), F.col("id").alias("line_id"), *users)
+    listed = edges.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
+    assert _splits(spark, friend_details(listed, profiles, on_missing="keep"))
+
+
+def test_long_lists_are_not_sent_to_every_friend(spark):
+    # One user with 3,000 friends who each list two people: the answers hold at most one shared friend.
+    long = spark.range(1, 3001).agg(F.sort_array(F.collect_list("id")).alias("friends")).select(F.lit(0).alias("user_id"), "friends")
+    short = spark.range(1, 3001).select(F.col("id").alias("user_id"), F.array(F.lit(0), F.col("id") % 3000 + 1).alias("friends"))
+    got = mutual_friends(long.unionByName(short)).where("user_a = 0").agg(F.count("*"), F.min("n_mutual"), F.max("n_mutual")).first()
+    assert tuple(got) == (3000, 1, 1)
