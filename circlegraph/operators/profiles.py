@@ -211,6 +211,27 @@ def friends_by_state(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def birthday_reminders(edges: DataFrame, profiles: DataFrame, first_day: str, days: int = 7) -> DataFrame:
+    """Friends whose birthday falls within ``days`` days from ``first_day``.
+
+    One row per user and friend: ``user_id, friend_id, birthday, turning,
+    friend_name``. Birth dates must be existing days written month/day/year;
+    others give no reminder. Only profiles with a birthday in these days
+    reach the join with the edges.
+    """
+    born = F.regexp_replace(F.trim("dob"), r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2")
+    start = F.lit(first_day).cast("date")
+    known = current_profiles(profiles).where(F.trim("dob").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"))
+    due = known.select(
+        F.col("user_id").alias("friend_id"), born.try_cast("date").alias("born"),
+        F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit(""))).alias("friend_name"),
+        F.explode(F.sequence(start, F.date_add(start, days - 1))).alias("birthday"),
+    ).withColumn("turning", F.year("birthday") - F.year("born")).where(
+        (F.month("born") == F.month("birthday")) & (F.day("born") == F.day("birthday")) & (F.col("turning") > 0))
+    return both_directions(edges).join(per_user(due), "friend_id").select(
+        "user_id", "friend_id", "birthday", "turning", "friend_name")
+
+
 def namesake_labels(profiles: DataFrame) -> DataFrame:
     """Labels held by two or more users: ``label, n_users, user_ids``.
 

@@ -79,6 +79,11 @@ def profile_ages(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.profile_ages(src.profiles_table(spark, base_dir))
 
 
+def friend_birthday_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user, the friends whose birthday falls in the week from 2020-12-26."""
+    return prof.birthday_reminders(_g(spark, base_dir), src.profiles_table(spark, base_dir), "2020-12-26")
+
+
 def namesake_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name-and-birth-date labels shared by several users."""
     return prof.namesake_labels(src.profiles_table(spark, base_dir))
