@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import both_directions, vertex_degrees
+from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
 from circlegraph.session import cut_lineage
 
 
@@ -74,39 +74,34 @@ def degrees_of_separation(edges: DataFrame) -> DataFrame:
 
 
 def pair_distance(edges: DataFrame, pairs: DataFrame, max_hops: int = 6) -> DataFrame:
-    """Shortest-path length of each pair (``user_a, user_b``), null beyond ``max_hops``.
+    """Shortest-path length of each pair (``user_a, user_b``), null beyond ``max_hops`` or outside the graph.
 
-    Bidirectional search: balls of radius ceil(max/2) grow from the first
-    ends and radius floor(max/2) from the second ends, tagged by pair, and
-    the distance is the best meeting point. Each ball only ever holds one
-    row per (pair, vertex).
+    Both ends search in turn, one hop at a time, and a pair leaves the search
+    as soon as its two sides meet, so wide rings are only built for distant
+    pairs. A side keeps its last two rings: whatever lies next to a ring is
+    in it, in the one before it, or new.
     """
-    d = both_directions(edges, "x", "y")
-    p = pairs.select("user_a", "user_b").distinct()
-
-    def balls(end: str, radius: int) -> DataFrame:
-        seed = p.select("user_a", "user_b", F.col(end).alias("x"), F.lit(0).alias("h"))
-        seen = cut_lineage(seed)
-        frontier = seen
-        for h in range(1, radius + 1):
-            nxt = frontier.join(d, "x").select("user_a", "user_b", F.col("y").alias("x")).distinct()
-            nxt = nxt.join(seen, ["user_a", "user_b", "x"], "left_anti").withColumn("h", F.lit(h))
-            nxt = cut_lineage(nxt)
-            seen = cut_lineage(seen.unionByName(nxt))
-            frontier = nxt
-        return seen
-
-    ra = (max_hops + 1) // 2
-    rb = max_hops // 2
-    ba = balls("user_a", ra)
-    bb = balls("user_b", rb).withColumnRenamed("h", "hb")
-    meet = ba.join(bb, ["user_a", "user_b", "x"]).groupBy("user_a", "user_b").agg(
-        F.min(F.col("h") + F.col("hb")).alias("hops")
-    )
-    same = p.where(F.col("user_a") == F.col("user_b")).select("user_a", "user_b", F.lit(0).alias("hops0"))
-    out = p.join(meet, ["user_a", "user_b"], "left").join(same, ["user_a", "user_b"], "left")
-    hops = F.coalesce("hops0", "hops")
-    return out.select("user_a", "user_b", F.when(hops <= max_hops, hops).cast("int").alias("hops"))
+    d = cut_lineage(both_directions(edges, "x", "y"))
+    known = per_user(d.select("x").distinct())
+    wanted = cut_lineage(pairs.select("user_a", "user_b").distinct())
+    inside = wanted.join(known.withColumnRenamed("x", "user_a"), "user_a", "left_semi").join(
+        known.withColumnRenamed("x", "user_b"), "user_b", "left_semi").select("user_a", "user_b")
+    found = inside.where("user_a = user_b").withColumn("hops", F.lit(0))
+    apart = cut_lineage(inside.where("user_a != user_b"))
+    ring = {end: apart.withColumn("x", F.col(end)) for end in ("user_a", "user_b")}
+    before = {end: ring[end].limit(0) for end in ring}
+    key = ["user_a", "user_b", "x"]
+    for hops in range(1, max_hops + 1):
+        end, other = ("user_a", "user_b") if hops % 2 else ("user_b", "user_a")
+        step = ring[end].join(d, "x").select("user_a", "user_b", F.col("y").alias("x")).distinct()
+        step = cut_lineage(step.join(ring[end], key, "left_anti").join(before[end], key, "left_anti"))
+        if step.isEmpty():
+            break
+        met = cut_lineage(step.join(ring[other], key, "left_semi").select("user_a", "user_b").distinct())
+        found = found.unionByName(met.withColumn("hops", F.lit(hops)))
+        before[end], ring[end] = ring[end], step.join(met, ["user_a", "user_b"], "left_anti")
+        ring[other] = ring[other].join(met, ["user_a", "user_b"], "left_anti")
+    return wanted.join(found, ["user_a", "user_b"], "left").select("user_a", "user_b", F.col("hops").cast("int").alias("hops"))
 
 
 def pagerank(adj: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, rounds_per_check: int = 5) -> DataFrame:

@@ -18,7 +18,7 @@ from circlegraph.sources.profiles import (
 )
 from circlegraph.sources.requests import parse_pair_requests, request_pieces, request_quarantine
 from circlegraph.sources.sinks import kv_lines, set_text, write_kv_text, write_table
-from circlegraph.sources.tables import load_table, read_text_lines, table_path
+from circlegraph.sources.tables import load_table, path_exists, read_text_lines, table_path
 
 
 def adjacency_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,6 +47,7 @@ __all__ = [
     "parse_adjacency_lines",
     "parse_pair_requests",
     "parse_profile_lines",
+    "path_exists",
     "profile_quarantine",
     "profiles_table",
     "read_adjacency",

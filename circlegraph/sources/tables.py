@@ -21,6 +21,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))

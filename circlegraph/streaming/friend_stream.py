@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from circlegraph.operators import friendship_events as fe
 from circlegraph.operators.mutual import mutual_friends_for_pairs
 from circlegraph.sources.requests import parse_pair_requests, request_quarantine
+from circlegraph.sources.tables import path_exists
 
 DEFAULT_BUCKETS = 64
 
@@ -70,11 +71,6 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- clean events
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def clean_friend_events_stream(spark: SparkSession, events_path: str, clean_dir: str, quarantine_dir: str,
                                checkpoint_dir: str, available_now: bool = True,
                                files_per_trigger: int | None = None) -> list[StreamingQuery]:
@@ -93,7 +89,7 @@ def clean_friend_events_stream(spark: SparkSession, events_path: str, clean_dir:
     def add_new(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new = fe.valid_events(batch).withColumn("arrival_day", F.to_date("ingest_time"))
-        if _exists(session, clean_dir):
+        if path_exists(session, clean_dir):
             days = [r["arrival_day"] for r in new.select("arrival_day").distinct().collect()]
             known = session.read.parquet(clean_dir).where(F.col("arrival_day").isin(days))
             new = new.join(known.select("arrival_day", "event_id"), ["arrival_day", "event_id"], "left_anti")

@@ -184,13 +184,13 @@ def test_pagerank_matches_power_iteration(case):
 def test_pair_distance_bidirectional(case):
     _, edges, g, _ = case
     spark = edges.sparkSession
-    pairs = [(2, 1000), (500, 501), (1, 500), (5, 5), (3, 999999), (7, 31)]
+    pairs = [(2, 1000), (500, 501), (1, 500), (5, 5), (3, 999999), (999999, 999999), (7, 31)]
     df = spark.createDataFrame([(min(a, b), max(a, b)) for a, b in pairs], "user_a bigint, user_b bigint")
     got = {(r.user_a, r.user_b): r.hops for r in iterative.pair_distance(edges, df, 6).collect()}
 
     def bfs(a, b):
-        if a == b:
-            return 0
+        if a not in g:
+            return None
         dist, fr = {a: 0}, [a]
         while fr:
             nxt = []
