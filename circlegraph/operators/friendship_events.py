@@ -20,6 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from circlegraph.operators.graph import per_user
+from circlegraph.operators.neighbourhood import top_k_per_group
+from circlegraph.session import cut_lineage
+
 ACTIONS = ("add", "remove")
 
 
@@ -199,38 +203,134 @@ def friendship_intervals(ev: DataFrame) -> DataFrame:
     )
 
 
-def new_friend_mutual_counts(events: DataFrame) -> DataFrame:
-    """For each event that makes a pair friends, how many mutual friends they had just before.
+def common_friends_at(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Users who were friends with both ends of a pair at an instant: distinct ``key, w``.
 
-    For an event e on {a, b}, w counts when {a, w} and {b, w} both stood
-    as friends after all events ordered before e. The intervals of the
-    endpoint with fewer friendships are expanded and each candidate w is
-    looked up on the other endpoint by pair key, so a celebrity endpoint
+    ``asked`` holds ``key, user_a, user_b`` and ``ek``, an (event_time,
+    event_id) key: friendships made before it and not ended before it
+    count. The intervals of the end with fewer friendships are expanded and
+    each candidate is looked up on the other end by pair key, so a celebrity
     costs only as much as the ordinary user's circle.
     """
-    iv = friendship_intervals(valid_events(events))
-    made = iv.select("event_id", "user_a", "user_b", F.col("event_time").alias("became_friends_at"),
-                     F.col("start_k").alias("ek"))
-    sides = iv.select(F.col("user_a").alias("x"), F.col("user_b").alias("w"), "start_k", "end_k").unionByName(
-        iv.select(F.col("user_b").alias("x"), F.col("user_a").alias("w"), "start_k", "end_k")
+    sides = intervals.select(F.col("user_a").alias("x"), F.col("user_b").alias("w"), "start_k", "end_k").unionByName(
+        intervals.select(F.col("user_b").alias("x"), F.col("user_a").alias("w"), "start_k", "end_k")
     )
-    load = sides.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    m = made.join(load.select(F.col("x").alias("user_a"), F.col("n").alias("na")), "user_a", "left") \
-            .join(load.select(F.col("x").alias("user_b"), F.col("n").alias("nb")), "user_b", "left")
+    load = per_user(sides.groupBy("x").agg(F.count(F.lit(1)).alias("n")))
+    m = asked.join(load.select(F.col("x").alias("user_a"), F.col("n").alias("na")), "user_a", "left") \
+             .join(load.select(F.col("x").alias("user_b"), F.col("n").alias("nb")), "user_b", "left")
     a_small = F.coalesce("na", F.lit(0)) <= F.coalesce("nb", F.lit(0))
-    m = m.select("event_id", "user_a", "user_b", "became_friends_at", "ek",
+    m = m.select("key", "ek",
                  F.when(a_small, F.col("user_a")).otherwise(F.col("user_b")).alias("s"),
                  F.when(a_small, F.col("user_b")).otherwise(F.col("user_a")).alias("o"))
     live = (F.col("start_k") < F.col("ek")) & (F.col("end_k").isNull() | (F.col("end_k") > F.col("ek")))
-    first = m.join(sides.withColumnRenamed("x", "s"), "s").where(live).select("event_id", "ek", "o", "w")
-    second = first.join(sides.withColumnRenamed("x", "o"), ["o", "w"]).where(live)
-    counts = second.groupBy("event_id").agg(F.count_distinct("w").alias("n_mutual"))
+    first = m.join(sides.withColumnRenamed("x", "s"), "s").where(live).select("key", "ek", "o", "w")
+    return first.join(sides.withColumnRenamed("x", "o"), ["o", "w"]).where(live).select("key", "w").distinct()
+
+
+def new_friend_mutual_counts(events: DataFrame) -> DataFrame:
+    """For each event that makes a pair friends, how many mutual friends they had just before."""
+    iv = friendship_intervals(valid_events(events))
+    made = iv.select("event_id", "user_a", "user_b", F.col("event_time").alias("became_friends_at"),
+                     F.col("start_k").alias("ek"))
+    common = common_friends_at(made.withColumnRenamed("event_id", "key"), iv)
+    counts = common.groupBy(F.col("key").alias("event_id")).agg(F.count(F.lit(1)).alias("n_mutual"))
     return made.join(counts, "event_id", "left").select(
         "event_id", "user_a", "user_b", "became_friends_at",
         F.coalesce("n_mutual", F.lit(0)).cast("bigint").alias("n_mutual"),
     )
 
 
+def answers_as_submitted(events: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Mutual friends of requested pairs as the friendships stood when the request came in.
+
+    ``pairs`` holds ``request_id, user_a, user_b, submitted_at``. A pair that
+    was not friends at that instant gives no row; one without mutual friends
+    keeps its row with an empty list. Returns ``request_id, user_a, user_b,
+    submitted_at, n_mutual, mutual``.
+    """
+    iv = friendship_intervals(valid_events(events))
+    # Smaller than the key of any event at that instant: only earlier events count.
+    instant = F.struct(F.col("submitted_at").cast(events.schema["event_time"].dataType).alias("event_time"),
+                       F.lit(-(1 << 63)).cast("bigint").alias("event_id"))
+    asked = pairs.select("request_id", "user_a", "user_b", "submitted_at", instant.alias("ek")).distinct()
+    live = (F.col("start_k") < F.col("ek")) & (F.col("end_k").isNull() | (F.col("end_k") > F.col("ek")))
+    friends = asked.join(iv.select("user_a", "user_b", "start_k", "end_k"), ["user_a", "user_b"]).where(live).select(
+        F.struct("request_id", "user_a", "user_b", "submitted_at").alias("key"), "user_a", "user_b", "ek")
+    mutual = common_friends_at(friends, iv).groupBy("key").agg(F.array_sort(F.collect_list("w")).alias("mutual"))
+    return friends.select("key").join(mutual, "key", "left").select(
+        "key.*",
+        F.coalesce(F.size("mutual"), F.lit(0)).cast("bigint").alias("n_mutual"),
+        F.coalesce("mutual", F.array().cast("array<bigint>")).alias("mutual"),
+    )
+
+
+def friendship_retention(events: DataFrame) -> DataFrame:
+    """How many friendships of each month still stand after each further month.
+
+    ``cohort_month, months_after, n_formed, n_standing, retention`` up to the
+    month of the latest event. Friendships are counted by the month they
+    began and the number of months they lasted; only those counts are
+    spread over the months.
+    """
+    ev = valid_events(events)
+    month = lambda t: F.year(t) * 12 + F.month(t)
+    lasted = friendship_intervals(ev).groupBy(
+        F.trunc("start_k.event_time", "month").alias("cohort_month"),
+        (month(F.col("end_k.event_time")) - month(F.col("start_k.event_time"))).alias("months_after"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    last = ev.agg(F.max("event_time")).scalar()
+    grid = lasted.groupBy("cohort_month").agg(F.sum("n").alias("n_formed")).select(
+        "cohort_month", "n_formed",
+        F.explode(F.sequence(F.lit(0), month(last) - month(F.col("cohort_month")))).alias("months_after"))
+    so_far = Window.partitionBy("cohort_month").orderBy("months_after")
+    standing = F.col("n_formed") - F.sum(F.coalesce("n", F.lit(0))).over(so_far)
+    return grid.join(lasted, ["cohort_month", "months_after"], "left").select(
+        "cohort_month", "months_after", "n_formed", standing.alias("n_standing"),
+        (standing / F.col("n_formed")).alias("retention"))
+
+
+def hub_load_daily(events: DataFrame, listings: DataFrame, n_hubs: int = 5) -> DataFrame:
+    """Per day, the share of events and of listed friendships that touch its busiest accounts.
+
+    ``listings`` holds ``user_id, friend_id`` for every list element. Returns
+    ``day, hub_ids, n_events, n_hub_events, event_share, n_hub_edges,
+    edge_share``. A listing touches at most two accounts, so those touching
+    any hub of a day are the sum over its hubs less the ones between two of
+    them. Listings are counted once, not once for each day.
+    """
+    ev = valid_events(events).select(F.to_date("event_time").alias("day"), "user_id", "friend_id")
+    touched = ev.select("day", F.explode(F.array("user_id", "friend_id")).alias("hub")).groupBy("day", "hub").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = top_k_per_group(touched, "day", [F.desc("n"), F.asc("hub")], n_hubs, "hub")
+    hubs = cut_lineage(top.groupBy("day").agg(F.array_sort(F.collect_list(F.struct("rank", "hub"))).alias("_top")).select(
+        "day", F.col("_top.hub").alias("hub_ids")))  # one short row for each calendar day, which bounds the broadcasts below
+    busy = F.array_contains("hub_ids", F.col("user_id")) | F.array_contains("hub_ids", F.col("friend_id"))
+    per_day = ev.join(F.broadcast(hubs), "day").groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count(F.when(busy, 1)).alias("n_hub_events"))
+
+    known = F.broadcast(hubs.select(F.explode("hub_ids").alias("hub")).distinct())
+    ends = F.array_distinct(F.array("user_id", "friend_id"))
+    single = listings.select(F.explode(ends).alias("hub")).join(known, "hub", "left_semi").groupBy("hub").agg(
+        F.count(F.lit(1)).alias("n"))
+    double = (
+        listings.where(F.col("user_id") != F.col("friend_id"))
+        .join(known.withColumnRenamed("hub", "user_id"), "user_id", "left_semi")
+        .join(known.withColumnRenamed("hub", "friend_id"), "friend_id", "left_semi")
+        .groupBy(F.least("user_id", "friend_id").alias("a"), F.greatest("user_id", "friend_id").alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    of_day = hubs.select("day", F.explode("hub_ids").alias("a"), "hub_ids")
+    both = of_day.select("day", "a", F.explode("hub_ids").alias("b")).where("a < b").join(double, ["a", "b"]).select(
+        "day", (-F.col("n")).alias("n"))
+    edges = of_day.select("day", F.col("a").alias("hub")).join(single, "hub").select("day", "n").unionByName(both).groupBy(
+        "day").agg(F.sum("n").alias("n_hub_edges"))
+    total = listings.agg(F.count(F.lit(1))).scalar()
+    n_edges = F.coalesce("n_hub_edges", F.lit(0))
+    return hubs.join(per_day, "day").join(edges, "day", "left").select(
+        "day", "hub_ids", "n_events", "n_hub_events", (F.col("n_hub_events") / F.col("n_events")).alias("event_share"),
+        n_edges.alias("n_hub_edges"), F.try_divide(n_edges, total).alias("edge_share"))
+
+
 def reciprocation_latency(events: DataFrame) -> DataFrame:
     """Per pair: the first add, the other side's first later add, and the delay."""
     adds = _pair_events(valid_events(events)).where(F.col("action") == "add")

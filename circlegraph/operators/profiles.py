@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from circlegraph.functions.profile_exprs import AS_OF_YEAR, age_from_year, birth_year, profile_label
 from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
+from circlegraph.operators.neighbourhood import pair_common_neighbours
+from circlegraph.session import cut_lineage
 from circlegraph.sources.profiles import PROFILE_FIELDS
 
 
@@ -211,6 +213,46 @@ def friends_by_state(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def birth_date() -> F.Column:
+    """The day in ``dob``, written month/day/year; null where there is no such day."""
+    text = F.trim("dob")
+    day = F.regexp_replace(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2").try_cast("date")
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"), day)
+
+
+def duplicate_accounts(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of users with one birth date and nearly the same name, and the friends they share.
+
+    Names are compared in lower case without extra spaces, and may differ by
+    one inserted, deleted or replaced character. Two such names become equal
+    when at most one character is left out of each, so distinct names meet in
+    a join on what is left and are never compared all with all. Returns ``user_a, user_b,
+    name_distance, are_friends, n_common``.
+    """
+    full = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    people = cut_lineage(current_profiles(profiles).select(
+        "user_id", birth_date().alias("born"), F.trim(F.regexp_replace(F.lower(full), " +", " ")).alias("name")
+    ).where("born is not null and name != ''"))
+    names = people.select("born", "name").distinct()
+    size = F.length("name")
+    shorter = F.transform(F.sequence(F.lit(1), size), lambda i: F.concat(
+        F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, size)))
+    left = names.select("born", "name", F.explode(F.array_distinct(F.concat(F.array("name"), shorter))).alias("rest"))
+    near = left.withColumnRenamed("name", "name_a").join(left.withColumnRenamed("name", "name_b"), ["born", "rest"]).where(
+        (F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") == 1)
+    ).select("born", "name_a", "name_b", F.lit(1).alias("name_distance")).distinct()
+    same = names.select("born", F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("name_distance"))
+    first = people.select("born", F.col("name").alias("name_a"), F.col("user_id").alias("u"))
+    second = people.select("born", F.col("name").alias("name_b"), F.col("user_id").alias("v"))
+    pairs = cut_lineage(
+        near.unionByName(same).join(first, ["born", "name_a"]).join(second, ["born", "name_b"])
+        .where((F.col("name_distance") == 1) | (F.col("u") < F.col("v")))
+        .select(F.least("u", "v").alias("user_a"), F.greatest("u", "v").alias("user_b"), "name_distance"))
+    friends = edges.select("user_a", "user_b", F.lit(True).alias("are_friends"))
+    return pair_common_neighbours(pairs, edges, "user_a", "user_b").join(friends, ["user_a", "user_b"], "left").select(
+        "user_a", "user_b", "name_distance", F.coalesce("are_friends", F.lit(False)).alias("are_friends"), "n_common")
+
+
 def birthday_reminders(edges: DataFrame, profiles: DataFrame, first_day: str, days: int = 7) -> DataFrame:
     """Friends whose birthday falls within ``days`` days from ``first_day``.
 
@@ -219,11 +261,10 @@ def birthday_reminders(edges: DataFrame, profiles: DataFrame, first_day: str, da
     others give no reminder. Only profiles with a birthday in these days
     reach the join with the edges.
     """
-    born = F.regexp_replace(F.trim("dob"), r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2")
     start = F.lit(first_day).cast("date")
-    known = current_profiles(profiles).where(F.trim("dob").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$"))
+    known = current_profiles(profiles).withColumn("born", birth_date()).where("born is not null")
     due = known.select(
-        F.col("user_id").alias("friend_id"), born.try_cast("date").alias("born"),
+        F.col("user_id").alias("friend_id"), "born",
         F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit(""))).alias("friend_name"),
         F.explode(F.sequence(start, F.date_add(start, days - 1))).alias("birthday"),
     ).withColumn("turning", F.year("birthday") - F.year("born")).where(

@@ -22,7 +22,8 @@ from circlegraph.operators import profiles as prof
 from circlegraph.operators import similarity as sim
 from circlegraph.operators import suggestions as sugg
 from circlegraph.operators import triangles as tri
-from circlegraph.plans import jobs, quality
+from circlegraph.plans import jobs, quality, stored_tables
+from circlegraph.session import scratch_path
 
 # ---------------------------------------------------------------- parsing
 
@@ -84,6 +85,11 @@ def friend_birthday_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.birthday_reminders(_g(spark, base_dir), src.profiles_table(spark, base_dir), "2020-12-26")
 
 
+def duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of accounts that probably belong to one person, with their shared friends."""
+    return prof.duplicate_accounts(_g(spark, base_dir), src.profiles_table(spark, base_dir))
+
+
 def namesake_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name-and-birth-date labels shared by several users."""
     return prof.namesake_labels(src.profiles_table(spark, base_dir))
@@ -458,6 +464,28 @@ def export_adjacency_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return fe.adjacency_lines_from_pairs(fe.friend_pairs(_events(spark, base_dir)).select("user_a", "user_b"))
 
 
+def friendship_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many friendships of each month still stand after each further month."""
+    return fe.friendship_retention(_events(spark, base_dir))
+
+
+def hub_load_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of events and friend-list entries that touch each day's five busiest accounts."""
+    return fe.hub_load_daily(_events(spark, base_dir), edge_list(spark, base_dir).select("user_id", "friend_id"))
+
+
+def request_answers_as_submitted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mutual friends of each requested pair as the friendships stood when the request came in."""
+    times = src.load_table(spark, base_dir, "pair_requests").select("request_id", "submitted_at")
+    pairs = src.requests_table(spark, base_dir).select("request_id", "user_a", "user_b").distinct()
+    return fe.answers_as_submitted(_events(spark, base_dir), pairs.join(times, "request_id"))
+
+
+def suggestion_score_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which measure of closeness best tells accepted suggestions from rejected ones."""
+    return sugg.suggestion_score_comparison(src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir))
+
+
 def suggestion_outcome_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggestion acceptance rate by number of shared friends."""
     return sugg.suggestion_outcome_rates(src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir))
@@ -478,6 +506,25 @@ def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
                               src.load_table(spark, base_dir, "profile_changes"))
 
 
+def refresh_graph_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every stored table of the graph and its profiles; one row per table."""
+    return stored_tables.refresh_graph_tables(
+        spark, *(src.load_table(spark, base_dir, t) for t in ("adjacency_lines", "profile_lines", "profile_changes")),
+        scratch_path(spark, "graph_tables"))
+
+
+def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Friend lists without users whose profile was deleted; the other inputs are cleaned beside them."""
+    names = ("adjacency_lines", "profile_lines", "friend_events", "suggestion_outcomes", "profile_changes")
+    return stored_tables.erase_deleted_users(
+        spark, {t: src.load_table(spark, base_dir, t) for t in names}, scratch_path(spark, "erased"))
+
+
+def friends_in_new_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every move to another city, how many friends lived there and in the old city."""
+    return pc.friends_in_new_city(_g(spark, base_dir), profile_history(spark, base_dir))
+
+
 def suggestion_acceptance_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acceptance scores of later suggestions from a model trained on earlier ones.
 
@@ -487,8 +534,6 @@ def suggestion_acceptance_model(spark: SparkSession, base_dir: str) -> DataFrame
     import json
     import logging
 
-    from circlegraph.session import scratch_path
-
     path = scratch_path(spark, "suggestion_model")
     scores, auc, _ = sugg.suggestion_acceptance_scores(
         src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir), model_path=path + "/model"

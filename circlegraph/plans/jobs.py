@@ -13,6 +13,8 @@ Run from the command line::
     python -m circlegraph.plans.jobs friend-details   ADJ PROFILES REQUESTS OUT
     python -m circlegraph.plans.jobs oldest-friend    MIXED_DIR OUT
     python -m circlegraph.plans.jobs export-adjacency EVENTS OUT
+    python -m circlegraph.plans.jobs refresh-tables   ADJ PROFILES CHANGES OUT
+    python -m circlegraph.plans.jobs erase-deleted    ADJ PROFILES EVENTS OUTCOMES CHANGES OUT
 
 An input given as a ``.parquet`` path is read as a line table
 (``line_id, file_name, line``, or the request table); any other path is
@@ -31,6 +33,7 @@ from circlegraph.functions.pairs import pair_text
 from circlegraph.functions.profile_exprs import profile_label
 from circlegraph.operators import mutual
 from circlegraph.operators import profiles as prof
+from circlegraph.plans import stored_tables
 from circlegraph.sources import adjacency as adj_src
 from circlegraph.sources import mixed, requests
 from circlegraph.sources import profiles as prof_src
@@ -215,6 +218,11 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("input"); d.add_argument("output"); d.add_argument("--as-of-year", type=int, default=2020)
     e = sub.add_parser("export-adjacency")
     e.add_argument("events"); e.add_argument("output")
+    f = sub.add_parser("refresh-tables")
+    f.add_argument("adjacency"); f.add_argument("profiles"); f.add_argument("changes"); f.add_argument("output")
+    g = sub.add_parser("erase-deleted")
+    for name in ("adjacency", "profiles", "events", "outcomes", "changes", "output"):
+        g.add_argument(name)
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"circlegraph-{args.job}").getOrCreate()
     if args.job == "common-friends":
@@ -225,6 +233,14 @@ def main(argv: list[str] | None = None) -> int:
         run_friend_details(spark, args.adjacency, args.profiles, args.requests, args.output)
     elif args.job == "export-adjacency":
         run_export_adjacency(spark, args.events, args.output)
+    elif args.job == "refresh-tables":
+        stored_tables.refresh_graph_tables(spark, read_lines(spark, args.adjacency), read_lines(spark, args.profiles),
+                                           spark.read.parquet(args.changes), args.output)
+    elif args.job == "erase-deleted":
+        stored_tables.erase_deleted_users(spark, {
+            "adjacency_lines": read_lines(spark, args.adjacency), "profile_lines": read_lines(spark, args.profiles),
+            "friend_events": spark.read.parquet(args.events), "suggestion_outcomes": spark.read.parquet(args.outcomes),
+            "profile_changes": spark.read.parquet(args.changes)}, args.output)
     else:
         run_oldest_friend_age(spark, args.input, args.output, args.as_of_year)
     return 0

@@ -523,6 +523,134 @@ SELECT
   (SELECT count(*) FROM ids WHERE user_id NOT IN (SELECT user_id FROM profiles)) AS n_listed_without_profile"""
 
 
+SQL["friendship_retention"] = _w(EVENTS_CTE) + """
+, runs AS (
+  SELECT date_trunc('month', event_time) AS began, status,
+         lead(date_trunc('month', event_time)) OVER (PARTITION BY a, b ORDER BY seq) AS ended
+  FROM ch WHERE (status = 'friends') <> (prev = 'friends')
+), f AS (SELECT began, ended FROM runs WHERE status = 'friends'
+), months AS (
+  SELECT DISTINCT began, unnest(generate_series(began, (SELECT date_trunc('month', max(event_time)) FROM ev), INTERVAL 1 MONTH)) AS m FROM f
+)
+SELECT CAST(m.began AS DATE) AS cohort_month, CAST(date_diff('month', m.began, m.m) AS INTEGER) AS months_after,
+       count(*) AS n_formed, count(*) FILTER (WHERE f.ended IS NULL OR f.ended > m.m) AS n_standing,
+       count(*) FILTER (WHERE f.ended IS NULL OR f.ended > m.m) / count(*) AS retention
+FROM months m JOIN f USING (began) GROUP BY m.began, m.m"""
+
+SQL["hub_load_daily"] = _w(ADJ_CTE, EVENTS_CTE) + """
+, e AS (SELECT CAST(event_time AS DATE) AS day, user_id, friend_id FROM ev)
+, t AS (SELECT day, user_id AS h FROM e UNION ALL SELECT day, friend_id FROM e)
+, top AS (
+  SELECT day, h, n FROM (SELECT day, h, count(*) AS n FROM t GROUP BY day, h)
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, h) <= 5
+), hubs AS (SELECT day, list(h ORDER BY n DESC, h) AS hub_ids FROM top GROUP BY day)
+, l AS (SELECT user_id, unnest(friends) AS friend_id FROM adj)
+, x AS (
+  SELECT day, hub_ids,
+    (SELECT count(*) FROM e WHERE e.day = hubs.day) AS n_events,
+    (SELECT count(*) FROM e WHERE e.day = hubs.day AND (list_contains(hub_ids, user_id) OR list_contains(hub_ids, friend_id))) AS n_hub_events
+  FROM hubs
+), le AS (
+  SELECT day, count(*) AS n FROM hubs JOIN l ON list_contains(hub_ids, user_id) OR list_contains(hub_ids, friend_id) GROUP BY day
+)
+SELECT day, hub_ids, n_events, n_hub_events, n_hub_events / n_events AS event_share, coalesce(n, 0) AS n_hub_edges,
+       CASE WHEN (SELECT count(*) FROM l) > 0 THEN coalesce(n, 0) / (SELECT count(*) FROM l) END AS edge_share
+FROM x LEFT JOIN le USING (day)"""
+
+SQL["duplicate_accounts"] = _w(ADJ_CTE, PROFILE_CTE) + r"""
+, n AS (
+  SELECT user_id, trim(regexp_replace(lower(coalesce(first_name, '') || ' ' || coalesce(last_name, '')), ' +', ' ', 'g')) AS name,
+         CASE WHEN regexp_full_match(trim(dob, ' '), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN try_strptime(trim(dob, ' '), '%m/%d/%Y') END AS born
+  FROM cur
+)
+SELECT a.user_id AS user_a, b.user_id AS user_b, CAST(levenshtein(a.name, b.name) AS INTEGER) AS name_distance,
+       EXISTS (SELECT 1 FROM g WHERE g.user_a = a.user_id AND g.user_b = b.user_id) AS are_friends,
+       (SELECT count(*) FROM gd x JOIN gd y ON x.u = y.u WHERE x.v = a.user_id AND y.v = b.user_id) AS n_common
+FROM n a JOIN n b ON a.born = b.born AND a.user_id < b.user_id
+WHERE a.name <> '' AND b.name <> '' AND levenshtein(a.name, b.name) <= 1"""
+
+SQL["erase_deleted_users"] = _w(ADJ_CTE) + """
+, gone AS (
+  SELECT user_id FROM (SELECT * FROM profile_changes QUALIFY row_number() OVER (
+    PARTITION BY user_id ORDER BY changed_at DESC, change_id DESC) = 1) WHERE op = 'delete'
+), ids AS (SELECT coalesce(list(user_id), []::BIGINT[]) AS ids FROM gone)
+SELECT line_id, user_id, list_filter(friends, lambda x: NOT list_contains(ids, x)) AS friends,
+       len(list_filter(friends, lambda x: list_contains(ids, x))) AS n_removed
+FROM adj, ids WHERE NOT list_contains(ids, user_id)"""
+
+SQL["suggestion_score_comparison"] = _w(ADJ_CTE) + """
+, s AS (
+  SELECT DISTINCT ON (suggestion_id) suggestion_id, user_id AS a, candidate_id AS b, accepted
+  FROM suggestion_outcomes WHERE accepted IN (0, 1) AND user_id <> candidate_id
+), c AS (
+  SELECT s.suggestion_id, count(*) AS n, sum(1 / ln(deg.degree)) AS aa
+  FROM s JOIN gd x ON x.v = s.a JOIN gd y ON y.v = s.b AND y.u = x.u JOIN deg ON deg.user_id = x.u GROUP BY 1
+), f AS (
+  SELECT s.accepted, coalesce(c.n, 0) AS n, coalesce(c.aa, 0) AS aa, coalesce(da.degree, 0) AS da, coalesce(db.degree, 0) AS db,
+         CASE WHEN EXISTS (SELECT 1 FROM gd WHERE gd.v = s.a AND gd.u = s.b) THEN 1 ELSE 0 END AS linked
+  FROM s LEFT JOIN c USING (suggestion_id) LEFT JOIN deg da ON da.user_id = s.a LEFT JOIN deg db ON db.user_id = s.b
+), v AS (
+  SELECT 'shared_friends' AS measure, accepted, CAST(n AS DOUBLE) AS x FROM f
+  UNION ALL SELECT 'jaccard', accepted, CASE WHEN da + db - 2 * linked - n > 0 THEN round(n / (da + db - 2 * linked - n), 9) ELSE 0 END FROM f
+  UNION ALL SELECT 'adamic_adar', accepted, round(aa, 9) FROM f
+  UNION ALL SELECT 'degree_product', accepted, CAST(da * db AS DOUBLE) FROM f
+)
+SELECT m.measure, (SELECT count(*) FROM s WHERE accepted = 1) AS n_accepted, (SELECT count(*) FROM s WHERE accepted = 0) AS n_rejected,
+       (SELECT avg(CASE WHEN p.x > q.x THEN 1.0 WHEN p.x = q.x THEN 0.5 ELSE 0.0 END)
+        FROM v p JOIN v q ON p.measure = q.measure WHERE p.accepted = 1 AND q.accepted = 0 AND p.measure = m.measure) AS auc
+FROM (VALUES ('shared_friends'), ('jaccard'), ('adamic_adar'), ('degree_product')) m(measure)"""
+
+SQL["request_answers_as_submitted"] = _w(EVENTS_CTE) + """
+, asked AS (
+  SELECT DISTINCT r.request_id, p.user_a, p.user_b, r.submitted_at
+  FROM ({parse}) p JOIN pair_requests r USING (request_id)
+), standing AS (
+  SELECT q.request_id, q.user_a, q.user_b, q.submitted_at, s.a, s.b
+  FROM asked q JOIN st s ON s.event_time < q.submitted_at
+  QUALIFY row_number() OVER (PARTITION BY q.request_id, q.user_a, q.user_b, s.a, s.b ORDER BY s.seq DESC) = 1 AND s.status = 'friends'
+), sides AS (
+  SELECT request_id, user_a, user_b, a AS x, b AS w FROM standing UNION ALL SELECT request_id, user_a, user_b, b, a FROM standing
+), common AS (
+  SELECT l.request_id, l.user_a, l.user_b, list(l.w ORDER BY l.w) AS mutual
+  FROM sides l JOIN sides r USING (request_id, user_a, user_b, w) WHERE l.x = l.user_a AND r.x = l.user_b GROUP BY ALL
+)
+SELECT t.request_id, t.user_a, t.user_b, t.submitted_at, coalesce(len(c.mutual), 0) AS n_mutual, coalesce(c.mutual, []::BIGINT[]) AS mutual
+FROM standing t LEFT JOIN common c USING (request_id, user_a, user_b) WHERE t.a = t.user_a AND t.b = t.user_b""".replace(
+    "{parse}", SQL["parse_pair_requests"])
+
+SQL["friends_in_new_city"] = _w(ADJ_CTE, PROFILE_CTE) + """
+, c AS (SELECT DISTINCT ON (change_id) * FROM profile_changes)
+, steps AS (
+  SELECT user_id, NULL::TIMESTAMP AS t, -1 AS change_id, 'insert' AS op, city, TRUE AS first FROM cur
+  UNION ALL SELECT user_id, changed_at, change_id, op, city, FALSE FROM c
+), o AS (SELECT *, lead(t) OVER (PARTITION BY user_id ORDER BY first DESC, t, change_id) AS until FROM steps)
+, v AS (
+  SELECT user_id, city, t, until,
+         row_number() OVER w - CASE WHEN bool_or(first) OVER (PARTITION BY user_id) THEN 1 ELSE 0 END AS version,
+         lag(city) OVER w AS old
+  FROM o WHERE op <> 'delete' WINDOW w AS (PARTITION BY user_id ORDER BY first DESC, t, change_id)
+)
+SELECT m.user_id, CAST(m.version AS INTEGER) AS version, m.t AS moved_at, m.old AS from_city, m.city AS to_city,
+       count(*) FILTER (WHERE f.city = m.city) AS n_friends_there, count(*) FILTER (WHERE f.city = m.old) AS n_friends_left
+FROM v m LEFT JOIN gd ON gd.v = m.user_id
+LEFT JOIN v f ON f.user_id = gd.u AND (f.t IS NULL OR f.t <= m.t) AND (f.until IS NULL OR f.until > m.t)
+WHERE m.version >= 1 AND m.old <> m.city GROUP BY m.user_id, m.version, m.t, m.old, m.city"""
+
+SQL["suggestion_candidates_from_stream"] = _w(EVENTS_CTE) + """
+, g AS (SELECT user_a, user_b FROM state WHERE status = 'friends')
+, gd AS (SELECT user_a AS v, user_b AS u FROM g UNION ALL SELECT user_b, user_a FROM g)
+, two AS (
+  SELECT x.v AS user_id, y.v AS candidate_id, count(*) AS n_common FROM gd x JOIN gd y ON x.u = y.u AND x.v <> y.v
+  WHERE NOT EXISTS (SELECT 1 FROM gd z WHERE z.v = x.v AND z.u = y.v) GROUP BY 1, 2
+), top AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS rank FROM two QUALIFY rank <= 10
+), o AS (SELECT DISTINCT ON (suggestion_id) * FROM suggestion_outcomes)
+SELECT t.user_id, CAST(rank AS INTEGER) AS rank, t.candidate_id, n_common, count(suggestion_id) AS n_shown,
+       count(*) FILTER (WHERE accepted = 1) AS n_accepted, count(*) FILTER (WHERE suggestion_id IS NOT NULL AND accepted IS NULL) AS n_pending
+FROM top t LEFT JOIN o ON o.user_id = t.user_id AND o.candidate_id = t.candidate_id GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
     return dict(SQL)

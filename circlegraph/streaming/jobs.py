@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from circlegraph import sources as src
 from circlegraph.operators import friendship_events as fe
-from circlegraph.operators.graph import undirected_edges
+from circlegraph.operators.neighbourhood import friend_suggestions
+from circlegraph.operators.suggestions import with_outcomes
 from circlegraph.operators.triangles import common_neighbour_scores
 from circlegraph.session import scratch_path
 from circlegraph.streaming import friend_stream as fs
@@ -52,6 +53,15 @@ def follower_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return fs.follower_counts_from_state(_state(spark, base_dir, "follower_counts"))
 
 
+def suggestion_candidates_from_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Friend suggestions from the stream-maintained friendships, with what came of them when shown before."""
+    friends = _state(spark, base_dir, "suggestion_friendships").where(F.col("status") == "friends")
+    table = with_outcomes(friend_suggestions(friends.select("user_a", "user_b")), src.load_table(spark, base_dir, "suggestion_outcomes"))
+    path = scratch_path(spark, "suggestions")
+    src.write_table(table, path)
+    return spark.read.parquet(path)
+
+
 def stream_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mutual-friend count of every current friend pair of the stream-maintained table."""
     friends = _state(spark, base_dir, "stream_mutual_counts").where(F.col("status") == "friends").select(

@@ -10,6 +10,7 @@ from tests.compare import duck, duck_rows, spark_rows, diff
 STREAMED = {
     "follower_counts_stream": S.follower_counts_stream,
     "friend_event_counts_hourly": S.friend_event_counts_hourly,
+    "suggestion_candidates_from_stream": S.suggestion_candidates_from_stream,
 }
 
 
