@@ -58,10 +58,10 @@ def undirected_edges(adj: DataFrame) -> DataFrame:
     return e.select(*ordered_pair("user_id", "friend_id")).distinct()
 
 
-def both_directions(edges: DataFrame, src: str = "user_id", dst: str = "friend_id") -> DataFrame:
-    """Each undirected edge twice, as ``(src, dst)`` and ``(dst, src)``."""
-    return edges.select(F.col("user_a").alias(src), F.col("user_b").alias(dst)).unionByName(
-        edges.select(F.col("user_b").alias(src), F.col("user_a").alias(dst))
+def both_directions(edges: DataFrame, src: str = "user_id", dst: str = "friend_id", *others: str) -> DataFrame:
+    """Each undirected edge twice, as ``(src, dst)`` and ``(dst, src)``, with any other columns named."""
+    return edges.select(F.col("user_a").alias(src), F.col("user_b").alias(dst), *others).unionByName(
+        edges.select(F.col("user_b").alias(src), F.col("user_a").alias(dst), *others)
     )
 
 

@@ -244,3 +244,17 @@ def test_embeddings_place_friends_closer_than_strangers(case):
         if b not in g[a]:
             strangers.append(cos(a, b))
     assert sum(friends) / len(friends) > sum(strangers) / len(strangers) + 0.1
+
+
+def test_suggestions_when_the_first_sharers_of_a_hub_are_friends_already(spark):
+    pairs = {(a, b) for a, b in itertools.combinations(range(21), 2)} | {(u, 1000) for u in range(61)}
+    edges = spark.createDataFrame(sorted(pairs), "user_a bigint, user_b bigint")
+    g = {}
+    for a, b in pairs:
+        g.setdefault(a, set()).add(b)
+        g.setdefault(b, set()).add(a)
+    for k in (1, 3):
+        want = {(u, i + 1, v, n) for u in g for i, (n, v) in enumerate(sorted(
+            (-len(g[u] & g[v]), v) for v in g if v != u and v not in g[u] and g[u] & g[v])[:k])}
+        got = {(r.user_id, r.rank, r.candidate_id, -r.n_common) for r in neighbourhood.friend_suggestions(edges, k).collect()}
+        assert got == want

@@ -1,11 +1,15 @@
-"""Approximate queries meet their error bounds against exact answers on the sf0.01 tables."""
+"""Approximate queries meet their error bounds against exact answers on the given tables."""
 
 import itertools
+import os
 from collections import defaultdict
 
+import pytest
+
 from circlegraph.plans import analytics as A
 from circlegraph.sources import adjacency_table, load_table
-from circlegraph.operators import graph, friendship_events as fe
+from circlegraph.operators import graph, friendship_events as fe, triangles
+from tests.conftest import data_root
 
 
 def test_two_hop_estimates_within_bounds(spark, sf01):
@@ -63,10 +67,10 @@ def test_similar_users_recall(spark, sf01):
     assert len(elig) > 0
 
 
-def test_triangle_estimate_error(spark, sf01):
-    exact = A.global_triangle_count(spark, sf01).first().n_triangles
-    ok = 0
-    for seed in range(20):
-        est = A.approx_triangle_count(spark, sf01, seed=seed).first().n_triangles_est
-        ok += abs(est - exact) <= 0.05 * exact
-    assert ok >= 19
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_triangle_estimate_error(spark, scale):
+    edges = graph.undirected_edges(adjacency_table(spark, os.path.join(data_root(), scale))).cache()
+    exact = triangles.global_triangle_count(edges).first().n_triangles
+    runs = [triangles.sampled_triangle_count(edges, seed=seed).first().n_triangles_est for seed in range(20)]
+    edges.unpersist()
+    assert sum(abs(n - exact) <= 0.05 * exact for n in runs) >= 19
