@@ -68,6 +68,13 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
        .partitionBy("bucket").parquet(path))
 
 
+def _replace_buckets(df: DataFrame, path: str, touched: list[int]) -> None:
+    """Overwrite exactly the ``touched`` buckets; a row of nulls marks each, so that empty ones are replaced too."""
+    markers = df.sparkSession.createDataFrame([(b,) for b in touched], "bucket int")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name != "bucket"]
+    _overwrite_buckets(df.unionByName(markers.select("bucket", *nulls)).repartition("bucket"), path)
+
+
 # ---------------------------------------------------------------- clean events
 
 
@@ -113,14 +120,15 @@ def read_clean_events(spark: SparkSession, clean_dir: str) -> DataFrame:
 
 def friendship_state_stream(spark: SparkSession, events_path: str, state_dir: str, log_dir: str,
                             quarantine_dir: str, checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, counts_dir: str | None = None) -> StreamingQuery:
     """Keep the friendships table (friends and pending pairs) current from the stream.
 
     Per micro-batch: quarantine invalid rows, append valid ones to the
     bucketed event log, recompute the state of the touched buckets from
     the log (partition pruning reads only those), and overwrite those
-    buckets of ``state_dir``. Each rewritten bucket carries one marker row
-    (null pair) so a bucket whose pairs all ended is still rewritten.
+    buckets of ``state_dir``. With ``counts_dir``, the followers that each
+    account has in a touched bucket are counted again as well;
+    :func:`read_follower_counts` adds the buckets up.
     """
     src = _stream(spark, events_path)
 
@@ -136,10 +144,10 @@ def friendship_state_stream(spark: SparkSession, events_path: str, state_dir: st
             return
         log = batch.sparkSession.read.parquet(log_dir).where(F.col("bucket").isin(touched))
         state = fe.pair_states(fe.valid_events(log.drop("bucket"))).withColumn("bucket", _bucket(n=buckets))
-        markers = batch.sparkSession.createDataFrame([(b,) for b in touched], "bucket int")
-        empty = state.limit(0).drop("bucket")
-        markers = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema.fields], "bucket")
-        _overwrite_buckets(state.unionByName(markers).repartition("bucket"), state_dir)
+        _replace_buckets(state, state_dir, touched)
+        if counts_dir:
+            now = batch.sparkSession.read.parquet(state_dir).where(F.col("bucket").isin(touched) & F.col("user_a").isNotNull())
+            _replace_buckets(follower_counts_from_state(now, "bucket"), counts_dir, touched)
 
     return _run(src.writeStream.foreachBatch(apply), checkpoint_dir + "/state", available_now)
 
@@ -151,19 +159,25 @@ def read_friendship_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def follower_counts_from_state(state: DataFrame) -> DataFrame:
-    """Followers (flag set toward the user) and friends per user, from the friendships table."""
+def follower_counts_from_state(state: DataFrame, *within: str) -> DataFrame:
+    """Followers (flag set toward the user) and friends per user, and per value of ``within``, from the friendships table."""
     friends = state.where(F.col("status") == "friends")
     pending = state.where(F.col("status") == "pending")
     target = F.when(F.col("requested_by") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a"))
-    rows = friends.select(F.col("user_a").alias("user_id"), F.lit(1).alias("f")).unionByName(
-        friends.select(F.col("user_b").alias("user_id"), F.lit(1).alias("f"))
-    ).unionByName(pending.select(target.alias("user_id"), F.lit(0).alias("f")))
-    return rows.groupBy("user_id").agg(
+    rows = friends.select(*within, F.col("user_a").alias("user_id"), F.lit(1).alias("f")).unionByName(
+        friends.select(*within, F.col("user_b").alias("user_id"), F.lit(1).alias("f"))
+    ).unionByName(pending.select(*within, target.alias("user_id"), F.lit(0).alias("f")))
+    return rows.groupBy(*within, "user_id").agg(
         F.count(F.lit(1)).alias("n_followers"), F.sum("f").cast("bigint").alias("n_friends")
     )
 
 
+def read_follower_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """``user_id, n_followers, n_friends`` from the counts that :func:`friendship_state_stream` keeps."""
+    return spark.read.parquet(counts_dir).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.sum("n_followers").alias("n_followers"), F.sum("n_friends").alias("n_friends"))
+
+
 # ---------------------------------------------------------------- hourly counts
 
 

@@ -49,8 +49,12 @@ def friendship_state_from_events(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def follower_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Followers and friends per account, from the stream-maintained friendships table."""
-    return fs.follower_counts_from_state(_state(spark, base_dir, "follower_counts"))
+    """Followers and friends per account, counted as the stream changes the friendships table."""
+    root = scratch_path(spark, "follower_counts")
+    _await(fs.friendship_state_stream(
+        spark, src.table_path(base_dir, "friend_events"), root + "/state", root + "/log", root + "/quarantine",
+        root + "/checkpoints", counts_dir=root + "/counts"))
+    return fs.read_follower_counts(spark, root + "/counts")
 
 
 def suggestion_candidates_from_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,14 +79,16 @@ def test_friendship_stream_equals_batch_and_survives_restart(spark, sf001, tmp_o
     parts = events.randomSplit([0.4, 0.6], seed=5)
     parts[0].write.parquet(os.path.join(feed, "p0"))
     state_args = [os.path.join(tmp_out, x) for x in ("state", "log", "quar", "ck")]
-    q = fs.friendship_state_stream(spark, feed + "/*", *state_args)
+    q = fs.friendship_state_stream(spark, feed + "/*", *state_args, counts_dir=tmp_out + "/counts")
     q.awaitTermination()
     parts[1].write.parquet(os.path.join(feed, "p1"))
     parts[0].limit(50).write.parquet(os.path.join(feed, "p2"))
-    q = fs.friendship_state_stream(spark, feed + "/*", *state_args)
+    q = fs.friendship_state_stream(spark, feed + "/*", *state_args, counts_dir=tmp_out + "/counts")
     q.awaitTermination()
     got = canon(fs.read_friendship_state(spark, state_args[0]).collect())
     assert got == _batch_state(spark, sf001)
+    followers = fs.read_follower_counts(spark, tmp_out + "/counts")
+    assert canon(followers.collect()) == canon(fe.follower_counts(load_table(spark, sf001, "friend_events")).collect())
 
 
 def test_clean_events_stream_has_no_duplicates(spark, sf001, tmp_out):
