@@ -650,6 +650,11 @@ SELECT t.user_id, CAST(rank AS INTEGER) AS rank, t.candidate_id, n_common, count
        count(*) FILTER (WHERE accepted = 1) AS n_accepted, count(*) FILTER (WHERE suggestion_id IS NOT NULL AND accepted IS NULL) AS n_pending
 FROM top t LEFT JOIN o ON o.user_id = t.user_id AND o.candidate_id = t.candidate_id GROUP BY ALL"""
 
+SQL["snapshot_event_diff"] = _w(ADJ_CTE, EVENTS_CTE) + """
+, f AS (SELECT user_a, user_b FROM state WHERE status = 'friends')
+SELECT user_a, user_b, 'snapshot_only' AS side FROM (SELECT * FROM g EXCEPT SELECT * FROM f)
+UNION ALL SELECT user_a, user_b, 'events_only' FROM (SELECT * FROM f EXCEPT SELECT * FROM g)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""

@@ -6,6 +6,7 @@ All ids, names and dates below are made up for the tests.
 import pytest
 from pyspark.sql import functions as F
 
+from circlegraph import sources as src
 from circlegraph.operators import graph, mutual
 from circlegraph.operators import profiles as prof
 from circlegraph.plans import jobs
@@ -206,3 +207,11 @@ def test_table_writer_round_trip_and_refuses_existing(spark, tmp_out):
     assert sorted(map(tuple, spark.read.parquet(tmp_out + "/adj").collect())) == sorted(map(tuple, adj.collect()))
     with pytest.raises(Exception):
         write_table(adj, tmp_out + "/adj")
+
+
+def test_profile_lines_without_a_user_id_are_quarantined(spark):
+    lines = ["7,Ann,Lee", "  ", "x7,Ann,Lee", "8", ",Ann", "99999999999999999999,Ann"]
+    df = spark.createDataFrame([(i, "people.txt", line) for i, line in enumerate(lines)], "line_id long, file_name string, line string")
+    bad = src.profile_quarantine(df).orderBy("line_id").collect()
+    assert [r.line_id for r in bad] == [2, 3, 4, 5] and all(r.reason for r in bad)
+    assert [r.user_id for r in src.read_profiles(df).collect()] == [7]
