@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,24 @@ from circlegraph.llm.texts import TEXTS_AT_ONCE, stored
 #: How byte-level BPE vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_encoders: dict[str, object] = {}
+#: Texts with a run of this many blanks are left to ``tokenizers``: ``tiktoken`` fails on runs of about a million.
+LONG_RUN = 100_000
+BLANK_RUN = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
 
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 
-def encoder(path: str):
-    """The encoder for a byte-level BPE tokenizer file (``.json``), made once per Python process.
 
-    The file's vocabulary is run by ``tiktoken``, which gives the same ids as
-    ``tokenizers`` in well under half the time. Ids of such a vocabulary ascend in merge order.
+def encoder(path: str) -> Callable[[str], list[int]]:
+    """Turns a text into ids by a byte-level BPE tokenizer file (``.json``); made once per Python process.
+
+    The ids are those of ``tokenizers``. Most texts are encoded by ``tiktoken``,
+    which gives the same ids in well under half the time. Ids of such a
+    vocabulary ascend in merge order. Texts with very long runs of blanks go
+    to ``tokenizers`` itself.
     """
     if path not in _encoders:
         import tiktoken
+        from tokenizers import Tokenizer
 
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
@@ -50,7 +58,15 @@ def encoder(path: str):
             spec = json.load(f)
         special = {t["content"] for t in spec.get("added_tokens", [])}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-        _encoders[path] = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        whole = Tokenizer.from_file(path)
+
+        def encode(text: str) -> list[int]:
+            if len(text) >= LONG_RUN and BLANK_RUN.search(text):
+                return whole.encode(text, add_special_tokens=False).ids
+            return fast.encode_ordinary(text)
+
+        _encoders[path] = encode
     return _encoders[path]
 
 
@@ -65,7 +81,7 @@ def tokenise(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = encoder(tokenizer).encode_ordinary, TaskContext.get().partitionId(), 0
+        encode, part, before = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
