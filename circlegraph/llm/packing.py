@@ -44,8 +44,9 @@ def encoder(path: str) -> Callable[[str], list[int]]:
 
     The ids are those of ``tokenizers``. Most texts are encoded by ``tiktoken``,
     which gives the same ids in well under half the time. Ids of such a
-    vocabulary ascend in merge order. Texts with very long runs of blanks go
-    to ``tokenizers`` itself.
+    vocabulary ascend in merge order. Texts with very long runs of blanks, or
+    with one of the file's added tokens such as ``<|endoftext|>``, go to
+    ``tokenizers`` itself.
     """
     if path not in _encoders:
         import tiktoken
@@ -62,7 +63,7 @@ def encoder(path: str) -> Callable[[str], list[int]]:
         whole = Tokenizer.from_file(path)
 
         def encode(text: str) -> list[int]:
-            if len(text) >= LONG_RUN and BLANK_RUN.search(text):
+            if any(t in text for t in special) or (len(text) >= LONG_RUN and BLANK_RUN.search(text)):
                 return whole.encode(text, add_special_tokens=False).ids
             return fast.encode_ordinary(text)
 

@@ -21,3 +21,10 @@ def packed_ids(spark, text):
 def test_very_long_runs_of_blanks_are_packed(spark, tokenizer, blank):
     text = f"before{blank * 2_000_000}after"
     assert packed_ids(spark, text) == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_added_tokens_keep_their_own_ids(spark, tokenizer):
+    text = "a<|endoftext|>b  <|endoftext|> c"
+    ids = packed_ids(spark, text)
+    assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert ids.count(tokenizer.token_to_id("<|endoftext|>")) == 2
