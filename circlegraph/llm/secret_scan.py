@@ -1,6 +1,7 @@
 """Secrets in texts: patterns propose candidates, and a random forest removes false positives.
 
-Candidates are quoted values and long runs of letters and digits. The
+Candidates are quoted values, unquoted values after ``:`` or ``=``, passwords
+in web addresses, and long runs of letters and digits. The
 forest judges each by its length, its changes between kinds of character, how
 much of it dictionary words cover, the path it comes from, and the words
 before it. It is trained on labelled findings: text snippets with a path and
@@ -31,8 +32,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: A value in quotes, or a long run of the characters that keys are written in.
-CANDIDATE = re.compile(r"""(?<=["'])[^"'\s]{8,}(?=["'])|[A-Za-z0-9+/_=.-]{16,}""")
+#: A value in quotes, the password in ``://user:password@``, an unquoted value after an assignment sign (an address is
+#: searched further instead), or a long run of the characters that keys are written in. Each part starts only where
+#: the one before it cannot have been read already, so the time stays linear.
+CANDIDATE = re.compile(r"""(?<=["'])[^"'\s]{8,}(?=["'])
+    |://[^\s:/@"']*:([^\s/"']+)@
+    |(?<![:=])[:=]++>?(?!//)[ \t]*+(?![A-Za-z][A-Za-z0-9+.-]*+://)([^\s"'.,;:)\]}>](?:[^\s"']*[^\s"'.,;:)\]}>])?)
+    |[A-Za-z0-9+/_.-]{16,}(?:={1,2}(?![^\s"',;&)\]}>]))?""", re.VERBOSE)
 #: Characters before a candidate whose words count as its neighbours.
 BEFORE = 40
 
@@ -46,7 +52,7 @@ DICTIONARY = re.compile(
     "product|query|replace|report|request|response|result|sample|section|server|service|start|status|string|style|"
     "table|test|text|this|time|title|token|type|update|user|value|version|view|window|word|world|your|com|net|org|www"
 )
-FEATURES = ("length", "changes", "digits", "upper", "distinct", "covered", "harmless_path", "secret_before", "other_before", "assigned")
+FEATURES = ("length", "changes", "digits", "upper", "distinct", "covered", "harmless_path", "secret_before", "other_before", "assigned", "login")
 MASK = "[secret]"
 
 _KINDS = bytes(1 if 48 <= b <= 57 else 2 if 97 <= b <= 122 else 3 if 65 <= b <= 90 else 0 for b in range(256))
@@ -65,7 +71,8 @@ def features(value: str, before: str, path: str) -> list[float]:
         float(bool(HARMLESS_PATHS.search(path))),
         float(bool(SECRET_WORDS.search(before))),
         float(bool(OTHER_WORDS.search(before))),
-        float(bool(re.search(r"""[:=]\s*["']?$""", before))),
+        float(bool(re.search(r"""[:=]>?\s*["']?$""", before))),
+        float(bool(re.search(r"://[^\s:/@]*:$", before))),
     ]
 
 
@@ -82,12 +89,13 @@ def candidates(docs: DataFrame, keep: str, text_col: str, path_col: str | None)
             at, rows = [], []
             for i, (text, path) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
                 for m in CANDIDATE.finditer(text or ""):
-                    value, before = m[0], text[max(0, m.start() - BEFORE) : m.start()]
-                    quoted = before[-1:] in ("'", '"')
-                    if quoted or (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+                    start, end = m.span(m.lastindex or 0)
+                    value, before = text[start:end], text[max(0, start - BEFORE) : start]
+                    placed = m.lastindex or before[-1:] in ("'", '"')
+                    if placed or (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
                         at.append(i)
                         digest = hashlib.sha256(value.encode("utf-8", "surrogatepass")).hexdigest()[:16]
-                        rows.append([m.start(), m.end(), digest, *features(value, before, path)])
+                        rows.append([start, end, digest, *features(value, before, path)])
             if rows:
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(arrow)[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), *columns], schema=arrow)
@@ -96,7 +104,7 @@ def candidates(docs: DataFrame, keep: str, text_col: str, path_col: str | None)
 
 
 def example_findings(spark: SparkSession, n: int = 4000, seed: int = 1) -> DataFrame:
-    """``text, path, secret``: made-up findings, half of them secrets, in public formats."""
+    """``text, path, secret``: ``2 * n`` made-up findings, half of them secrets, in public formats."""
     r = random.Random(seed)
     text = lambda chars, size: "".join(r.choices(chars, k=size))
     hexa, alnum, upper = "0123456789abcdef", string.ascii_letters + string.digits, string.ascii_uppercase + string.digits
@@ -126,6 +134,34 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 1) -> DataF
             ))()
         path = r.choice(("src/main.py", "config/settings.yml", "tests/test_login.py", "notes.txt", ""))
         rows.append((f"{prose(r.randint(0, 6))} {found} {prose(r.randint(0, 6))}", path, i % 2))
+
+    # Values without quotes: passwords as people choose them, and what else follows a colon or an equals sign.
+    leet = str.maketrans("aeios", "43105")
+    paths = ("src/main.py", "config/settings.yml", "notes.txt", "")
+    chosen = lambda: r.choice((
+        lambda: text(alnum + "!&$#%*", r.randint(8, 16)) + str(r.randint(0, 9)),
+        lambda: r.choice(words).title().translate(leet) + r.choice(words) + r.choice("!&$#%-_") + str(r.randint(1, 999)),
+        lambda: r.choice(words).title() + r.choice(words).translate(leet).title() + text(alnum, 3),
+        lambda: (r.choice(words) + r.choice(words)).translate(leet) + str(r.randint(1, 99)),
+    ))()
+    keys = (*names, "DB_PASSWORD", "SECRET_KEY", "pwd", "Password")
+    for i in range(n):
+        sign, scheme = r.choice((": ", "=", " = ")), r.choice(("postgres", "mysql", "redis", "https", "ftp"))
+        if i % 2:
+            found = r.choice((lambda: f"{r.choice(keys)}{sign}{chosen()}", lambda: f"{r.choice(keys)}{sign}{text(alnum, r.randint(16, 40))}",
+                              lambda: f"{scheme}://{r.choice(words)}:{r.choice((chosen(), r.choice(('secret', 'water', 'light')).translate(leet)))}@db"))()
+        else:
+            found = r.choice((
+                lambda: f"{r.choice(words)}{sign}{r.choice((r.choice(words), r.choice(words).title(), str(r.randint(0, 99999))))}",
+                lambda: f"{r.choice(keys)}{sign}{r.choice((r.choice(words), str(r.randint(0, 9999)), 'none', 'null', 'true', 'required', 'changeme', 'password', '********', '<password>'))}",
+                lambda: f"{r.choice(keys)}{sign}{r.choice(('config.', 'self.', 'get_', '$', '${', 'os.environ.'))}{r.choice(keys)}",
+                lambda: f"{r.choice(words)}{sign}{r.choice(words)}{r.choice('-_/.')}{r.choice(words)}{r.randint(0, 99)}",
+                lambda: f"{r.randint(0, 23)}:{r.randint(10, 59)}",
+                lambda: f"{r.choice(others)}{sign}{text(hexa, r.choice((7, 12, 32, 40)))}",
+                lambda: f"{scheme}://{r.choice(('user', 'username'))}:{r.choice(('password', 'pass', 'PASSWORD', '****'))}@host",
+                lambda: f"{scheme}://{r.choice(words)}:{r.randint(80, 9999)}/{r.choice(words)}",
+            ))()
+        rows.append((f"{prose(r.randint(0, 6))} {found} {prose(r.randint(0, 6))}", r.choice(paths), i % 2))
     return spark.createDataFrame(rows, "text string, path string, secret int")
 
 
