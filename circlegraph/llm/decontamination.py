@@ -9,7 +9,7 @@ leaves the places where the whole passage stands.
 
 A passage is every run of ``WINDOW`` words of a benchmark item; a shorter item
 is one passage. An item also matches nearby when its rarest words all stand
-close together in any order. Benchmark items are looked up in blocks of
+close together in any order, within a distance that grows with the item. Benchmark items are looked up in blocks of
 bounded size, so any number of them can be searched.
 
 Null texts have no words, and items without words match nothing. An empty
@@ -35,9 +35,10 @@ from circlegraph.llm.texts import TEXTS_AT_ONCE, stored
 WINDOW = 13
 #: A document is contaminated when at least one in this many of its words stands in a passage.
 CONTAMINATED_SHARE = 20
-#: Words of an item that must stand near the rarest of them, and how far away at most.
+#: Words of an item that must stand near the rarest of them (all words of a shorter item), and how far away at
+#: most. For long items the distance is their length and a quarter, so that copies with added words still match.
 NEAR_WORDS, NEAR_DISTANCE = 5, 32
-#: Empty positions between the documents of a segment, so that no match spans two of them.
+#: Empty positions between the documents of a segment, so that no passage spans two of them.
 GAP = 64
 #: Benchmark words that are looked up at once; bounds what is sent to the executors.
 BLOCK_WORDS = 1_000_000
@@ -117,12 +118,16 @@ class Segment:
                 break
         return found
 
-    def near(self, words: np.ndarray) -> np.ndarray:
-        """Places of the first word that have all others within ``NEAR_DISTANCE``."""
+    def near(self, words: np.ndarray, distance: int, starts: np.ndarray) -> np.ndarray:
+        """Places of the first word that have all others within ``distance`` in the same document."""
         found = self.places(words[0])
+        doc = np.searchsorted(starts, found, "right")
+        low = np.maximum(found - distance, starts[doc - 1])
+        high = np.minimum(found + distance, np.append(starts, np.iinfo(np.int32).max)[doc] - 1)
         for word in words[1:]:
             other = self.places(word)
-            found = found[np.searchsorted(other, found - NEAR_DISTANCE) < np.searchsorted(other, found + NEAR_DISTANCE, "right")]
+            near = np.searchsorted(other, low) < np.searchsorted(other, high, "right")
+            found, low, high = found[near], low[near], high[near]
         return found
 
 
@@ -156,18 +161,17 @@ def search(index: DataFrame, block: list[Row], window: int) -> DataFrame:
         frequency[r["at"]] = r["n"]
 
     passages = {}  # by length: words of each, and their item
-    rarest = []
+    rarest = {}  # by number of words: the words that must stand close together, their item and distance
     for item, words in items:
         size = min(window, len(words))
         passages.setdefault(size, []).extend((item, words[k : k + size]) for k in range(len(words) - size + 1))
         distinct = np.unique(words)
         seen = frequency[np.searchsorted(vocabulary, distinct)]
         rare = distinct[np.lexsort((distinct, seen))][np.count_nonzero(seen == 0) :][:NEAR_WORDS]
-        if len(rare) == NEAR_WORDS:
-            rarest.append((item, rare))
+        if len(rare) == min(NEAR_WORDS, len(distinct)):
+            rarest.setdefault(len(rare), []).append((item, rare, max(NEAR_DISTANCE, len(words) * 5 // 4)))
     groups = [([i for i, _ in p], np.array([w for _, w in p])) for p in passages.values()]
-    if rarest:
-        near_items, near_words = [i for i, _ in rarest], np.array([w for _, w in rarest])
+    near_groups = [([(i, d) for i, _, d in p], np.array([w for _, w, _ in p])) for p in rarest.values()]
 
     schema = StructType.fromDDL("row long, item string, start long, end long, exact boolean")
     arrow = to_arrow_schema(schema)
@@ -182,10 +186,11 @@ def search(index: DataFrame, block: list[Row], window: int) -> DataFrame:
                     counts = segment.counts(phrases.ravel()).reshape(phrases.shape)
                     for k in np.flatnonzero(counts.all(axis=1)):
                         found += [(names[k], p, p + phrases.shape[1], True) for p in segment.phrase(phrases[k], counts[k]).tolist()]
-                if rarest:
+                for names, near_words in near_groups:
                     counts = segment.counts(near_words.ravel()).reshape(near_words.shape)
                     for k in np.flatnonzero(counts.all(axis=1)):
-                        found += [(near_items[k], p, p + 1, False) for p in segment.near(near_words[k]).tolist()]
+                        name, distance = names[k]
+                        found += [(name, p, p + 1, False) for p in segment.near(near_words[k], distance, starts).tolist()]
                 if found:
                     item, start, end, exact = zip(*found)
                     start, end = np.array(start), np.array(end)
