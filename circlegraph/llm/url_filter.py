@@ -8,8 +8,8 @@ where a wildcard does.
 In a glob, ``*`` stands for any run without ``/`` and ``**`` for any run. A
 site rule names a host and a path start; it fits the host, its subdomains and
 every path that begins so. The longest fitting site rule decides. Where none
-fits, an address on a host that a block glob fits is blocked and every other
-is allowed.
+fits, an address is blocked if a block glob fits a whole part of its host
+(between dots and hyphens), and every other is allowed.
 
 Null addresses and those without ``://`` have an empty host and path and are
 allowed. Empty tables give empty results; repeated rows are judged alike.
@@ -49,13 +49,21 @@ SITE_RULES = (
     SiteRule("net", "/fr/", "block"),
 )
 
-#: Host name parts of advertising, gambling and pill shops.
-BLOCKED_HOST_WORDS = ("ads-", "casino", "-bets", "-pills", "porn", "viagra")
+#: Globs for host name parts of advertising, gambling, pill shops and pornography. ``*`` stays within a part.
+#: Words that are also part of harmless ones, such as "ads" in "downloads", stand without it.
+BLOCKED_HOST_PARTS = (
+    "ads", "adserver*", "adservice*", "adclick*", "advert", "adverts", "banners", "doubleclick", "popunder*", "popads",
+    "*casino*", "bet", "bets", "betting", "sportsbet*", "sportsbook*", "bookmaker*", "gambling", "jackpot*", "poker", "roulette", "slots",
+    "pills", "*viagra*", "cialis", "levitra", "tramadol", "xanax",
+    "*porn", "porno*", "pornhub*", "pornstar*", "xxx", "sex", "sexcam*", "escorts", "nudes", "camgirl*",
+)
+#: Turns what separates the parts of a host into slashes, which ``*`` does not cross.
+HOST_PARTS = str.maketrans(".-_:@", "/////")
 
 
-def host_globs(words: tuple[str, ...] = BLOCKED_HOST_WORDS) -> list[str]:
-    """Globs for addresses whose host contains one of ``words``, with or without a path."""
-    return [g for w in words for g in (f"*{w}*", f"*{w}*/**")]
+def host_globs(parts: tuple[str, ...]) -> list[str]:
+    """Globs for hosts, written ``/part/part/``, that have a part which one of ``parts`` fits."""
+    return [f"**/{p}/**" for p in parts]
 
 
 class GlobAutomaton:
@@ -128,17 +136,20 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     rules: tuple[SiteRule, ...] = SITE_RULES,
-    blocked: tuple[str, ...] = tuple(host_globs()),
+    blocked: tuple[str, ...] = BLOCKED_HOST_PARTS,
 ) -> DataFrame:
-    """``id, host, path, rule, verdict`` for every row; ``rule`` is the deciding site rule or null."""
+    """``id, host, path, rule, verdict`` for every row; ``rule`` is the deciding site rule or null.
+
+    ``rules`` and ``blocked`` are lists to maintain; ``blocked`` holds globs for whole parts of host names.
+    """
     ranked = sorted(rules, key=lambda r: -len(r.name))
-    globs = [g for r in ranked for g in r.globs()] + list(blocked)
+    globs, block_globs = [g for r in ranked for g in r.globs()], host_globs(blocked)
 
     @F.pandas_udf("rule string, verdict string")
-    def judge(address: pd.Series) -> pd.DataFrame:
+    def judge(address: pd.Series, host: pd.Series) -> pd.DataFrame:
         fits = GlobAutomaton(globs).matches(address.tolist())
-        site = fits[:, : 2 * len(ranked)].reshape(len(address), len(ranked), 2).any(axis=2)
-        other = fits[:, 2 * len(ranked) :].any(axis=1)
+        site = fits.reshape(len(address), len(ranked), 2).any(axis=2)
+        other = GlobAutomaton(block_globs).matches([f"/{h.translate(HOST_PARTS)}/" for h in host]).any(axis=1)
         names = np.array([r.name for r in ranked] + [None], dtype=object)
         verdicts = np.array([r.verdict for r in ranked] + ["allow"], dtype=object)
         won = np.where(site.any(axis=1), site.argmax(axis=1) if len(ranked) else 0, len(ranked))
@@ -149,6 +160,6 @@ def judge_urls(
     parts = pages.select(F.col(id_col), F.col(url_col).cast("string").alias("_url")).select(
         id_col, host.alias("host"), path.alias("path")
     )
-    return parts.withColumn("_judged", judge(F.concat("host", "path"))).select(
+    return parts.withColumn("_judged", judge(F.concat("host", "path"), F.col("host"))).select(
         id_col, "host", "path", "_judged.rule", "_judged.verdict"
     )
