@@ -4,9 +4,9 @@ Every text is counted once (words, symbols, repeated lines, repeated
 five-word passages, capitals and so on). Two plain rules reject texts that
 are too short or mostly repeat themselves. The other texts are judged by an
 isolation forest: random splits of the statistics isolate odd documents
-after fewer cuts than ordinary ones. The forest is fitted on a bounded
-sample of rows, and the score above which a document is rejected is
-calibrated on labelled rows, so that nearly all good ones stay.
+after fewer cuts than ordinary ones. The trees are grown on a bounded
+sample of rows. Corpus means come from all rows, and the score above which a
+document is rejected from all labelled rows, so that nearly all good ones stay.
 
 Null and empty texts have no words and fail the rules. With no labelled rows
 of either kind the forest rejects nothing. An empty table gives an empty
@@ -25,11 +25,13 @@ from circlegraph.llm.texts import about, map_texts, stored
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
 MIN_WORDS = 10
-#: About the most rows used to fit the forest and, separately, to calibrate its threshold.
+#: About the most rows used to grow the trees.
 SAMPLE_ROWS = 20_000
 N_TREES, TREE_ROWS = 200, 256
 #: Share of good labelled documents that the threshold may cost.
 GOOD_LOSS = 0.005
+#: The threshold's rank among the good rows is off by at most one in this many of them.
+RANK_ACCURACY = 100_000
 #: Words of average text that each text is mixed with before it is judged.
 PRIOR_WORDS = 50
 
@@ -92,9 +94,10 @@ def statistics(rows: pd.DataFrame, usual: tuple[float, float]) -> np.ndarray:
     ])
 
 
-def usual_values(rows: pd.DataFrame) -> tuple[float, float]:
-    words, chars = max(int(rows.n_words.sum()), 1), max(int(rows.word_chars.sum()), 1)
-    return chars / words, int(rows.n_capitals.sum()) / chars
+def usual_values(rows: DataFrame) -> tuple[float, float]:
+    sums = rows.agg(*(F.sum(c).alias(c) for c in ("n_words", "word_chars", "n_capitals"))).first()
+    words, chars = max(sums["n_words"] or 0, 1), max(sums["word_chars"] or 0, 1)
+    return chars / words, (sums["n_capitals"] or 0) / chars
 
 
 class IsolationForest:
@@ -143,11 +146,12 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.trees) / max(self._usual(self.size), 1e-9))
 
 
-def threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The lowest score to reject: only ``GOOD_LOSS`` of the good labelled rows lie at or above it."""
-    if good.all() or not good.any():
-        return np.inf
-    return float(np.nextafter(np.quantile(scores[good], 1 - GOOD_LOSS, method="higher"), np.inf))
+def threshold(scored: DataFrame) -> float:
+    """The lowest score to reject: only ``GOOD_LOSS`` of the good rows of ``oddness, _good`` lie at or above it."""
+    good = F.col("_good") == 1
+    r = scored.agg(F.percentile_approx(F.when(good, F.col("oddness")), 1 - GOOD_LOSS, RANK_ACCURACY).alias("limit"),
+                   F.count(F.when(good, 1)).alias("good"), F.count(F.when(~good, 1)).alias("bad")).first()
+    return float(np.nextafter(r["limit"], np.inf)) if r["good"] and r["bad"] else np.inf
 
 
 def rule_failed() -> Column:
@@ -165,15 +169,13 @@ def judge_quality(
     passed = counts.where(~rule_failed())
     sample = about(passed, SAMPLE_ROWS).toPandas()
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("_good"))
-    known = about(passed.join(known, id_col), SAMPLE_ROWS).toPandas()
 
     judged = F.col("base_failed")
     result = counts.withColumn("base_failed", rule_failed())
     if not len(sample):
         return result.withColumn("oddness", F.lit(None).cast("double")).withColumn("kept", ~judged)
-    usual = usual_values(sample)
+    usual = usual_values(passed)
     forest = IsolationForest(statistics(sample, usual))
-    limit = threshold(forest.scores(statistics(known, usual)), known["_good"].to_numpy() == 1)
 
     names = [f.split()[0] for f in COUNTS.split(", ")]
 
@@ -181,6 +183,7 @@ def judge_quality(
     def oddness(rows: pd.DataFrame) -> pd.Series:
         return pd.Series(forest.scores(statistics(rows, usual)))
 
+    limit = threshold(passed.join(known, id_col).select(oddness(F.struct(*names)).alias("oddness"), "_good"))
     return result.withColumn("oddness", oddness(F.struct(*names))).withColumn(
         "kept", ~judged & (F.col("oddness") < F.lit(limit))
     )
