@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from circlegraph.llm import (
     decontamination,
+    filter_audit,
     license_scan,
     near_duplicates,
     packing,
@@ -101,3 +102,9 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def filter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each text filter removes from every source, in every order of the filters, and its fair share of it."""
+    counts = filter_audit.count_failures(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
+    return filter_audit.audit_filters(counts)
