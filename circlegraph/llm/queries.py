@@ -15,6 +15,7 @@ from circlegraph.llm import (
     filter_audit,
     license_scan,
     near_duplicates,
+    ngram_join,
     packing,
     personal_data,
     quality,
@@ -108,3 +109,8 @@ def filter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each text filter removes from every source, in every order of the filters, and its fair share of it."""
     counts = filter_audit.count_failures(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
     return filter_audit.audit_filters(counts)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of shingles of every document, and the component of those that share 80 per cent of them."""
+    return ngram_join.join_similar(_read(spark, base_dir, "documents"))

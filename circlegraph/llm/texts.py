@@ -84,6 +84,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the filter that :func:`possible_matches` broadcasts: two million words of 64 bits at most.
+FILTER_BITS = 1 << 27
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` may be among ``keys``, found without shuffling ``rows``.
+
+    Every key sets one bit of a table of bounded size, which is broadcast. No match is lost. Rows
+    that merely share a bit stay too, so join what is left exactly. Null keys match nothing.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+    bits = keys.where(F.col(key).isNotNull()).groupBy(F.shiftright(bit, 6).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.where(F.col(key).isNotNull()).withColumn("_word", F.shiftright(bit, 6))
+    return marked.join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(mask) != 0).select(*rows.columns)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that other letters keep their code points."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
