@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         nb = d.join(labels.withColumnRenamed("v", "u"), "u").groupBy("v").agg(F.min("c").alias("m"))
         step = labels.join(nb, "v", "left").select("v", F.least("c", F.coalesce("m", "c")).alias("c"))
-        jump = step.join(step.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left").select(
+        # Nearly all vertices soon share one label, so both sides are shuffled for it and the frequent label is split.
+        jump = step.join(per_user(step.select(F.col("v").alias("c"), F.col("c").alias("cc"))), "c", "left").select(
             "v", F.least("c", F.coalesce("cc", "c")).alias("c")
         )
         jump = cut_lineage(jump)
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     size = labels.groupBy("c").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(size, "c").select(
+    return labels.join(per_user(size), "c").select(
         F.col("v").alias("user_id"), F.col("c").alias("component_id"), "component_size"
     )
 
