@@ -10,8 +10,9 @@ matched instead of whole sets.
 Every set chooses its own ``k``. A longer prefix is looked up more often, but
 then two sets must meet ``k`` times before they are compared, which spares
 comparisons. The choice minimises the estimated cost of both, from a table of
-shingle frequencies whose size is fixed. Two sets meet at least as often as the
-smaller of their two ``k``.
+shingle frequencies whose size is fixed. How often two sets must meet also
+depends on their sizes: what they share is at most their meetings and the rest
+of the set whose prefix ends first.
 
 Sets that meet form groups, and within a group all are compared in blocks by
 exact counts. Each set is sent to its group's blocks once, not once for every
@@ -43,11 +44,11 @@ SHINGLE = 5
 #: Per cent of the union that linked sets share.
 SIMILAR = 80
 #: Cells of the frequency table; shingles that share a cell share its count.
-CELLS = 1 << 18
+CELLS = 1 << 20
 #: Most meetings that a set may ask for, and the cost of a comparison, in lookups.
 MOST_MEETINGS, COMPARISON = 8, 20
 #: Most sets of one shingle that are listed pair by pair.
-CROWD = 32
+CROWD = 64
 #: Sets of a group that are compared with each other at once.
 BLOCK = 256
 #: Shingles counted at once in a block.
@@ -95,31 +96,31 @@ def frequencies(sets: DataFrame) -> np.ndarray:
     return np.maximum(counts - int(np.median(counts)), 1)
 
 
-def prefix(tokens: np.ndarray, counts: np.ndarray, similar: int = SIMILAR) -> tuple[np.ndarray, int]:
-    """The rarest shingles by which a set is looked up, and how many of them a partner must share."""
+def prefix(tokens: np.ndarray, counts: np.ndarray, similar: int = SIMILAR) -> np.ndarray:
+    """The rarest shingles, by which a set is looked up."""
     often = counts[tokens & (CELLS - 1)]
     order = np.lexsort((tokens, often))
     least = -(-similar * len(tokens) // 100)
     meetings = np.arange(1, min(MOST_MEETINGS, least) + 1)
     lookups = np.cumsum(often[order])[len(tokens) - least + meetings - 1]
     k = int(meetings[np.argmin(lookups * (1 + COMPARISON / meetings))])
-    return tokens[order[: len(tokens) - least + k]], k
+    return tokens[order[: len(tokens) - least + k]]
 
 
 def lookups(sets: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``token, node, n, k``: the prefix of every set."""
+    """``token, node, n, rest``: the prefix of every set, the set's size, and how many shingles the prefix leaves out."""
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for new in _distinct(batches):
             found = [prefix(tokens, shared.value) for _, tokens in new]
-            lengths = [len(p) for p, _ in found]
+            lengths = [len(p) for p in found]
             each = lambda values, kind: pa.array(np.repeat(np.array(values, kind), lengths))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([p for p, _ in found])), each([node for node, _ in new], np.int64),
-                 each([len(t) for _, t in new], np.int32), each([k for _, k in found], np.int32)], names=["token", "node", "n", "k"])
+                [pa.array(np.concatenate(found)), each([node for node, _ in new], np.int64), each([len(t) for _, t in new], np.int32),
+                 each([len(t) - len(p) for (_, t), p in zip(new, found)], np.int32)], names=["token", "node", "n", "rest"])
 
-    return sets.select("node", "tokens").mapInArrow(run, "token long, node long, n int, k int")
+    return sets.select("node", "tokens").mapInArrow(run, "token long, node long, n int, rest int")
 
 
 def meetings(found: DataFrame, crowd: int = CROWD) -> DataFrame:
@@ -127,14 +128,15 @@ def meetings(found: DataFrame, crowd: int = CROWD) -> DataFrame:
     at_token = Window.partitionBy("token")  # a set comes from each task that holds a copy of it, hence distinct()
     met = stored(found.repartition("token").distinct().withColumn("met", F.count(F.lit(1)).over(at_token)).where("met > 1"), "shingle-lookups")
     few = met.where(F.col("met") <= crowd)
-    a = few.select("token", F.struct("node", "n", "k").alias("a"))
-    b = few.select("token", F.struct("node", "n", "k").alias("b"))
+    a = few.select("token", F.struct("node", "n", "rest").alias("a"))
+    b = few.select("token", F.struct("node", "n", "rest").alias("b"))
     near = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * SIMILAR
+    shared = F.ceil((F.col("a.n") + F.col("b.n")) * SIMILAR / (100 + SIMILAR))
     often = (
         a.join(b, "token").where((F.col("a.node") < F.col("b.node")) & near)
         .groupBy(F.col("a.node").alias("user_a"), F.col("b.node").alias("user_b")).agg(
-            F.count(F.lit(1)).alias("times"), F.min(F.least("a.k", "b.k")).alias("k"))
-        .where("times >= k").select("user_a", "user_b")
+            F.count(F.lit(1)).alias("times"), F.min(shared - F.greatest("a.rest", "b.rest")).alias("least"))
+        .where("times >= least").select("user_a", "user_b")
     )
     many = met.where(F.col("met") > crowd)
     first = F.min("node").over(at_token)
