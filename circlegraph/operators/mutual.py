@@ -10,9 +10,11 @@ user narrows the set.
 
 The lines naming a pair are gathered first, by a hash of their lists, so a
 pair costs a few numbers per line. A pair named by one line has that line's
-list as its answer. Otherwise only its shortest list travels: it is sent to
-the other lines and intersected there. What is shuffled therefore grows with
-the shorter list of each pair, never with the square of a long one.
+list as its answer. Otherwise the members of its shortest list are looked up
+one by one in a table of all memberships. A long list is never copied or
+scanned for a pair, and its members lie spread over all tasks. A pair has at
+most as many mutual friends as its shortest list has members, so a search for
+the best pairs skips all that cannot reach them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from circlegraph.functions.pairs import pair_text
-from circlegraph.operators.graph import filter_users
+from circlegraph.operators.graph import filter_users, per_user
+from circlegraph.session import cut_lineage
+
+#: Pairs with the longest shortest lists that are counted first to learn what the best pairs must reach.
+FIRST_TRIED = 1000
 
 
 def _distinct_lists(adj: DataFrame) -> DataFrame:
@@ -40,22 +46,45 @@ def _naming_lists(lists: DataFrame) -> DataFrame:
         F.least("named.user_id", "f").alias("user_a"), F.greatest("named.user_id", "f").alias("user_b"), "named")
 
 
-def _shared(lists: DataFrame, naming: DataFrame, reciprocal: bool = False) -> DataFrame:
-    """``user_a, user_b, n_mutual, mutual`` for the pairs in ``naming``."""
+def _joined_pairs(naming: DataFrame, reciprocal: bool = False) -> DataFrame:
+    """``user_a, user_b, shortest, others``: the lists naming each pair, the shortest apart."""
     pairs = naming.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_set("named")).alias("by"))
     if reciprocal:
         pairs = pairs.where((F.col("user_a") < F.col("user_b")) & (F.size(F.array_distinct("by.user_id")) > 1))
-    shortest = pairs.select("user_a", "user_b", F.slice("by", 2, F.size("by")).alias("others"),
-                            F.col("by")[0]["user_id"].alias("user_id"), F.col("by")[0]["list_id"].alias("list_id"))
-    first = shortest.join(lists, ["user_id", "list_id"]).select("user_a", "user_b", "others", F.col("fs").alias("mutual"))
-    alone = first.where(F.size("others") == 0).select("user_a", "user_b", "mutual")
-    sent = first.where(F.size("others") > 0).select("user_a", "user_b", "mutual", F.inline("others"))
-    met = sent.drop("n").join(lists, ["user_id", "list_id"]).select(
-        "user_a", "user_b", F.array_intersect("mutual", "fs").alias("mutual"))
-    parts = met.groupBy("user_a", "user_b").agg(F.collect_list("mutual").alias("parts"))
-    fold = F.aggregate("parts", F.get("parts", F.lit(0)), F.array_intersect)
-    both = alone.unionByName(parts.select("user_a", "user_b", fold.alias("mutual")))
-    return both.select("user_a", "user_b", F.size("mutual").cast("bigint").alias("n_mutual"), F.array_sort("mutual").alias("mutual"))
+    return pairs.select("user_a", "user_b", F.get("by", F.lit(0)).alias("shortest"), F.slice("by", 2, F.size("by")).alias("others"))
+
+
+def _alone(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.size("others") == 0).select("user_a", "user_b", "shortest.*")
+
+
+def _looked_up(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_a, user_b, friend`` for pairs named by several lists: their mutual friends, and one row with a null friend."""
+    members = lists.select("user_id", "list_id", F.explode("fs").alias("friend"))
+    several = pairs.where(F.size("others") > 0)
+    asked = (
+        several.select("user_a", "user_b", "others", "shortest.user_id", "shortest.list_id")
+        .join(lists, ["user_id", "list_id"]).select("user_a", "user_b", "others", F.explode("fs").alias("friend"))
+        .select("user_a", "user_b", "friend", F.size("others").alias("lists"), F.inline("others"))
+    )
+    found = asked.join(members, ["user_id", "list_id", "friend"]).select("user_a", "user_b", "friend", "lists")
+    every = several.select("user_a", "user_b", F.lit(None).cast("long").alias("friend"), F.lit(1).alias("lists"))
+    # One shuffle by pair serves this count and the caller's.
+    return (
+        found.unionByName(every).repartition("user_a", "user_b").groupBy("user_a", "user_b", "friend", "lists")
+        .agg(F.count(F.lit(1)).alias("times")).where("times = lists").select("user_a", "user_b", "friend")
+    )
+
+
+def _counts(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    several = _looked_up(lists, pairs).groupBy("user_a", "user_b").agg(F.count("friend").alias("n_mutual"))
+    return several.unionByName(_alone(pairs).select("user_a", "user_b", F.col("n").cast("long").alias("n_mutual")))
+
+
+def _mutual(lists: DataFrame, pairs: DataFrame) -> DataFrame:
+    several = _looked_up(lists, pairs).groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("friend")).alias("mutual"))
+    alone = _alone(pairs).join(per_user(lists), ["user_id", "list_id"]).select("user_a", "user_b", F.col("fs").alias("mutual"))
+    return several.unionByName(alone).select("user_a", "user_b", F.size("mutual").cast("bigint").alias("n_mutual"), "mutual")
 
 
 def mutual_friends(adj: DataFrame, reciprocal: bool = False) -> DataFrame:
@@ -66,12 +95,33 @@ def mutual_friends(adj: DataFrame, reciprocal: bool = False) -> DataFrame:
     naming the pair).
     """
     lists = _distinct_lists(adj)
-    return _shared(lists, _naming_lists(lists), reciprocal)
+    return _mutual(lists, _joined_pairs(_naming_lists(lists), reciprocal))
 
 
 def mutual_friend_counts(adj: DataFrame) -> DataFrame:
     """``user_a, user_b, n_mutual`` for every joined pair, zero included."""
-    return mutual_friends(adj).select("user_a", "user_b", "n_mutual")
+    lists = _distinct_lists(adj)
+    return _counts(lists, _joined_pairs(_naming_lists(lists)))
+
+
+def leading_mutual_counts(adj: DataFrame, k: int = 1) -> DataFrame:
+    """``user_a, user_b, n_mutual`` for every pair that may be among the ``k`` with most mutual friends, ties included.
+
+    The pairs with the longest shortest lists are counted first. All pairs
+    whose shortest list is shorter than the ``k``-th best count are left out.
+    """
+    lists = cut_lineage(_distinct_lists(adj))
+    pairs = cut_lineage(_joined_pairs(_naming_lists(lists)))
+
+    def counts(some: DataFrame, least: int) -> DataFrame:
+        """Of pairs whose lists all have at least ``least`` members."""
+        return _counts(lists.where(F.size("fs") >= least), some)
+
+    tried = cut_lineage(pairs.orderBy(F.desc("shortest.n")).limit(max(k, FIRST_TRIED)))
+    shortest = tried.agg(F.min("shortest.n")).first()[0] or 0
+    best = counts(tried, shortest).orderBy(F.desc("n_mutual")).limit(k).agg(F.count(F.lit(1)).alias("n"), F.min("n_mutual").alias("least")).first()
+    least = best["least"] if best["n"] == k else 0
+    return counts(pairs.where(F.col("shortest.n") >= least), least)
 
 
 def filter_pairs(df: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -89,7 +139,7 @@ def mutual_friends_for_pairs(adj: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = pairs.select("user_a", "user_b").distinct()
     ends = wanted.select(F.explode(F.array("user_a", "user_b")).alias("user_id"))
     lists = _distinct_lists(filter_users(adj, ends))
-    found = _shared(lists, filter_pairs(_naming_lists(lists), wanted))
+    found = _mutual(lists, _joined_pairs(filter_pairs(_naming_lists(lists), wanted)))
     return pairs.join(found, ["user_a", "user_b"], "inner")
 
 

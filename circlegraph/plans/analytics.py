@@ -171,12 +171,12 @@ def mutual_friends_reciprocal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def max_mutual_pair_ties(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every joined pair reaching the largest mutual-friend count."""
-    return mutual.max_mutual_pairs(mutual.mutual_friend_counts(src.adjacency_table(spark, base_dir)))
+    return mutual.max_mutual_pairs(mutual.leading_mutual_counts(src.adjacency_table(spark, base_dir)))
 
 
 def top_k_mutual_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The k joined pairs with most mutual friends."""
-    return mutual.top_mutual_pairs(mutual.mutual_friend_counts(src.adjacency_table(spark, base_dir)), k)
+    return mutual.top_mutual_pairs(mutual.leading_mutual_counts(src.adjacency_table(spark, base_dir), k), k)
 
 
 def best_friend_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,7 +378,7 @@ def mutual_friend_details_by_id(spark: SparkSession, base_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.first("user_a").alias("user_a"), F.first("user_b").alias("user_b")
     ).where("n = 1").select("request_id", "user_a", "user_b")
     found = mutual.mutual_friends_for_pairs(src.adjacency_table(spark, base_dir), single)
-    labels = prof.profile_labels(prof.current_profiles(src.profiles_table(spark, base_dir)))
+    labels = graph.per_user(prof.profile_labels(prof.current_profiles(src.profiles_table(spark, base_dir))))
     ids = found.select("request_id", F.explode("mutual").alias("user_id"))
     lab = ids.join(labels, "user_id", "left").groupBy("request_id").agg(
         F.array_sort(F.collect_list("label")).alias("details"),

@@ -33,6 +33,7 @@ from circlegraph.functions.pairs import pair_text
 from circlegraph.functions.profile_exprs import profile_label
 from circlegraph.operators import mutual
 from circlegraph.operators import profiles as prof
+from circlegraph.operators.graph import per_user
 from circlegraph.plans import stored_tables
 from circlegraph.sources import adjacency as adj_src
 from circlegraph.sources import mixed, requests
@@ -98,7 +99,7 @@ def run_common_friends(spark: SparkSession, adjacency_path: str, requests_path:
 
 def max_common_friends_result(adj: DataFrame) -> DataFrame:
     """The single pair with most mutual friends (byte-order tie-break), or nothing."""
-    return mutual.max_mutual_pair(mutual.mutual_friend_counts(adj))
+    return mutual.max_mutual_pair(mutual.leading_mutual_counts(adj))
 
 
 def run_max_common_friends(spark: SparkSession, adjacency_path: str, output_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def friend_details_result(adj: DataFrame, profiles: DataFrame, reqs: DataFrame)
     naming = by_a.unionByName(by_b).select("request_id", "user_a", "user_b", "line_id", "friends").dropDuplicates(
         ["request_id", "line_id"]
     )
-    labels = prof.current_profiles(profiles).select(F.col("user_id").alias("f"), profile_label().alias("label"))
+    labels = per_user(prof.current_profiles(profiles).select(F.col("user_id").alias("f"), profile_label().alias("label")))
     per_line = naming.select("request_id", "user_a", "user_b", "line_id",
                              F.explode(F.array_distinct("friends")).alias("f")).join(labels, "f", "left")
     sets = per_line.groupBy("request_id", "user_a", "user_b", "line_id").agg(

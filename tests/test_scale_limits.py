@@ -1,13 +1,19 @@
 """Inputs that once broke a job: very long friend lists, late events, long chains. All rows are made up."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from circlegraph.operators import friendship_events as fe
 from circlegraph.operators.graph import vertex_degrees
-from circlegraph.operators.iterative import k_core, pagerank
-from circlegraph.operators.mutual import mutual_friends
+from circlegraph.operators.iterative import connected_components, k_core, pagerank
+from circlegraph.operators.mutual import (
+    leading_mutual_counts,
+    mutual_friend_counts,
+    mutual_friends,
+    top_mutual_pairs,
+)
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.triangles import oriented_edges
 from circlegraph.sources import adjacency
@@ -72,14 +78,16 @@ SPLIT_SMALL = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
-def _splits(spark, df):
+def _splits(spark, make):
     before = {k: spark.conf.get(k, None) for k in SPLIT_SMALL}
     for k, v in SPLIT_SMALL.items():
         spark.conf.set(k, v)
     try:
+        df = make()
         df.collect()
         return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("skew=true")
     finally:
@@ -91,11 +99,41 @@ def test_joins_on_a_frequent_user_are_split(spark):
     # A third of all edges touch user 0.
     edges = spark.range(0, 200_000, 1, 16).select(
         F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000 + 1).alias("user_a"), (F.col("id") + 10_000).alias("user_b"))
-    assert _splits(spark, oriented_edges(edges, vertex_degrees(edges)))
+    assert _splits(spark, lambda: oriented_edges(edges, vertex_degrees(edges)))
     users = [F.lit("x").alias(c) for c in PROFILE_FIELDS]
     profiles = spark.range(5001).select(F.col("id").alias("user_id"), F.col("id").alias("line_id"), *users)
     listed = edges.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("friend_id"))
-    assert _splits(spark, friend_details(listed, profiles, on_missing="keep"))
+    assert _splits(spark, lambda: friend_details(listed, profiles, on_missing="keep"))
+
+
+def test_the_label_of_nearly_all_users_is_split(spark):
+    # A star of stars: every user soon carries label 0.
+    edges = spark.range(1, 100_000, 1, 16).select((F.col("id") / 300).cast("long").alias("user_a"), F.col("id").alias("user_b")).where("user_a < user_b")
+    assert _splits(spark, lambda: connected_components(edges))
+
+
+def test_mutual_friends_are_looked_up_one_by_one(spark):
+    # One user with a long list, whose friends each list three people. Members of the short lists are joined by member.
+    n = 20_000
+    hub = spark.range(1, n + 1).agg(F.sort_array(F.collect_list("id")).alias("friends")).select(F.lit(0).alias("user_id"), "friends")
+    others = spark.range(1, n + 1).select(F.col("id").alias("user_id"), F.array(F.lit(0), F.col("id") % n + 1, (F.col("id") + 1) % n + 1).alias("friends"))
+    counts = mutual_friend_counts(hub.unionByName(others))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "array_intersect" not in plan and "friend#" in next(x for x in plan.splitlines() if "Join" in x and "friend#" in x)
+    assert tuple(counts.where("user_a = 0").agg(F.count("*"), F.min("n_mutual"), F.max("n_mutual")).first()) == (n, 2, 2)
+
+
+def test_best_pairs_are_found_without_counting_all(spark, monkeypatch):
+    monkeypatch.setattr("circlegraph.operators.mutual.FIRST_TRIED", 3)
+    r = random.Random(5)
+    lists = [(r.randint(1, 40), r.choices(range(1, 41), k=r.choice((1, 4, 15)))) for _ in range(60)]
+    adj = spark.createDataFrame(lists, "user_id long, friends array<long>")
+    every = mutual_friend_counts(adj)
+    for k in (1, 7, 5000):
+        leading = leading_mutual_counts(adj, k)
+        assert top_mutual_pairs(leading, k).collect() == top_mutual_pairs(every, k).collect()
+        assert k > 7 or leading.count() < every.count()
+    assert leading_mutual_counts(adj.limit(0)).count() == 0
 
 
 def test_long_lists_are_not_sent_to_every_friend(spark):
