@@ -112,7 +112,7 @@ def near_duplicates(
         F.col("user_id").alias("fingerprint"), F.col("component_id").alias("_group"))
     named = nodes.join(groups, "fingerprint", "left").withColumn("_group", F.coalesce("_group", "fingerprint"))
     smallest = named.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    components = stored(named.join(smallest, "_group").select("fingerprint", "component_id"), "fingerprint-components")
+    components = stored(named.join(smallest.hint("rebalance"), "_group").select("fingerprint", "component_id"), "fingerprint-components")
     return marked.join(components, "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

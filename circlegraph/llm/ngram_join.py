@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from circlegraph.llm.texts import map_texts, possible_matches, stored
+from circlegraph.llm.texts import map_texts, split_matches, stored
 from circlegraph.operators.iterative import connected_components
 
 SHINGLE = 5
@@ -186,7 +186,7 @@ def links(sets: DataFrame, ties: DataFrame, block: int = BLOCK) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, "own").alias("i"), F.greatest(i, "own").alias("j")))
     dealt = (
-        possible_matches(sets.select("row", "node", "n_shingles", "tokens"), chosen, "row").join(chosen, "row")
+        split_matches(sets.select("row", "node", "n_shingles", "tokens"), chosen, "row")[0].join(chosen, "row")
         .withColumn("own", own).withColumn("pair", F.explode(pairs)).where("blocks = 1 or pair.i < pair.j")
     )
     return dealt.groupBy("group", "pair").applyInPandas(

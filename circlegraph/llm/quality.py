@@ -15,12 +15,14 @@ result; repeated rows are judged alike.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.llm.texts import about, map_texts, stored
+from circlegraph.llm.texts import about, keep_texts, map_texts, stored
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -158,32 +160,66 @@ def rule_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
-) -> DataFrame:
-    """``id``, the counts, ``base_failed``, ``oddness`` and ``kept`` for every row.
+@dataclass
+class QualityModel:
+    """An isolation forest, the corpus means it needs, and the oddness from which a document is rejected."""
 
-    ``labels`` holds ids with 1 for good and 0 for bad documents; an id with both counts as bad.
-    """
-    counts = stored(map_texts(docs, id_col, text_col, count_texts, COUNTS), "quality-counts")
+    forest: IsolationForest | None
+    usual: tuple[float, float]
+    limit: float = np.inf
+
+    def oddness(self, rows: pd.DataFrame) -> np.ndarray:
+        return self.forest.scores(statistics(rows, self.usual))
+
+    def good_texts(self, texts: list[str]) -> np.ndarray:
+        """Which texts pass the plain rules and are not odd."""
+        rows = pd.DataFrame(count_texts(texts))
+        passed = ((rows.n_words >= MIN_WORDS) & (rows.n_repeat_words * 100 <= rows.n_words * 20)).to_numpy()
+        if self.forest and passed.any():
+            passed[passed] = self.oddness(rows[passed]) < self.limit
+        return passed
+
+
+def _scored(model: QualityModel) -> Column:
+    """Oddness of a row of counts."""
+    if not model.forest:
+        return F.lit(None).cast("double")
+    return F.pandas_udf(lambda rows: pd.Series(model.oddness(rows)), "double")(F.struct(*(f.split()[0] for f in COUNTS.split(", "))))
+
+
+def _fit(counts: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> QualityModel:
     passed = counts.where(~rule_failed())
     sample = about(passed, SAMPLE_ROWS).toPandas()
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("_good"))
-
-    judged = F.col("base_failed")
-    result = counts.withColumn("base_failed", rule_failed())
     if not len(sample):
-        return result.withColumn("oddness", F.lit(None).cast("double")).withColumn("kept", ~judged)
+        return QualityModel(None, (1.0, 0.0))
     usual = usual_values(passed)
-    forest = IsolationForest(statistics(sample, usual))
+    model = QualityModel(IsolationForest(statistics(sample, usual)), usual)
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("_good"))
+    model.limit = threshold(passed.join(known, id_col).select(_scored(model).alias("oddness"), "_good"))
+    return model
+
+
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> QualityModel:
+    """The model that :func:`judge_quality` judges by, for use with :func:`keep_good`."""
+    return _fit(stored(map_texts(docs, id_col, text_col, count_texts, COUNTS), "quality-counts"), labels, id_col, label_col)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """The documents that the rules and the forest keep, judged where they are read."""
+    return keep_texts(docs, text_col, model.good_texts)
 
-    names = [f.split()[0] for f in COUNTS.split(", ")]
 
-    @F.pandas_udf("double")
-    def oddness(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(forest.scores(statistics(rows, usual)))
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> DataFrame:
+    """``id``, the counts, ``base_failed``, ``oddness`` and ``kept`` for every row.
 
-    limit = threshold(passed.join(known, id_col).select(oddness(F.struct(*names)).alias("oddness"), "_good"))
-    return result.withColumn("oddness", oddness(F.struct(*names))).withColumn(
-        "kept", ~judged & (F.col("oddness") < F.lit(limit))
-    )
+    ``labels`` holds ids with 1 for good and 0 for bad documents; an id with both counts as bad.
+    """
+    counts = stored(map_texts(docs, id_col, text_col, count_texts, COUNTS), "quality-counts")
+    model = _fit(counts, labels, id_col, label_col)
+    odd = F.coalesce(F.col("oddness") >= F.lit(model.limit), F.lit(False))
+    return counts.withColumn("base_failed", rule_failed()).withColumn("oddness", _scored(model)).withColumn(
+        "kept", ~F.col("base_failed") & ~odd)

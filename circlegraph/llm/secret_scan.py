@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from circlegraph.llm.texts import split_matches, stored
+
 #: A value in quotes, the password in ``://user:password@``, an unquoted value after an assignment sign (an address is
 #: searched further instead), or a long run of the characters that keys are written in. Each part starts only where
 #: the one before it cannot have been read already, so the time stays linear.
@@ -186,16 +188,20 @@ def scan_secrets(
 def mask_secrets(docs: DataFrame, forest: PipelineModel, text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """The same rows and columns, with every confirmed secret replaced by ``MASK``.
 
-    Findings are joined back by a hash of text and path, so copies of a text are masked alike.
+    Findings are joined back by a hash of text and path, so copies of a text are masked alike. Texts
+    that surely hold no secret are not shuffled.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit("")
-    keyed = docs.withColumn("_key", F.xxhash64(F.col(text_col), path))
-    found = scan_secrets(keyed, forest, "_key", text_col, path_col).groupBy("_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
-    text = F.col(text_col)
+    key = F.xxhash64(F.col(text_col), path)
+    places = scan_secrets(docs.select(key.alias("_key"), *{text_col, path_col or text_col}), forest, "_key", text_col, path_col)
+    found = stored(places.groupBy("_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans")), "secret-places")
+    keyed = docs.select(F.struct("*").alias("_doc"), key.alias("_key"))
+    possible, others = split_matches(keyed, found, "_key")
+    text = F.col("_doc").getField(text_col)
     step = lambda done, s: F.struct(
         F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(MASK)).alias("out"), s["end"].alias("at"))
     masked = F.aggregate("_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step,
                          lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return keyed.join(found, "_key", "left").withColumn(
-        text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    new = F.when(F.col("_spans").isNull(), text).otherwise(masked)
+    changed = possible.join(found.hint("rebalance"), "_key", "left").select(F.col("_doc").withField(f"`{text_col}`", new).alias("_doc"))
+    return others.select("_doc").unionByName(changed).select("_doc.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,17 +89,37 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 FILTER_BITS = 1 << 27
 
 
-def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` may be among ``keys``, found without shuffling ``rows``.
+def split_matches(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose key is surely not, found without shuffling ``rows``.
 
-    Every key sets one bit of a table of bounded size, which is broadcast. No match is lost. Rows
-    that merely share a bit stay too, so join what is left exactly. Null keys match nothing.
+    Every key sets one bit of a table of bounded size, which is broadcast. Rows that merely share a bit with a key
+    count as possible matches, so join those exactly. Null keys match nothing.
     """
     bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
     bits = keys.where(F.col(key).isNotNull()).groupBy(F.shiftright(bit, 6).alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.where(F.col(key).isNotNull()).withColumn("_word", F.shiftright(bit, 6))
-    return marked.join(F.broadcast(bits), "_word").where(F.col("_bits").bitwiseAND(mask) != 0).select(*rows.columns)
+    marked = rows.withColumn("_word", F.when(F.col(key).isNotNull(), F.shiftright(bit, 6))).join(F.broadcast(bits), "_word", "left")
+    may = F.coalesce(F.col("_bits").bitwiseAND(mask) != 0, F.lit(False))
+    return marked.where(may).select(*rows.columns), marked.where(~may).select(*rows.columns)
+
+
+def without_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not among ``keys``; only possible matches are shuffled."""
+    possible, others = split_matches(rows, keys, key)
+    return others.unionByName(possible.join(keys.select(key).distinct().hint("rebalance"), key, "left_anti").select(*rows.columns))
+
+
+def keep_texts(docs: DataFrame, text_col: str, good: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows for whose texts ``good`` is true, in one pass; null texts reach it as empty strings."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                yield part.filter(pa.array(good([x or "" for x in part.column(at).to_pylist()])))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from circlegraph.llm import ngram_join
-from circlegraph.llm.texts import possible_matches
+from circlegraph.llm.texts import split_matches, without_matches
 
 
 def compared_by_hand(docs):
@@ -60,8 +60,10 @@ def test_rows_without_id_and_empty_tables(spark):
     assert ngram_join.join_similar(table.limit(0)).count() == 0
 
 
-def test_possible_matches_lose_nothing(spark):
+def test_split_matches_lose_nothing(spark):
     keys = spark.range(0, 5000, 7).withColumnRenamed("id", "key")
     rows = spark.range(5000).select(F.when(F.col("id") != 8, F.col("id")).alias("key"))
-    left = possible_matches(rows, keys, "key")
-    assert keys.join(left, "key", "left_anti").count() == 0 and left.count() < 800
+    possible, others = split_matches(rows, keys, "key")
+    assert keys.join(possible, "key", "left_anti").count() == 0 and possible.count() < 800
+    assert possible.count() + others.count() == 5000
+    assert without_matches(rows, keys, "key").count() == 5000 - keys.count()
