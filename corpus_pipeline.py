@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlegraph.llm import decontamination, near_duplicates, packing, quality, secret_scan
-from circlegraph.llm.texts import Scratch, stored
+from circlegraph.llm.texts import Scratch, stored, without_matches
 from circlegraph.sources import table_path
 
 
@@ -48,52 +48,45 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """Adds ``_key``, equal for equal texts: what a verdict on a text is joined back by."""
-    return docs.withColumn("_key", F.xxhash64("text"))
-
-
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    return keyed.join(rejected.select("_key").distinct(), "_key", "left_anti").drop("_key")
-
-
 @_stage
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the isolation forest reject."""
-    keyed = _with_key(docs)
-    labels = keyed.select("doc_id", "_key").join(_table(spark, sf_dir, "labels"), "doc_id").select("_key", "quality")
-    verdicts = quality.judge_quality(keyed, labels, id_col="_key")
-    return _without(keyed, verdicts.where(~F.col("kept")))
+    return quality.keep_good(docs, quality.fit_quality(docs, _table(spark, sf_dir, "labels")))
 
 
 @_stage
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(rows, id_col="_row")
-    extra = groups.where(F.col("_row") != F.col("component_id")).select("_row")
-    return rows.join(extra, "_row", "left_anti").drop("_row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    with Scratch() as working:
+        groups = near_duplicates.near_duplicates(rows.select("row", "doc.text"), id_col="row")
+        extra = groups.where(F.col("row") != F.col("component_id")).select("row")
+    extra = stored(extra, "extra-documents")
+    working.delete(spark)
+    return without_matches(rows, extra, "row").select("doc.*")
 
 
 @_stage
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a noticeable part."""
-    keyed = _with_key(docs)
+    keyed = docs.select(F.xxhash64("text").alias("key"), F.struct("*").alias("doc"))
     with Scratch() as index:
-        found = decontamination.find_contamination(keyed, _table(spark, sf_dir, "benchmark"), id_col="_key")
-    rejected = stored(found.where("contaminated").select("_key").distinct(), "contaminated-texts")
-    index.delete(spark)  # frees the word index before the documents are shuffled
-    return _without(keyed, rejected)
+        found = decontamination.find_contamination(keyed.select("key", "doc.text"), _table(spark, sf_dir, "benchmark"), id_col="key")
+    rejected = stored(found.where("contaminated").select("key").distinct(), "contaminated-texts")
+    index.delete(spark)
+    return without_matches(keyed, rejected, "key").select("doc.*")
 
 
 @_stage
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace confirmed secrets by a mask; ``n_chars`` follows the new text."""
     forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
-    masked = secret_scan.mask_secrets(docs.withColumn("_before", F.length("text")), forest, path_col="source")
+    before = docs.select(F.struct(F.length("text").alias("length"), F.struct("*").alias("doc")).alias("was"), "text", "source")
+    masked = secret_scan.mask_secrets(before, forest, path_col="source")
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    changed = F.length("text") != F.col("_before")
-    return masked.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars"))).select(*docs.columns)
+    same = F.length("text").eqNullSafe(F.col("was.length"))
+    new = {"text": F.col("text"), "n_chars": F.when(same, F.col("was.doc.n_chars")).otherwise(length)}
+    return masked.select(*(new.get(c, F.col("was.doc").getField(c)).alias(c) for c in docs.columns))
 
 
 @_stage
