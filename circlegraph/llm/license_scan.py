@@ -5,7 +5,9 @@ hashed word pairs of the templates. A match at text position ``p`` and
 template position ``q`` votes for the diagonal ``p - q``: an unbroken copy
 puts all its votes on one diagonal, and a copy with words added or left out
 spreads them over neighbouring ones. Diagonals that lie close together are
-merged, and a merged span counts when it covers enough of its template.
+merged. A merged span is then verified: it counts when enough different word
+pairs of its template stand in it, each no further out of place than merged
+diagonals are apart. A pair that the text repeats counts once.
 
 Short licence names must occur in full on a single diagonal, which makes
 each vote count exact. Longer notices may differ in a fifth of their word pairs.
@@ -45,8 +47,8 @@ NOTICES = {
 
 #: Share of a notice's word pairs that a span must cover.
 COVER = 0.8
-#: Diagonals at most this far apart belong to one span.
-NEAR = 3
+#: Diagonals at most this far apart belong to one span: the most words that may be added or left out between its pairs.
+NEAR = 5
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -90,18 +92,13 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .join(F.broadcast(template_pairs(docs.sparkSession)), "hash", "left")
         .where(F.col("template").isNotNull() | (F.coalesce("_pos", F.lit(0)) == 0))
         .groupBy("_row", "_id", "n_words", "template", "label", "exact", "pairs", (F.col("_pos") - F.col("at")).alias("_diagonal"))
-        .agg(F.count("template").alias("_votes"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "at")).alias("_places"))
     )
-    along = Window.partitionBy("_row", "template").orderBy("_diagonal")
-    apart = F.col("exact") | (F.col("_diagonal") - F.lag("_diagonal").over(along) > NEAR)
-    spans = (
-        votes.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("_span", F.sum("_new").over(along))
-        .groupBy("_row", "_id", "n_words", "template", "label", "exact", "pairs", "_span")
-        .agg(F.sum("_votes").alias("_votes"), F.min("_diagonal").cast("long").alias("_start"))
-        .withColumn("_cover", F.least(F.col("_votes") / F.col("pairs"), F.lit(1.0)))
-    )
-    name = F.col("exact") & (F.col("_votes") == F.col("pairs"))
+    merged = F.bit_or("_places").over(Window.partitionBy("_row", "template").orderBy("_diagonal").rangeBetween(0, NEAR))
+    places = F.when(F.col("exact"), F.col("_places")).otherwise(merged)
+    spans = votes.withColumn("_cover", F.coalesce(F.bit_count(places) / F.col("pairs"), F.lit(0.0))).withColumn(
+        "_start", F.col("_diagonal").cast("long"))
+    name = F.col("exact") & (F.col("_cover") == 1)
     found = name | (~F.col("exact") & (F.col("_cover") >= COVER))
     labels = lambda which: F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
     return spans.groupBy("_row", "_id", "n_words").agg(

@@ -34,17 +34,23 @@ from pyspark.sql.types import StructType
 
 from circlegraph.llm.texts import split_matches, stored
 
-#: A value in quotes, the password in ``://user:password@``, an unquoted value after an assignment sign (an address is
-#: searched further instead), or a long run of the characters that keys are written in. Each part starts only where
-#: the one before it cannot have been read already, so the time stays linear.
-CANDIDATE = re.compile(r"""(?<=["'])[^"'\s]{8,}(?=["'])
+#: A value in quotes (a name before a colon is none), the password in ``://user:password@``, an unquoted value after an assignment sign (an address is
+#: searched further instead), the content of a tag, the value of the option ``-p``, or a long run of the characters that
+#: keys are written in. Each part starts only where the one before it cannot have been read already, so the time stays linear.
+CANDIDATE = re.compile(r"""(?<=["'])[^"'\s:=,][^"'\s]{2,}(?=["'](?!\s{0,3}:))
     |://[^\s:/@"']*:([^\s/"']+)@
     |(?<![:=])[:=]++>?(?!//)[ \t]*+(?![A-Za-z][A-Za-z0-9+.-]*+://)([^\s"'.,;:)\]}>](?:[^\s"']*[^\s"'.,;:)\]}>])?)
+    |(?<=>)([^<>\s"']{3,})(?=</)
+    |(?<=\s-p)([^\s"'-][^\s"']{5,})
     |[A-Za-z0-9+/_.-]{16,}(?:={1,2}(?![^\s"',;&)\]}>]))?""", re.VERBOSE)
+#: Quoted values shorter than this, and tags, are candidates only after the name of a secret.
+SHORT = 8
 #: Characters before a candidate whose words count as its neighbours.
 BEFORE = 40
 
-SECRET_WORDS = re.compile(r"(?i)key|secret|token|passw|pwd|credential|auth|bearer|private")
+SECRET_WORDS = re.compile(r"(?i)key|secret|token|passw|pwd|credential|auth(?!or)|bearer|private|\s-p$")
+NAMED = re.compile(r"""(?i)(?:key|secret|token|passw\w*|pwd|passphrase)(?:["']?\s{0,3}[:=]>?\s{0,3}["']|>)$""")
+ASSIGNED = re.compile(r"""(?:[:=]>?\s*["']?|<[\w:.-]+>|\s-p)$""")
 OTHER_WORDS = re.compile(r"(?i)commit|sha-?\d|md5|checksum|digest|hash|etag|revision|uuid|guid|version|build|image|file|url|http|@")
 HARMLESS_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|docs?\b")
 DICTIONARY = re.compile(
@@ -73,7 +79,7 @@ def features(value: str, before: str, path: str) -> list[float]:
         float(bool(HARMLESS_PATHS.search(path))),
         float(bool(SECRET_WORDS.search(before))),
         float(bool(OTHER_WORDS.search(before))),
-        float(bool(re.search(r"""[:=]>?\s*["']?$""", before))),
+        float(bool(ASSIGNED.search(before))),
         float(bool(re.search(r"://[^\s:/@]*:$", before))),
     ]
 
@@ -94,6 +100,8 @@ def candidates(docs: DataFrame, keep: str, text_col: str, path_col: str | None)
                     start, end = m.span(m.lastindex or 0)
                     value, before = text[start:end], text[max(0, start - BEFORE) : start]
                     placed = m.lastindex or before[-1:] in ("'", '"')
+                    if (m.lastindex == 3 or placed and not m.lastindex and len(value) < SHORT) and not NAMED.search(before):
+                        continue
                     if placed or (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
                         at.append(i)
                         digest = hashlib.sha256(value.encode("utf-8", "surrogatepass")).hexdigest()[:16]
@@ -146,19 +154,30 @@ def example_findings(spark: SparkSession, n: int = 4000, seed: int = 1) -> DataF
         lambda: r.choice(words).title() + r.choice(words).translate(leet).title() + text(alnum, 3),
         lambda: (r.choice(words) + r.choice(words)).translate(leet) + str(r.randint(1, 99)),
     ))()
+    short = lambda: r.choice((text(string.ascii_lowercase, r.randint(3, 5)) + str(r.randint(1, 999)), text(alnum + "!&$#%*", r.randint(5, 7)) + str(r.randint(0, 9))))
+    people = [text(string.ascii_uppercase, 1) + text("aeioulnrstvky", r.randint(4, 11)) for _ in range(200)]
     keys = (*names, "DB_PASSWORD", "SECRET_KEY", "pwd", "Password")
     for i in range(n):
         sign, scheme = r.choice((": ", "=", " = ")), r.choice(("postgres", "mysql", "redis", "https", "ftp"))
         if i % 2:
-            found = r.choice((lambda: f"{r.choice(keys)}{sign}{chosen()}", lambda: f"{r.choice(keys)}{sign}{text(alnum, r.randint(16, 40))}",
+            mark = r.choice("\"'")
+            found = r.choice((lambda: f"{mark}{r.choice(keys)}{mark}: {mark}{chosen()}{mark}", lambda: f"{r.choice(keys)}{sign}{mark}{short()}{mark}",
+                              lambda: "<{0}>{1}</{0}>".format(r.choice(keys), r.choice((chosen, short))()), lambda: f"mysql -u {r.choice(words)} -p{chosen()}",
+                              lambda: f"{r.choice(keys)}{sign}{chosen()}", lambda: f"{r.choice(keys)}{sign}{text(alnum, r.randint(16, 40))}",
                               lambda: f"{scheme}://{r.choice(words)}:{r.choice((chosen(), r.choice(('secret', 'water', 'light')).translate(leet)))}@db"))()
         else:
+            mark = r.choice("\"'")
             found = r.choice((
                 lambda: f"{r.choice(words)}{sign}{r.choice((r.choice(words), r.choice(words).title(), str(r.randint(0, 99999))))}",
                 lambda: f"{r.choice(keys)}{sign}{r.choice((r.choice(words), str(r.randint(0, 9999)), 'none', 'null', 'true', 'required', 'changeme', 'password', '********', '<password>'))}",
                 lambda: f"{r.choice(keys)}{sign}{r.choice(('config.', 'self.', 'get_', '$', '${', 'os.environ.'))}{r.choice(keys)}",
                 lambda: f"{r.choice(words)}{sign}{r.choice(words)}{r.choice('-_/.')}{r.choice(words)}{r.randint(0, 99)}",
                 lambda: f"{r.randint(0, 23)}:{r.randint(10, 59)}",
+                lambda: f"{r.choice(('author', 'title', 'name', 'city', 'id', 'class'))}{r.choice(('=', ': '))}{mark}{r.choice(people)}{r.randint(1700, 2030)}{mark}",
+                lambda: f"{mark}{r.choice(words)}{mark}: {mark}{r.choice(people)}{r.randint(1, 2030)}{mark}",
+                lambda: f"<{r.choice(keys)}>{r.choice(('none', 'required', 'changeme', 'true', r.choice(words)))}</{r.choice(keys)}>",
+                lambda: f"{r.choice(keys)}{sign}{mark}{r.choice(('none', 'null', 'true', 'secret', 'your', r.choice(words)))}{mark}",
+                lambda: f"run -p{r.choice(('rint0', 'ath/to/file', 'rofile', 'arallel', '8080:80', 'ackage-lock'))}",
                 lambda: f"{r.choice(others)}{sign}{text(hexa, r.choice((7, 12, 32, 40)))}",
                 lambda: f"{scheme}://{r.choice(('user', 'username'))}:{r.choice(('password', 'pass', 'PASSWORD', '****'))}@host",
                 lambda: f"{scheme}://{r.choice(words)}:{r.randint(80, 9999)}/{r.choice(words)}",

@@ -30,3 +30,14 @@ def test_candidates_take_linear_time(part):
     for _ in secret_scan.CANDIDATE.finditer(part * 100_000):
         pass
     assert time.process_time() - began < 5
+
+
+def test_short_quoted_tagged_and_option_values(spark):
+    # All names and passwords are made up for the test.
+    secret = {'{"password": "hunter2!"}': "hunter2!", "password = 'abc123'": "abc123", "mysql -u root -pS3cretPass9": "S3cretPass9",
+              "<password>Tr0ub4dor3</password>": "Tr0ub4dor3"}
+    harmless = ['author="Dostoyevsky1866"', "<title>Report2020</title>", "find . -print0", 'password = "required"', '"key": "value"']
+    docs = spark.createDataFrame(list(enumerate([*secret, *harmless])), "doc_id long, text string")
+    forest = secret_scan.fit_forest(secret_scan.example_findings(spark))
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs, forest).collect()}
+    assert [masked[i] for i in range(len(masked))] == [*(t.replace(s, "[secret]") for t, s in secret.items()), *harmless]

@@ -54,17 +54,18 @@ def operators(docs, labels):
         "shards": lambda: sharding.shard_documents(docs),
         "urls": lambda: url_filter.judge_urls(docs, "doc_id", "text"),
         "contamination": lambda: decontamination.find_contamination(docs, benchmark),
+        "secrets": lambda: secret_scan.mask_secrets(docs, secret_scan.fit_forest(secret_scan.example_findings(docs.sparkSession, 200)), path_col="start"),
     }
 
 
 @pytest.mark.parametrize("name", [
-    "toxicity", "quality", "licences", "near-duplicates", "personal data", "shards", "urls", "contamination"])
+    "toxicity", "quality", "licences", "near-duplicates", "personal data", "shards", "urls", "contamination", "secrets"])
 def test_odd_rows_each_keep_one_result(odd, labels, name):
     assert operators(odd, labels)[name]().count() == len(ODD) + 3
 
 
 @pytest.mark.parametrize("name", ["toxicity", "packing", "quality", "licences", "near-duplicates", "personal data",
-                                  "shards", "urls", "contamination"])
+                                  "shards", "urls", "contamination", "secrets"])
 def test_empty_table_gives_empty_result(odd, labels, name):
     assert operators(odd.limit(0), labels.limit(0))[name]().count() == 0
 
