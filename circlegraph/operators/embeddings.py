@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import both_directions, vertex_degrees
+from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
 
 
 def _normalise(long_form: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def friend_embeddings(edges: DataFrame, dim: int = 32, weights: tuple[float, ...
     cur = init
     total = None
     for wgt in weights:
-        step = d.join(cur.withColumnRenamed("v", "u"), "u").groupBy("v", "i").agg(F.sum("x").alias("x"))
+        step = d.join(per_user(cur).withColumnRenamed("v", "u"), "u").groupBy("v", "i").agg(F.sum("x").alias("x"))
         cur = _normalise(step)
         part = cur.select("v", "i", (F.col("x") * F.lit(wgt)).alias("x"))
         total = part if total is None else total.unionByName(part)

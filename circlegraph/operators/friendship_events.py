@@ -369,17 +369,18 @@ def friend_event_counts_hourly(events: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hubs(events: DataFrame, min_share: float = 0.0075) -> DataFrame:
+def heavy_hubs(events: DataFrame, min_share: float = 0.0075, tracked: int = 20_000) -> DataFrame:
     """Accounts receiving at least ``min_share`` of all valid events.
 
-    Counts are partial aggregates per task followed by one shuffle of at
-    most one row per (task, account); the total is a scalar aggregate.
+    One pass counts the events and keeps a sketch of the most frequent
+    accounts. Sketches of different tasks merge, and each holds at most
+    ``tracked`` accounts, however many there are. Counts are off by at most
+    about ``4 / tracked`` of all events.
     """
-    ev = valid_events(events)
-    counts = ev.groupBy("friend_id").agg(F.count(F.lit(1)).alias("n_events_est"))
-    total = ev.agg(F.count(F.lit(1)).alias("n")).scalar()
-    return counts.select(
-        "friend_id", "n_events_est", (F.col("n_events_est") / total).alias("share_est")
+    top = F.call_function("approx_top_k", F.col("friend_id"), F.lit(int(1 / min_share) + 1), F.lit(tracked))
+    found = valid_events(events).agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).select(
+        F.col("item").alias("friend_id"), F.col("count").alias("n_events_est"), (F.col("count") / F.col("total")).alias("share_est")
     ).where(F.col("share_est") >= min_share)
 
 

@@ -51,7 +51,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_hops: int | None = None) -
     Frontier expansion: each round joins only the newest frontier with the
     edges and anti-joins what was already reached.
     """
-    d = both_directions(edges, "u", "v")
+    d = cut_lineage(both_directions(edges, "u", "v"))
     reached = cut_lineage(source.select("user_id", F.lit(0).alias("hops")))
     frontier = reached.select("user_id")
     h = 0

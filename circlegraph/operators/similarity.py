@@ -19,13 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import both_directions, vertex_degrees
+from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
 
 
 def minhash_signatures(edges: DataFrame, n_hashes: int, min_degree: int, seed: int = 17) -> DataFrame:
     """``user_id, i, h``: the i-th MinHash of each eligible vertex's neighbour set."""
     deg = vertex_degrees(edges).where(F.col("degree") >= min_degree).select("user_id")
-    d = both_directions(edges, "user_id", "u").join(deg, "user_id", "left_semi")
+    d = both_directions(edges, "user_id", "u").join(per_user(deg), "user_id", "left_semi")
     hashed = d.select("user_id", "u", F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("i"))
     return hashed.groupBy("user_id", "i").agg(F.min(F.xxhash64("u", "i", F.lit(seed))).alias("h"))
 

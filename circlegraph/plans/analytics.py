@@ -246,9 +246,9 @@ def global_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.global_triangle_count(_g(spark, base_dir))
 
 
-def approx_triangle_count(spark: SparkSession, base_dir: str, fraction: float = 0.8, seed: int = 7) -> DataFrame:
+def approx_triangle_count(spark: SparkSession, base_dir: str, samples: int = 300_000, seed: int = 7) -> DataFrame:
     """Triangle count estimated from a sample of edges."""
-    return tri.sampled_triangle_count(_g(spark, base_dir), fraction, seed)
+    return tri.sampled_triangle_count(_g(spark, base_dir), samples, seed)
 
 
 def clustering_coefficient(spark: SparkSession, base_dir: str) -> DataFrame:

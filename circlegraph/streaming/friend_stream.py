@@ -133,7 +133,9 @@ def friendship_state_stream(spark: SparkSession, events_path: str, state_dir: st
     src = _stream(spark, events_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fe.event_quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_dir)
+        # A batch that runs again replaces its own rows.
+        fe.event_quarantine(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir)
         v = fe.valid_events(batch).withColumn(
             "bucket", F.pmod(F.xxhash64(F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id")),
                              F.lit(buckets)).cast("int")

@@ -217,8 +217,7 @@ def test_similar_users_precision_and_recall(case):
     for k, j in got.items():
         assert j == pytest.approx(truth[k])
     strong = [k for k, j in truth.items() if j >= 0.5]
-    if strong:
-        assert sum(k in got for k in strong) >= 0.9 * len(strong)
+    assert strong and sum(k in got for k in strong) >= 0.9 * len(strong)
 
 
 def test_sampled_triangle_count_is_unbiased(case):

@@ -62,8 +62,7 @@ def test_similar_users_recall(spark, sf01):
     for (a, b), j in got.items():
         assert j >= 0.5
         assert abs(j - len(nb[a] & nb[b]) / len(nb[a] | nb[b])) < 1e-9
-    if strong:
-        assert len(strong & set(got)) >= 0.9 * len(strong)
+    assert strong and len(strong & set(got)) >= 0.9 * len(strong)
     assert len(elig) > 0
 
 
