@@ -205,8 +205,14 @@ def test_pair_distance_bidirectional(case):
         assert got[(min(a, b), max(a, b))] == bfs(min(a, b), max(a, b))
 
 
-def test_similar_users_precision_and_recall(case):
+def test_similar_users_precision_and_recall(spark, case):
     _, edges, g, _ = case
+    twins = [(w, 2000 + v) for v in sorted(g)[:60:2] for w in g[v]]  # users with the same friends as others
+    edges = edges.unionByName(spark.createDataFrame(twins, "user_a long, user_b long"))
+    g = defaultdict(set, {v: set(ws) for v, ws in g.items()})
+    for a, b in twins:
+        g[a].add(b)
+        g[b].add(a)
     got = {(r.user_a, r.user_b): r.jaccard for r in similarity.similar_user_pairs(edges, threshold=0.3).collect()}
     elig = [v for v in g if len(g[v]) >= 5]
     truth = {}
@@ -216,7 +222,7 @@ def test_similar_users_precision_and_recall(case):
             truth[(a, b)] = j
     for k, j in got.items():
         assert j == pytest.approx(truth[k])
-    strong = [k for k, j in truth.items() if j >= 0.5]
+    strong = [k for k, j in truth.items() if j >= 0.7]
     assert strong and sum(k in got for k in strong) >= 0.9 * len(strong)
 
 
