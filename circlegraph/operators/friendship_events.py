@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import per_user
+from circlegraph.operators.graph import both_directions, per_user
 from circlegraph.operators.neighbourhood import top_k_per_group
 from circlegraph.session import cut_lineage
 
@@ -203,26 +203,40 @@ def friendship_intervals(ev: DataFrame) -> DataFrame:
     )
 
 
-def common_friends_at(asked: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Users who were friends with both ends of a pair at an instant: distinct ``key, w``.
+def circles(intervals: DataFrame, *others: str) -> DataFrame:
+    """Every friendship from both sides: ``x, w, start_k, end_k`` and any other columns named."""
+    return both_directions(intervals, "x", "w", "start_k", "end_k", *others)
 
-    ``asked`` holds ``key, user_a, user_b`` and ``ek``, an (event_time,
-    event_id) key: friendships made before it and not ended before it
-    count. The intervals of the end with fewer friendships are expanded and
-    each candidate is looked up on the other end by pair key, so a celebrity
-    costs only as much as the ordinary user's circle.
+
+def from_smaller_circle(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """``pairs`` with their ends as ``s``, who has fewer friendships in ``sides``, and ``o``, the other one.
+
+    Expanding only the friendships of ``s`` and looking each up with ``o``
+    costs no more for a celebrity than the ordinary user's circle.
     """
-    sides = intervals.select(F.col("user_a").alias("x"), F.col("user_b").alias("w"), "start_k", "end_k").unionByName(
-        intervals.select(F.col("user_b").alias("x"), F.col("user_a").alias("w"), "start_k", "end_k")
-    )
     load = per_user(sides.groupBy("x").agg(F.count(F.lit(1)).alias("n")))
-    m = asked.join(load.select(F.col("x").alias("user_a"), F.col("n").alias("na")), "user_a", "left") \
+    m = pairs.join(load.select(F.col("x").alias("user_a"), F.col("n").alias("na")), "user_a", "left") \
              .join(load.select(F.col("x").alias("user_b"), F.col("n").alias("nb")), "user_b", "left")
     a_small = F.coalesce("na", F.lit(0)) <= F.coalesce("nb", F.lit(0))
-    m = m.select("key", "ek",
-                 F.when(a_small, F.col("user_a")).otherwise(F.col("user_b")).alias("s"),
-                 F.when(a_small, F.col("user_b")).otherwise(F.col("user_a")).alias("o"))
-    live = (F.col("start_k") < F.col("ek")) & (F.col("end_k").isNull() | (F.col("end_k") > F.col("ek")))
+    return m.select(*(c for c in pairs.columns if c not in ("user_a", "user_b")),
+                    F.when(a_small, F.col("user_a")).otherwise(F.col("user_b")).alias("s"),
+                    F.when(a_small, F.col("user_b")).otherwise(F.col("user_a")).alias("o"))
+
+
+def stands_at(k: F.Column, start_k: F.Column, end_k: F.Column) -> F.Column:
+    """Whether a friendship was made before the event key ``k`` and not ended before it."""
+    return (start_k < k) & (end_k.isNull() | (end_k > k))
+
+
+def common_friends_at(asked: DataFrame, sides: DataFrame) -> DataFrame:
+    """Users who were friends with both ends of a pair at an instant: distinct ``key, w``.
+
+    ``asked`` holds ``key, user_a, user_b`` and ``ek``, an (event_time,
+    event_id) key: friendships made before it and not ended before it count.
+    ``sides`` holds the :func:`circles` of at least all users asked for.
+    """
+    live = stands_at(F.col("ek"), F.col("start_k"), F.col("end_k"))
+    m = from_smaller_circle(asked.select("key", "user_a", "user_b", "ek"), sides)
     first = m.join(sides.withColumnRenamed("x", "s"), "s").where(live).select("key", "ek", "o", "w")
     return first.join(sides.withColumnRenamed("x", "o"), ["o", "w"]).where(live).select("key", "w").distinct()
 
@@ -232,7 +246,7 @@ def new_friend_mutual_counts(events: DataFrame) -> DataFrame:
     iv = friendship_intervals(valid_events(events))
     made = iv.select("event_id", "user_a", "user_b", F.col("event_time").alias("became_friends_at"),
                      F.col("start_k").alias("ek"))
-    common = common_friends_at(made.withColumnRenamed("event_id", "key"), iv)
+    common = common_friends_at(made.withColumnRenamed("event_id", "key"), circles(iv))
     counts = common.groupBy(F.col("key").alias("event_id")).agg(F.count(F.lit(1)).alias("n_mutual"))
     return made.join(counts, "event_id", "left").select(
         "event_id", "user_a", "user_b", "became_friends_at",
@@ -256,7 +270,7 @@ def answers_as_submitted(events: DataFrame, pairs: DataFrame) -> DataFrame:
     live = (F.col("start_k") < F.col("ek")) & (F.col("end_k").isNull() | (F.col("end_k") > F.col("ek")))
     friends = asked.join(iv.select("user_a", "user_b", "start_k", "end_k"), ["user_a", "user_b"]).where(live).select(
         F.struct("request_id", "user_a", "user_b", "submitted_at").alias("key"), "user_a", "user_b", "ek")
-    mutual = common_friends_at(friends, iv).groupBy("key").agg(F.array_sort(F.collect_list("w")).alias("mutual"))
+    mutual = common_friends_at(friends, circles(iv)).groupBy("key").agg(F.array_sort(F.collect_list("w")).alias("mutual"))
     return friends.select("key").join(mutual, "key", "left").select(
         "key.*",
         F.coalesce(F.size("mutual"), F.lit(0)).cast("bigint").alias("n_mutual"),

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circlegraph import sources as src
-from circlegraph.operators import friendship_events as fe
 from circlegraph.operators.neighbourhood import friend_suggestions
 from circlegraph.operators.suggestions import with_outcomes
-from circlegraph.operators.triangles import common_neighbour_scores
 from circlegraph.session import scratch_path
 from circlegraph.streaming import friend_stream as fs
+from circlegraph.streaming.mutual_counts import mutual_counts_stream, read_mutual_counts
 
 
 def _await(queries) -> None:
@@ -66,12 +65,16 @@ def suggestion_candidates_from_stream(spark: SparkSession, base_dir: str) -> Dat
     return spark.read.parquet(path)
 
 
+def _mutual_counts(spark: SparkSession, base_dir: str, when: str) -> DataFrame:
+    root = scratch_path(spark, "mutual_counts")
+    _await(mutual_counts_stream(spark, src.table_path(base_dir, "friend_events"), root + "/counts", root + "/log",
+                                root + "/checkpoints", when))
+    return read_mutual_counts(spark, root + "/counts")
+
+
 def stream_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mutual-friend count of every current friend pair of the stream-maintained table."""
-    friends = _state(spark, base_dir, "stream_mutual_counts").where(F.col("status") == "friends").select(
-        "user_a", "user_b"
-    )
-    return common_neighbour_scores(friends).select("user_a", "user_b", F.col("n_common").alias("n_mutual"))
+    """Mutual-friend count of every current friend pair, corrected as the stream changes friendships."""
+    return _mutual_counts(spark, base_dir, "now").select("user_a", "user_b", "n_mutual")
 
 
 def friend_event_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,8 +86,8 @@ def friend_event_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_friend_mutual_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Notification rows for new friendships, over the stream's clean event table."""
-    return fe.new_friend_mutual_counts(clean_friend_events(spark, base_dir))
+    """Notification rows for new friendships, corrected when late events change them."""
+    return _mutual_counts(spark, base_dir, "start")
 
 
 def common_friends_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
