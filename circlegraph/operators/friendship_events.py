@@ -194,12 +194,17 @@ def friendship_intervals(ev: DataFrame) -> DataFrame:
     ``start_k``/``end_k`` are (event_time, event_id) keys of the events that
     made and ended the friendship; ``end_k`` is null while it stands.
     """
-    ch = status_changes(ev)
-    t = ch.where((F.col("status") == "friends") != (F.col("prev_status") == "friends"))
-    w = Window.partitionBy("user_a", "user_b").orderBy("event_time", "event_id")
+    return intervals_from_changes(status_changes(ev))
+
+
+def intervals_from_changes(changes: DataFrame) -> DataFrame:
+    """:func:`friendship_intervals` from the rows of :func:`status_changes`."""
+    t = changes.where((F.col("status") == "friends") != (F.col("prev_status") == "friends"))
+    w = Window.partitionBy("user_a", "user_b").orderBy("k")
     t = t.withColumn("_next", F.lead("k").over(w))
     return t.where(F.col("status") == "friends").select(
-        "user_a", "user_b", "event_id", "event_time", F.col("k").alias("start_k"), F.col("_next").alias("end_k")
+        "user_a", "user_b", "event_id", F.col("k.event_time").alias("event_time"),
+        F.col("k").alias("start_k"), F.col("_next").alias("end_k")
     )
 
 
@@ -345,6 +350,33 @@ def hub_load_daily(events: DataFrame, listings: DataFrame, n_hubs: int = 5) -> D
         n_edges.alias("n_hub_edges"), F.try_divide(n_edges, total).alias("edge_share"))
 
 
+def feed_health(events: DataFrame, share: int = 99) -> DataFrame:
+    """Per day of arrival and source: volume, bad and early events, and how long late ones take.
+
+    ``day, source, n_rows, n_events, n_invalid, n_early, wait_99_seconds``,
+    the last being the whole seconds within which ``share`` per cent of the
+    events arrive. Every source has a row for every day of the feed, so gaps
+    show. Waits are counted by whole seconds before they are ranked.
+    """
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingest_time"))
+    rows = events.select("event_id", "source", F.to_date("ingest_time").alias("day"), _invalid_reason().isNotNull().cast("int").alias("bad"),
+                         (delay < 0).cast("int").alias("early"), F.greatest(F.ceil(delay / 1_000_000), F.lit(0)).alias("wait"))
+    once = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n_rows"))
+    waits = once.groupBy("day", "source", "wait").agg(
+        F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_events"), F.sum("bad").alias("n_invalid"), F.sum("early").alias("n_early"))
+    group = Window.partitionBy("day", "source")
+    so_far = F.sum("n_events").over(group.orderBy("wait"))
+    enough = so_far * 100 >= F.sum("n_events").over(group) * share
+    sums = ("n_rows", "n_events", "n_invalid", "n_early")
+    daily = waits.withColumn("enough", enough).groupBy("day", "source").agg(
+        *(F.sum(c).alias(c) for c in sums), F.min(F.when(F.col("enough"), F.col("wait"))).alias("wait_99_seconds"))
+    span = events.agg(F.to_date(F.min("ingest_time")).alias("lo"), F.to_date(F.max("ingest_time")).alias("hi"))
+    days = F.sequence(span.select("lo").scalar(), span.select("hi").scalar(), F.expr("interval 1 day"))
+    grid = events.select("source").distinct().select(F.col("source").alias("s"), F.explode(days).alias("d"))
+    return grid.join(daily, (F.col("d") == F.col("day")) & F.col("s").eqNullSafe(F.col("source")), "left").select(
+        F.col("d").alias("day"), F.col("s").alias("source"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in sums), "wait_99_seconds")
+
+
 def reciprocation_latency(events: DataFrame) -> DataFrame:
     """Per pair: the first add, the other side's first later add, and the delay."""
     adds = _pair_events(valid_events(events)).where(F.col("action") == "add")

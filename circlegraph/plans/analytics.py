@@ -8,6 +8,8 @@ the result as a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from circlegraph.operators import neighbourhood as nbh
 from circlegraph.operators import profile_changes as pc
 from circlegraph.operators import profiles as prof
 from circlegraph.operators import similarity as sim
+from circlegraph.operators import suggestion_history as history
 from circlegraph.operators import suggestions as sugg
 from circlegraph.operators import triangles as tri
+from circlegraph.operators.friend_news import friend_news
 from circlegraph.plans import jobs, quality, stored_tables
 from circlegraph.session import scratch_path
 
@@ -481,6 +485,29 @@ def request_answers_as_submitted(spark: SparkSession, base_dir: str) -> DataFram
     return fe.answers_as_submitted(_events(spark, base_dir), pairs.join(times, "request_id"))
 
 
+def event_feed_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily health of the change stream by source: volume, gaps, bad rows, and waits for late events."""
+    return fe.feed_health(_events(spark, base_dir))
+
+
+def weekly_friend_news(spark: SparkSession, base_dir: str, first_day: datetime.date = datetime.date(2025, 6, 2)) -> DataFrame:
+    """Tell every user which friendships their friends began in the week from ``first_day``."""
+    return friend_news(_events(spark, base_dir), prof.current_profiles(src.profiles_table(spark, base_dir)), first_day)
+
+
+def suggested_friendships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every new friendship with the suggestion that led to it, if any."""
+    return history.suggested_friendships(_events(spark, base_dir), src.load_table(spark, base_dir, "suggestion_outcomes"))
+
+
+def suggestion_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the training table of answered suggestions, with the graph as each user saw it, and read it back."""
+    path = scratch_path(spark, "suggestion_training")
+    src.write_table(history.suggestion_training_table(
+        src.load_table(spark, base_dir, "suggestion_outcomes"), _events(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
 def suggestion_score_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which measure of closeness best tells accepted suggestions from rejected ones."""
     return sugg.suggestion_score_comparison(src.load_table(spark, base_dir, "suggestion_outcomes"), _g(spark, base_dir))

@@ -655,6 +655,59 @@ SQL["snapshot_event_diff"] = _w(ADJ_CTE, EVENTS_CTE) + """
 SELECT user_a, user_b, 'snapshot_only' AS side FROM (SELECT * FROM g EXCEPT SELECT * FROM f)
 UNION ALL SELECT user_a, user_b, 'events_only' FROM (SELECT * FROM f EXCEPT SELECT * FROM g)"""
 
+SQL["event_feed_health"] = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) *, CAST(ingest_time AS DATE) AS day, epoch_us(ingest_time) - epoch_us(event_time) AS us,
+         friend_id IS NULL OR friend_id = user_id OR action IS NULL OR lower(trim(action)) NOT IN ('add', 'remove') AS bad
+  FROM friend_events
+), days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(ingest_time AS DATE)), max(CAST(ingest_time AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM friend_events
+), grid AS (SELECT day, source FROM days, (SELECT DISTINCT source FROM friend_events))
+SELECT g.day, g.source,
+  (SELECT count(*) FROM friend_events f WHERE CAST(f.ingest_time AS DATE) = g.day AND f.source IS NOT DISTINCT FROM g.source) AS n_rows,
+  count(event_id) AS n_events, count(*) FILTER (WHERE bad) AS n_invalid, count(*) FILTER (WHERE us < 0) AS n_early,
+  CASE WHEN count(event_id) > 0 THEN CAST(greatest(0, ceil(quantile_disc(us, 0.99) / 1000000)) AS BIGINT) END AS wait_99_seconds
+FROM grid g LEFT JOIN e ON e.day = g.day AND e.source IS NOT DISTINCT FROM g.source GROUP BY ALL"""
+
+SQL["weekly_friend_news"] = _w(EVENTS_CTE.replace("WHERE friend_id", "WHERE event_time < TIMESTAMP '2025-06-09' AND friend_id"), PROFILE_CTE) + """
+, f AS (SELECT user_a, user_b, since FROM state WHERE status = 'friends')
+, fd AS (SELECT user_a AS v, user_b AS u FROM f UNION ALL SELECT user_b, user_a FROM f)
+, p AS (SELECT user_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS name FROM profiles
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY line_id DESC) = 1)
+, told AS (SELECT fd.v AS user_id, f.*, count(*) AS n_known FROM f JOIN fd ON fd.u IN (f.user_a, f.user_b) AND fd.v NOT IN (f.user_a, f.user_b)
+           WHERE since >= TIMESTAMP '2025-06-02' GROUP BY ALL)
+SELECT t.user_id, user_a, user_b, since, n_known, a.name AS name_a, b.name AS name_b
+FROM told t LEFT JOIN p a ON a.user_id = user_a LEFT JOIN p b ON b.user_id = user_b"""
+
+SQL["suggested_friendships"] = _w(EVENTS_CTE) + """
+, made AS (
+  SELECT event_id, a AS user_a, b AS user_b, event_time AS became_friends_at,
+         (SELECT max_by(q.event_time, q.seq) FROM ch q WHERE q.a = m.a AND q.b = m.b AND q.seq < m.seq
+          AND q.status = 'pending' AND q.prev <> 'pending') AS requested_at
+  FROM ch m WHERE status = 'friends' AND prev <> 'friends')
+SELECT m.*, s.suggestion_id, s.user_id AS shown_to, s.shown_at FROM made m LEFT JOIN suggestion_outcomes s
+  ON least(s.user_id, s.candidate_id) = user_a AND greatest(s.user_id, s.candidate_id) = user_b AND s.shown_at < requested_at
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY s.shown_at DESC NULLS LAST, s.suggestion_id DESC) = 1"""
+
+SQL["suggestion_training_table"] = _w(EVENTS_CTE) + """
+, o AS (SELECT DISTINCT ON (suggestion_id) * FROM suggestion_outcomes)
+, s AS (SELECT * FROM o WHERE accepted IS NOT NULL AND user_id <> candidate_id)
+, span AS (SELECT a, b, event_time AS since, status,
+                  lead(event_time) OVER (PARTITION BY a, b ORDER BY seq) AS until, fa FROM ch)
+, fd AS (SELECT a AS v, b AS u, since, until FROM span WHERE status = 'friends'
+         UNION ALL SELECT b, a, since, until FROM span WHERE status = 'friends')
+, near AS (SELECT suggestion_id, v, u FROM s JOIN fd ON v IN (user_id, candidate_id) AND since < shown_at AND (until IS NULL OR until >= shown_at))
+, pair AS (SELECT suggestion_id, CASE WHEN status <> 'pending' THEN status WHEN fa = (user_id < candidate_id) THEN 'sent' ELSE 'received' END AS status
+           FROM s JOIN span ON a = least(user_id, candidate_id) AND b = greatest(user_id, candidate_id)
+           AND since < shown_at AND (until IS NULL OR until >= shown_at))
+SELECT s.suggestion_id, s.user_id, s.candidate_id, s.shown_at, s.accepted, coalesce(any_value(pair.status), 'none') AS status,
+       count(near.u) - count(DISTINCT near.u) AS n_common,
+       count(*) FILTER (WHERE near.v = s.user_id) AS n_user_friends, count(*) FILTER (WHERE near.v = s.candidate_id) AS n_candidate_friends,
+       any_value((SELECT count(*) FROM o WHERE o.user_id = s.user_id AND o.shown_at < s.shown_at)) AS n_shown_before
+FROM s LEFT JOIN pair USING (suggestion_id) LEFT JOIN near USING (suggestion_id)
+GROUP BY s.suggestion_id, s.user_id, s.candidate_id, s.shown_at, s.accepted"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement."""
