@@ -106,6 +106,13 @@ class Segment:
         at = int(np.searchsorted(self.words, word))
         return self.positions[self.ends[at] : self.ends[at + 1]]
 
+    def holding(self, phrases: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Phrases whose words all occur here, with their counts; other words are looked up only where the probe occurs."""
+        likely = np.flatnonzero(self.counts(probes))
+        counts = self.counts(phrases[likely].ravel()).reshape(len(likely), phrases.shape[1])
+        for k in np.flatnonzero(counts.all(axis=1)):
+            yield likely[k], counts[k]
+
     def phrase(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Where the words stand one after another; ``counts`` says which to start with."""
         order = np.argsort(counts, kind="stable")
@@ -170,8 +177,15 @@ def search(index: DataFrame, block: list[Row], window: int) -> DataFrame:
         rare = distinct[np.lexsort((distinct, seen))][np.count_nonzero(seen == 0) :][:NEAR_WORDS]
         if len(rare) == min(NEAR_WORDS, len(distinct)):
             rarest.setdefault(len(rare), []).append((item, rare, max(NEAR_DISTANCE, len(words) * 5 // 4)))
-    groups = [([i for i, _ in p], np.array([w for _, w in p])) for p in passages.values()]
-    near_groups = [([(i, d) for i, _, d in p], np.array([w for _, w, _ in p])) for p in rarest.values()]
+
+    def possible(names: list, phrases: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+        """Those phrases whose words all occur in some document, and the rarest word of each."""
+        seen = frequency[np.searchsorted(vocabulary, phrases)]
+        keep = np.flatnonzero(seen.all(axis=1))
+        return [names[k] for k in keep], phrases[keep], phrases[keep, seen[keep].argmin(axis=1)]
+
+    groups = [possible([i for i, _ in p], np.array([w for _, w in p])) for p in passages.values()]
+    near_groups = [possible([(i, d) for i, _, d in p], np.array([w for _, w, _ in p])) for p in rarest.values()]
 
     schema = StructType.fromDDL("row long, item string, start long, end long, exact boolean")
     arrow = to_arrow_schema(schema)
@@ -182,13 +196,11 @@ def search(index: DataFrame, block: list[Row], window: int) -> DataFrame:
                 segment = Segment(words.values.to_numpy(), ends.values.to_numpy(), positions.as_py())
                 rows, starts = rows.values.to_numpy(), starts.values.to_numpy()
                 found = []
-                for names, phrases in groups:
-                    counts = segment.counts(phrases.ravel()).reshape(phrases.shape)
-                    for k in np.flatnonzero(counts.all(axis=1)):
-                        found += [(names[k], p, p + phrases.shape[1], True) for p in segment.phrase(phrases[k], counts[k]).tolist()]
-                for names, near_words in near_groups:
-                    counts = segment.counts(near_words.ravel()).reshape(near_words.shape)
-                    for k in np.flatnonzero(counts.all(axis=1)):
+                for names, phrases, probes in groups:
+                    for k, counts in segment.holding(phrases, probes):
+                        found += [(names[k], p, p + phrases.shape[1], True) for p in segment.phrase(phrases[k], counts).tolist()]
+                for names, near_words, probes in near_groups:
+                    for k, _ in segment.holding(near_words, probes):
                         name, distance = names[k]
                         found += [(name, p, p + 1, False) for p in segment.near(near_words[k], distance, starts).tolist()]
                 if found:

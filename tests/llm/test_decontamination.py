@@ -23,3 +23,27 @@ def test_long_edited_copies_match_but_not_across_documents(spark):
     benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
     got = {r["doc_id"]: r["near_items"] for r in decontamination.find_contamination(docs, benchmark).collect()}
     assert got == {0: ["7"], 1: [], 2: [], 3: [], 4: []}
+
+
+def test_words_hit_equal_a_plain_search(spark):
+    r = random.Random(21)
+    text = lambda n, words: " ".join(r.choice(words) for _ in range(n))
+    items = [text(n, "abc") for n in (1, 2, 3, 5, 8)] + [text(n, "ab") for n in (13, 14, 20)] + [text(13, "xyz"), "", None]
+    docs = [text(r.randint(0, 60), "abcd") for _ in range(40)] + [text(9, "d") + " " + i for i in items if i] + ["", None]
+
+    def plain(doc):
+        words, hit, found = (doc or "").split(), set(), set()
+        for name, item in enumerate(items):
+            item = (item or "").split()
+            size = min(decontamination.WINDOW, len(item))
+            passages = {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} if item else ()
+            for at in range(len(words)):
+                if tuple(words[at : at + size]) in passages:
+                    hit |= set(range(at, at + size))
+                    found.add(str(name))
+        return len(words), len(hit), sorted(found)
+
+    got = decontamination.find_contamination(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {g["doc_id"]: (g["n_words"], g["n_hit"], g["items"]) for g in got.collect()} == {i: plain(d) for i, d in enumerate(docs)}
