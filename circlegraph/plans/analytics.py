@@ -25,6 +25,8 @@ from circlegraph.operators import similarity as sim
 from circlegraph.operators import suggestion_history as history
 from circlegraph.operators import suggestions as sugg
 from circlegraph.operators import triangles as tri
+from circlegraph.operators.distances import distance_distribution as estimate_distances
+from circlegraph.operators.friend_circles import friend_circles as find_circles
 from circlegraph.operators.friend_news import friend_news
 from circlegraph.plans import jobs, quality, stored_tables
 from circlegraph.session import scratch_path
@@ -245,6 +247,16 @@ def triangles_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return tri.triangles_per_user(_g(spark, base_dir))
 
 
+def friend_circles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's friends, split into circles of people who know each other."""
+    return find_circles(_g(spark, base_dir))
+
+
+def distance_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated share of all pairs of users within one to ten hops."""
+    return estimate_distances(_g(spark, base_dir))
+
+
 def global_triangle_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vertices, edges and triangles of the undirected graph."""
     return tri.global_triangle_count(_g(spark, base_dir))
@@ -540,6 +552,13 @@ def refresh_graph_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         scratch_path(spark, "graph_tables"))
 
 
+def research_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles coarse enough for a research release; the graph's edges are written beside them."""
+    return stored_tables.release_for_research(
+        spark, *(src.load_table(spark, base_dir, t) for t in ("adjacency_lines", "profile_lines")),
+        scratch_path(spark, "research_release"))
+
+
 def erase_deleted_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Friend lists without users whose profile was deleted; the other inputs are cleaned beside them."""
     names = ("adjacency_lines", "profile_lines", "friend_events", "suggestion_outcomes", "profile_changes")
