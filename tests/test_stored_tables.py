@@ -26,6 +26,15 @@ def test_refresh_again_and_with_more_input(spark, odd_dir, tmp_out):
         assert _rows(st.read_graph_table(spark, tmp_out + "/tables", name)) == _rows(getattr(A, name)(spark, odd_dir))
 
 
+def test_refresh_with_only_the_new_changes(spark, odd_dir, tmp_out):
+    adjacency, profiles, changes = (src.load_table(spark, odd_dir, t) for t in INPUTS)
+    # The second delivery holds earlier changes too, and one in six of the first again.
+    for part in ("change_id % 2 = 0", "change_id % 2 = 1 or change_id % 6 = 0", "false"):
+        st.refresh_graph_tables(spark, adjacency.where("line_id % 50 = 0"), profiles, changes.where(part), tmp_out + "/tables")
+    for name in ("profile_merge", "profile_history"):
+        assert _rows(st.read_graph_table(spark, tmp_out + "/tables", name)) == _rows(getattr(A, name)(spark, odd_dir))
+
+
 def test_readers_pass_over_an_unfinished_refresh(spark, tmp_out):
     root = tmp_out + "/tables"
     with pytest.raises(FileNotFoundError):
