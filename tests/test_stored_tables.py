@@ -5,7 +5,7 @@ import pytest
 from circlegraph import sources as src
 from circlegraph.plans import analytics as A
 from circlegraph.plans import stored_tables as st
-from circlegraph.operators.profile_changes import erase_from_lists
+from circlegraph.operators.profile_changes import deleted_users, erase_from_lists
 from circlegraph.operators.suggestions import ranking_quality
 
 INPUTS = ("adjacency_lines", "profile_lines", "profile_changes")
@@ -50,7 +50,8 @@ def test_erasure_leaves_no_trace_and_finds_nothing_twice(spark, sf001, tmp_out):
     inputs = {t: src.load_table(spark, sf001, t) for t in names}
     out = tmp_out + "/erased"
     st.erase_deleted_users(spark, inputs, out)
-    gone = {r.user_id for r in spark.read.parquet(out + "/erased_users").collect()}
+    erased = deleted_users(inputs["profile_changes"])
+    gone = {r.user_id for r in erased.collect()}
     assert gone
     events = spark.read.parquet(out + "/friend_events")
     assert not gone & {x for r in events.collect() for x in (r.user_id, r.friend_id)}
@@ -59,7 +60,7 @@ def test_erasure_leaves_no_trace_and_finds_nothing_twice(spark, sf001, tmp_out):
     lost = {r.table_name: r.n_lost for r in spark.read.parquet(out + "/report").collect()}
     assert lost["friend_events"] == inputs["friend_events"].count() - events.count()
     lists = src.read_adjacency(src.read_text_lines(spark, out + "/adjacency"))
-    second = erase_from_lists(lists, spark.read.parquet(out + "/erased_users"))
+    second = erase_from_lists(lists, erased)
     assert second.count() == lists.count() and second.where("n_removed > 0").count() == 0
     with pytest.raises(FileExistsError):
         st.erase_deleted_users(spark, inputs, out)
