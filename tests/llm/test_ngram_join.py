@@ -60,6 +60,14 @@ def test_rows_without_id_and_empty_tables(spark):
     assert ngram_join.join_similar(table.limit(0)).count() == 0
 
 
+def test_shingle_sets_are_never_stored(spark, monkeypatch):
+    kept, stored = [], ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", lambda df, name: kept.append(df.schema.simpleString()) or stored(df, name))
+    table = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("a few words that all of them share").alias("text"))
+    assert ngram_join.join_similar(table).where("component_id = 0").count() == 40
+    assert kept and not any("array" in schema for schema in kept)
+
+
 def test_split_matches_lose_nothing(spark):
     keys = spark.range(0, 5000, 7).withColumnRenamed("id", "key")
     rows = spark.range(5000).select(F.when(F.col("id") != 8, F.col("id")).alias("key"))
