@@ -184,9 +184,10 @@ def best_friend_per_user(counts: DataFrame) -> DataFrame:
     ``max(struct(n, -partner))`` is an algebraic aggregate, so a user with
     millions of partners is reduced map-side before the shuffle.
     """
-    c = counts.where(F.col("user_a") != F.col("user_b"))
-    both = c.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("partner"), "n_mutual") \
-        .unionByName(c.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("partner"), "n_mutual"))
+    ends = F.array(F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("partner")),
+                   F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("partner")))
+    # Both ends come from one row: a union of two selections would count all mutual friends twice.
+    both = counts.where(F.col("user_a") != F.col("user_b")).select("n_mutual", F.inline(ends))
     best = both.groupBy("user_id").agg(
         F.max(F.struct("n_mutual", (-F.col("partner")).alias("neg"))).alias("b")
     )

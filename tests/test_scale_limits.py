@@ -9,6 +9,7 @@ from circlegraph.operators import friendship_events as fe
 from circlegraph.operators.graph import vertex_degrees
 from circlegraph.operators.iterative import connected_components, k_core, pagerank
 from circlegraph.operators.mutual import (
+    best_friend_per_user,
     leading_mutual_counts,
     mutual_friend_counts,
     mutual_friends,
@@ -142,3 +143,14 @@ def test_long_lists_are_not_sent_to_every_friend(spark):
     short = spark.range(1, 3001).select(F.col("id").alias("user_id"), F.array(F.lit(0), F.col("id") % 3000 + 1).alias("friends"))
     got = mutual_friends(long.unionByName(short)).where("user_a = 0").agg(F.count("*"), F.min("n_mutual"), F.max("n_mutual")).first()
     assert tuple(got) == (3000, 1, 1)
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_best_friends_count_mutual_friends_once(spark):
+    counts = spark.range(5).select(F.col("id").alias("user_a"), (F.col("id") + 1).alias("user_b"), F.col("id").alias("n_mutual"))
+    best = best_friend_per_user(counts)
+    assert _optimized(best).count("Range (") == 1
+    assert sorted(map(tuple, best.collect())) == [(0, 1, 0), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4), (5, 4, 4)]
