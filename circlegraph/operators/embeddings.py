@@ -4,49 +4,48 @@ FastRP-style (Chen et al., "Fast and Accurate Network Embeddings via Very
 Sparse Random Projection", CIKM 2019): each vertex starts from a sparse
 random sign vector derived from a seeded hash of its id, and the
 embedding is a weighted sum of its 1- and 2-hop averaged neighbourhoods,
-L2-normalised. Vectors are held long-form (user, dimension, value) so a
-propagation step is a join with the edges and a ``sum`` per (user,
-dimension): a celebrity's thousands of neighbours are summed map-side,
-and no task ever holds a whole neighbourhood.
+L2-normalised. A vector is one row with a column per dimension, so a
+propagation step is a join with the edges and one ``sum`` per column: a
+celebrity's thousands of neighbours are summed map-side, and no task ever
+holds a whole neighbourhood. The first step needs no join, as the sign vectors
+follow from the ids on the edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
+from circlegraph.operators.graph import both_directions, per_user
+from circlegraph.session import cut_lineage
 
 
-def _normalise(long_form: DataFrame) -> DataFrame:
-    norms = long_form.groupBy("v").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("nrm"))
-    return long_form.join(norms, "v").select(
-        "v", "i", F.when(F.col("nrm") > 0, F.col("x") / F.col("nrm")).otherwise(F.lit(0.0)).alias("x")
-    )
+def _normalised(vectors: DataFrame, names: list[str]) -> DataFrame:
+    norm = F.sqrt(reduce(add, (F.col(x) * F.col(x) for x in names)))
+    return vectors.withColumn("norm", norm).select(
+        "v", *(F.when(F.col("norm") > 0, F.col(x) / F.col("norm")).otherwise(0.0).alias(x) for x in names))
 
 
 def friend_embeddings(edges: DataFrame, dim: int = 32, weights: tuple[float, ...] = (1.0, 1.0),
                       seed: int = 11) -> DataFrame:
     """``user_id, embedding array<double>`` for every vertex of G."""
-    verts = vertex_degrees(edges).select(F.col("user_id").alias("v"))
-    h = F.pmod(F.xxhash64("v", "i", F.lit(seed)), F.lit(6))
-    # Very sparse projection: +1 and -1 with probability 1/6 each, else 0.
-    init = verts.select("v", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("i")).select(
-        "v", "i", F.when(h == 0, 1.0).when(h == 1, -1.0).otherwise(0.0).alias("x")
-    ).where(F.col("x") != 0.0)
-    d = both_directions(edges, "v", "u")
-    cur = init
+    names = [f"x{i}" for i in range(dim)]
+
+    def sign(i: int) -> Column:
+        """Very sparse projection: +1 and -1 with probability 1/6 each, else 0."""
+        h = F.pmod(F.xxhash64("u", F.lit(i), F.lit(seed)), F.lit(6))
+        return F.when(h == 0, 1.0).when(h == 1, -1.0).otherwise(0.0)
+
+    friends = cut_lineage(both_directions(edges, "v", "u"))
+    heard = friends.select("v", *(sign(i).alias(x) for i, x in enumerate(names)))
     total = None
-    for wgt in weights:
-        step = d.join(per_user(cur).withColumnRenamed("v", "u"), "u").groupBy("v", "i").agg(F.sum("x").alias("x"))
-        cur = _normalise(step)
-        part = cur.select("v", "i", (F.col("x") * F.lit(wgt)).alias("x"))
+    for weight in weights:
+        near = cut_lineage(_normalised(heard.groupBy("v").agg(*(F.sum(x).alias(x) for x in names)), names))
+        heard = friends.join(per_user(near.withColumnRenamed("v", "u")), "u").select("v", *names)
+        part = near.select("v", *((F.col(x) * weight).alias(x) for x in names))
         total = part if total is None else total.unionByName(part)
-    summed = _normalise(total.groupBy("v", "i").agg(F.sum("x").alias("x")))
-    dense = verts.select("v", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("i")).join(
-        summed, ["v", "i"], "left"
-    )
-    vec = dense.groupBy("v").agg(
-        F.array_sort(F.collect_list(F.struct("i", F.coalesce("x", F.lit(0.0)).alias("x")))).alias("p")
-    )
-    return vec.select(F.col("v").alias("user_id"), F.transform("p", lambda s: s["x"]).alias("embedding"))
+    summed = _normalised(total.groupBy("v").agg(*(F.sum(x).alias(x) for x in names)), names)
+    return summed.select(F.col("v").alias("user_id"), F.array(*names).alias("embedding"))

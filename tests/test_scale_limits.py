@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from circlegraph.operators import friendship_events as fe
+from circlegraph.operators.embeddings import friend_embeddings
 from circlegraph.operators.graph import vertex_degrees
 from circlegraph.operators.iterative import connected_components, k_core, pagerank
 from circlegraph.operators.mutual import (
@@ -154,3 +155,10 @@ def test_best_friends_count_mutual_friends_once(spark):
     best = best_friend_per_user(counts)
     assert _optimized(best).count("Range (") == 1
     assert sorted(map(tuple, best.collect())) == [(0, 1, 0), (1, 2, 1), (2, 3, 2), (3, 4, 3), (4, 5, 4), (5, 4, 4)]
+
+
+def test_a_vector_is_one_row_at_every_step(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "user_a long, user_b long")
+    vectors = friend_embeddings(edges, dim=8)
+    assert "Generate" not in _optimized(vectors)
+    assert sorted((r.user_id, len(r.embedding)) for r in vectors.collect()) == [(1, 8), (2, 8), (3, 8)]
