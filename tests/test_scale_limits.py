@@ -1,6 +1,7 @@
 """Inputs that once broke a job: very long friend lists, late events, long chains. All rows are made up."""
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from circlegraph.operators.mutual import (
 )
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.triangles import oriented_edges
+from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
 from circlegraph.sources.profiles import PROFILE_FIELDS
 from circlegraph.streaming import friend_stream as fs
@@ -162,3 +164,13 @@ def test_a_vector_is_one_row_at_every_step(spark):
     vectors = friend_embeddings(edges, dim=8)
     assert "Generate" not in _optimized(vectors)
     assert sorted((r.user_id, len(r.embedding)) for r in vectors.collect()) == [(1, 8), (2, 8), (3, 8)]
+
+
+def test_tables_of_earlier_rounds_are_deleted(spark):
+    rounds, made = Rounds(), []
+    table = spark.range(3)
+    for _ in range(4):
+        table = rounds.store(table.select((F.col("id") + 1).alias("id")))
+        made.append(table.inputFiles()[0].removeprefix("file:"))
+    assert [os.path.exists(f) for f in made] == [False, False, True, True]
+    assert sorted(r.id for r in table.collect()) == [4, 5, 6]
