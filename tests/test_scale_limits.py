@@ -17,6 +17,7 @@ from circlegraph.operators.mutual import (
     mutual_friends,
     top_mutual_pairs,
 )
+from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.triangles import oriented_edges
 from circlegraph.session import Rounds
@@ -174,3 +175,23 @@ def test_tables_of_earlier_rounds_are_deleted(spark):
         made.append(table.inputFiles()[0].removeprefix("file:"))
     assert [os.path.exists(f) for f in made] == [False, False, True, True]
     assert sorted(r.id for r in table.collect()) == [4, 5, 6]
+
+
+def test_lists_of_friends_of_friends_meet_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("circlegraph.operators.neighbourhood.PATHS_PER_TASK", 20)
+    r = random.Random(3)
+    pairs = sorted({(0, i) for i in range(1, 40)} | {tuple(sorted(r.sample(range(1, 60), 2))) for _ in range(90)})
+    friends = {}
+    for a, b in pairs:
+        friends.setdefault(a, set()).add(b)
+        friends.setdefault(b, set()).add(a)
+    edges = spark.createDataFrame(pairs, "user_a long, user_b long")
+    for hubs in ([0], [0, pairs[-1][0]]):
+        heavy = spark.createDataFrame([(h,) for h in hubs], "user_id long")
+        found = friends_of_friends(edges, heavy, hub_friends(edges, heavy))
+        shared = {(u, v): friends[u] & friends[v] for u in friends for v in friends if u != v and v not in friends[u]}
+        assert sorted(map(tuple, found.collect())) == sorted(
+            (u, v, len(both - set(hubs)), len(both & set(hubs))) for (u, v), both in shared.items() if both - set(hubs))
+    # Only the candidates of heavy users are shuffled one by one.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len([x for x in plan.splitlines() if "Exchange hashpartitioning(user_id" in x and "candidate_id" in x]) == 1
