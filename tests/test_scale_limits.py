@@ -7,9 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from circlegraph.operators import friendship_events as fe
+from circlegraph.operators import iterative
 from circlegraph.operators.embeddings import friend_embeddings
 from circlegraph.operators.graph import vertex_degrees
-from circlegraph.operators.iterative import connected_components, k_core, pagerank
+from circlegraph.operators.iterative import connected_components, k_core, pagerank, pair_distance
 from circlegraph.operators.mutual import (
     best_friend_per_user,
     leading_mutual_counts,
@@ -195,3 +196,20 @@ def test_lists_of_friends_of_friends_meet_in_one_shuffle(spark, monkeypatch):
     # Only the candidates of heavy users are shuffled one by one.
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len([x for x in plan.splitlines() if "Exchange hashpartitioning(user_id" in x and "candidate_id" in x]) == 1
+
+
+def test_distances_never_list_the_friends_of_a_celebrity(spark, monkeypatch):
+    # Users 1 to 2,000 all know user 0 and one more person each; every pair is two steps apart from user 0's friends.
+    rows, store = [], iterative.cut_lineage
+
+    def counted(df):
+        table = store(df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(iterative, "cut_lineage", counted)
+    ids = spark.range(1, 2001)
+    edges = ids.selectExpr("0L as user_a", "id as user_b").unionByName(ids.selectExpr("id as user_a", "id + 10000 as user_b"))
+    pairs = spark.range(1000, 1200).selectExpr("id as user_a", "id + 10001 as user_b")
+    assert {r.hops for r in pair_distance(edges, pairs).collect()} == {3}
+    assert max(rows) < 10_000
