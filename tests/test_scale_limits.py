@@ -213,3 +213,22 @@ def test_distances_never_list_the_friends_of_a_celebrity(spark, monkeypatch):
     pairs = spark.range(1000, 1200).selectExpr("id as user_a", "id + 10001 as user_b")
     assert {r.hops for r in pair_distance(edges, pairs).collect()} == {3}
     assert max(rows) < 10_000
+
+
+def test_settled_cores_are_left_alone(spark, monkeypatch):
+    # A path, whose ends need a round for every step, beside 300 triangles that are settled at once.
+    rows = []
+
+    class Counted(Rounds):
+        def store(self, df):
+            table = super().store(df)
+            rows.append(table.count())
+            return table
+
+    monkeypatch.setattr(iterative, "Rounds", Counted)
+    path = spark.range(8).selectExpr("id as user_a", "id + 1 as user_b")
+    corners = spark.range(100, 1000, 3)
+    sides = [corners.selectExpr(f"id + {a} as user_a", f"id + {b} as user_b") for a, b in ((0, 1), (0, 2), (1, 2))]
+    cores = k_core(path.unionByName(sides[0]).unionByName(sides[1]).unionByName(sides[2])).collect()
+    assert {(r.user_id >= 100, r.core) for r in cores} == {(False, 1), (True, 2)}
+    assert 0 < max(n for n in rows if n < 900) <= 9
