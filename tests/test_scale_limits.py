@@ -232,3 +232,32 @@ def test_settled_cores_are_left_alone(spark, monkeypatch):
     cores = k_core(path.unionByName(sides[0]).unionByName(sides[1]).unionByName(sides[2])).collect()
     assert {(r.user_id >= 100, r.core) for r in cores} == {(False, 1), (True, 2)}
     assert 0 < max(n for n in rows if n < 900) <= 9
+
+
+def _stored_rounds(monkeypatch):
+    made = []
+
+    class Counted(Rounds):
+        def store(self, df):
+            made.append(df)
+            return super().store(df)
+
+    monkeypatch.setattr(iterative, "Rounds", Counted)
+    return made
+
+
+def test_ranks_jump_to_where_their_changes_lead(spark, monkeypatch):
+    made = _stored_rounds(monkeypatch)
+    r = random.Random(2)
+    lists = [(u, [v for v in r.sample(range(60), 8) if v != u]) for u in range(50)]  # ten users list nobody
+    rank = dict.fromkeys(range(60), 1 / 60)
+    for _ in range(200):
+        rest = (0.15 + 0.85 * sum(rank[u] for u in range(50, 60))) / 60
+        new = dict.fromkeys(rank, rest)
+        for u, friends in lists:
+            for v in friends:
+                new[v] += 0.85 * rank[u] / len(friends)
+        rank = new
+    got = {r["user_id"]: r["rank"] for r in pagerank(spark.createDataFrame(lists, "user_id long, friends array<long>")).collect()}
+    assert all(abs(got[u] - rank[u]) < 1e-6 * rank[u] for u in rank)
+    assert len(made) <= 9
