@@ -147,8 +147,9 @@ def suggestion_acceptance_scores(outcomes: DataFrame, edges: DataFrame, cutoff:
 
     Returns ``(scores, test_auc, model)`` where ``scores`` has
     ``suggestion_id, score``; the model is saved to ``model_path`` if given.
+    The features are stored first, as training and scoring read them many times.
     """
-    feats = suggestion_features(labelled_suggestions(outcomes), edges)
+    feats = cut_lineage(suggestion_features(labelled_suggestions(outcomes), cut_lineage(edges)))
     cut = F.to_timestamp(F.lit(cutoff))
     train = feats.where(F.col("shown_at") < cut)
     test = feats.where(F.col("shown_at") >= cut)

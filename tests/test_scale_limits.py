@@ -20,6 +20,7 @@ from circlegraph.operators.mutual import (
 )
 from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
+from circlegraph.operators.suggestions import suggestion_acceptance_scores
 from circlegraph.operators.triangles import oriented_edges
 from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
@@ -261,3 +262,12 @@ def test_ranks_jump_to_where_their_changes_lead(spark, monkeypatch):
     got = {r["user_id"]: r["rank"] for r in pagerank(spark.createDataFrame(lists, "user_id long, friends array<long>")).collect()}
     assert all(abs(got[u] - rank[u]) < 1e-6 * rank[u] for u in rank)
     assert len(made) <= 9
+
+
+def test_the_acceptance_model_computes_features_once(spark):
+    edges = spark.range(40).selectExpr("id as user_a", "id + 1 as user_b")
+    shown = spark.range(40).selectExpr(
+        "id as suggestion_id", "id as user_id", "id + 1 + id % 2 as candidate_id", "int(id % 2) as accepted",
+        "timestamp'2025-06-20 00:00:00' + make_dt_interval(int(id % 20)) as shown_at")
+    scores, _, _ = suggestion_acceptance_scores(shown, edges)
+    assert scores.count() > 0 and "Join" not in _optimized(scores)
