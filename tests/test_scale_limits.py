@@ -21,7 +21,7 @@ from circlegraph.operators.mutual import (
 from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
-from circlegraph.operators.triangles import oriented_edges
+from circlegraph.operators.triangles import adamic_adar_friend_pairs, jaccard_friend_pairs, oriented_edges
 from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
 from circlegraph.sources.profiles import PROFILE_FIELDS
@@ -271,3 +271,11 @@ def test_the_acceptance_model_computes_features_once(spark):
         "timestamp'2025-06-20 00:00:00' + make_dt_interval(int(id % 20)) as shown_at")
     scores, _, _ = suggestion_acceptance_scores(shown, edges)
     assert scores.count() > 0 and "Join" not in _optimized(scores)
+
+
+def test_tie_strengths_search_triangles_once(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "user_a long, user_b long")
+    ties = adamic_adar_friend_pairs(edges)
+    assert _optimized(ties).count("Join") == 1
+    assert sorted((r.user_a, r.user_b, r.n_common, round(r.score, 3)) for r in ties.collect()) == [
+        (1, 2, 1, 0.91), (1, 3, 1, 1.443), (2, 3, 1, 1.443), (3, 4, 0, 0.0)]
