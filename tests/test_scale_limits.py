@@ -279,3 +279,10 @@ def test_tie_strengths_search_triangles_once(spark):
     assert _optimized(ties).count("Join") == 1
     assert sorted((r.user_a, r.user_b, r.n_common, round(r.score, 3)) for r in ties.collect()) == [
         (1, 2, 1, 0.91), (1, 3, 1, 1.443), (2, 3, 1, 1.443), (3, 4, 0, 0.0)]
+
+
+def test_triangles_are_searched_once_for_their_three_sides(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4)], "user_a long, user_b long")
+    overlap = jaccard_friend_pairs(edges)
+    assert _optimized(overlap).count("Join") == 1
+    assert sorted((r.user_a, r.user_b, r.n_common, r.n_union) for r in overlap.collect()) == [(1, 2, 1, 1), (1, 3, 1, 2), (2, 3, 1, 2), (3, 4, 0, 2)]
