@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from circlegraph.operators import friendship_events as fe
 from circlegraph.operators import iterative
 from circlegraph.operators.embeddings import friend_embeddings
-from circlegraph.operators.graph import vertex_degrees
+from circlegraph.operators.graph import degree_stats, vertex_degrees
 from circlegraph.operators.iterative import connected_components, k_core, pagerank, pair_distance
 from circlegraph.operators.mutual import (
     best_friend_per_user,
@@ -286,3 +286,10 @@ def test_triangles_are_searched_once_for_their_three_sides(spark):
     overlap = jaccard_friend_pairs(edges)
     assert _optimized(overlap).count("Join") == 1
     assert sorted((r.user_a, r.user_b, r.n_common, r.n_union) for r in overlap.collect()) == [(1, 2, 1, 1), (1, 3, 1, 2), (2, 3, 1, 2), (3, 4, 0, 2)]
+
+
+def test_degrees_read_the_lists_once(spark):
+    adj = spark.range(4).select((F.col("id") % 3).alias("user_id"), F.array(F.col("id"), F.col("id") + 1, F.col("id") + 1).alias("friends"))
+    stats = degree_stats(adj)
+    assert _optimized(stats).count("Range (") == 1
+    assert sorted(map(tuple, stats.collect())) == [(0, 2, 3, 0, 3), (1, 1, 1, 1, 2), (2, 1, 1, 1, 2), (3, 0, 0, 2, 2), (4, 0, 0, 1, 1)]
