@@ -293,3 +293,10 @@ def test_degrees_read_the_lists_once(spark):
     stats = degree_stats(adj)
     assert _optimized(stats).count("Range (") == 1
     assert sorted(map(tuple, stats.collect())) == [(0, 2, 3, 0, 3), (1, 1, 1, 1, 2), (2, 1, 1, 1, 2), (3, 0, 0, 2, 2), (4, 0, 0, 1, 1)]
+
+
+def test_components_of_pairs_need_one_round(spark, monkeypatch):
+    made = _stored_rounds(monkeypatch)
+    pairs = spark.range(0, 10, 2).selectExpr("id as user_a", "id + 1 as user_b")
+    assert {(r.user_id, r.component_id) for r in connected_components(pairs).collect()} == {(i, i - i % 2) for i in range(10)}
+    assert len(made) == 2
