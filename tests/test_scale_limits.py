@@ -21,7 +21,7 @@ from circlegraph.operators.mutual import (
 from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
-from circlegraph.operators.triangles import adamic_adar_friend_pairs, jaccard_friend_pairs, oriented_edges
+from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges
 from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
 from circlegraph.sources.profiles import PROFILE_FIELDS
@@ -300,3 +300,10 @@ def test_components_of_pairs_need_one_round(spark, monkeypatch):
     pairs = spark.range(0, 10, 2).selectExpr("id as user_a", "id + 1 as user_b")
     assert {(r.user_id, r.component_id) for r in connected_components(pairs).collect()} == {(i, i - i % 2) for i in range(10)}
     assert len(made) == 2
+
+
+def test_a_triangle_count_reads_the_friendships_once(spark):
+    edges = spark.range(2).selectExpr("id as user_a", "2L as user_b").unionByName(spark.range(1).selectExpr("id as user_a", "1L as user_b"))
+    total = global_triangle_count(edges)
+    assert "Range (" not in _optimized(total)
+    assert tuple(total.first()) == (3, 3, 1)
