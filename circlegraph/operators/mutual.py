@@ -33,10 +33,12 @@ FIRST_TRIED = 1000
 def _distinct_lists(adj: DataFrame) -> DataFrame:
     """``user_id, list_id, fs``: each different list of a user once, distinct and ascending.
 
-    A user's repeated list adds nothing to an intersection.
+    A user's repeated list adds nothing to an intersection. The ids number a user's lists from 1.
     """
     lists = adj.select("user_id", F.array_sort(F.array_distinct("friends")).alias("fs"))
-    return lists.withColumn("list_id", F.xxhash64("fs")).dropDuplicates(["user_id", "list_id"])
+    # Small numbers, as an id goes with every member that is looked up.
+    number = F.dense_rank().over(Window.partitionBy("user_id").orderBy(F.xxhash64("fs")))
+    return lists.withColumn("list_id", number).dropDuplicates(["user_id", "list_id"])
 
 
 def _naming_lists(lists: DataFrame) -> DataFrame:
@@ -67,7 +69,11 @@ def _looked_up(lists: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(lists, ["user_id", "list_id"]).select("user_a", "user_b", "others", F.explode("fs").alias("friend"))
         .select("user_a", "user_b", "friend", F.size("others").alias("lists"), F.inline("others"))
     )
-    found = asked.join(members, ["user_id", "list_id", "friend"]).select("user_a", "user_b", "friend", "lists")
+    # The list's owner is one end of the pair, so only the other end travels along.
+    partner = F.when(F.col("user_id") == F.col("user_a"), F.col("user_b")).otherwise(F.col("user_a"))
+    asked = asked.select("user_id", "list_id", "friend", "lists", partner.alias("partner"))
+    found = asked.join(members, ["user_id", "list_id", "friend"]).select(
+        F.least("user_id", "partner").alias("user_a"), F.greatest("user_id", "partner").alias("user_b"), "friend", "lists")
     every = several.select("user_a", "user_b", F.lit(None).cast("long").alias("friend"), F.lit(1).alias("lists"))
     # One shuffle by pair serves this count and the caller's.
     return (
@@ -94,14 +100,14 @@ def mutual_friends(adj: DataFrame, reciprocal: bool = False) -> DataFrame:
     each other are kept (the mutual set is still taken over all lines
     naming the pair).
     """
-    lists = _distinct_lists(adj)
-    return _mutual(lists, _joined_pairs(_naming_lists(lists), reciprocal))
+    lists = cut_lineage(_distinct_lists(adj))
+    return _mutual(lists, cut_lineage(_joined_pairs(_naming_lists(lists), reciprocal)))
 
 
 def mutual_friend_counts(adj: DataFrame) -> DataFrame:
     """``user_a, user_b, n_mutual`` for every joined pair, zero included."""
-    lists = _distinct_lists(adj)
-    return _counts(lists, _joined_pairs(_naming_lists(lists)))
+    lists = cut_lineage(_distinct_lists(adj))
+    return _counts(lists, cut_lineage(_joined_pairs(_naming_lists(lists))))
 
 
 def leading_mutual_counts(adj: DataFrame, k: int = 1) -> DataFrame:

@@ -307,3 +307,10 @@ def test_a_triangle_count_reads_the_friendships_once(spark):
     total = global_triangle_count(edges)
     assert "Range (" not in _optimized(total)
     assert tuple(total.first()) == (3, 3, 1)
+
+
+def test_mutual_friends_prepare_lists_and_pairs_once(spark):
+    adj = spark.range(6).select(F.col("id").alias("user_id"), F.array((F.col("id") + 1) % 6, (F.col("id") + 5) % 6).alias("friends"))
+    found = mutual_friends(adj)
+    assert "Range (" not in _optimized(found)
+    assert [r.n_mutual for r in found.collect()] == [0] * 6
