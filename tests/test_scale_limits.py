@@ -321,3 +321,10 @@ def test_reciprocal_pairs_prepare_lists_once(spark):
     found = mutual_friends(adj, reciprocal=True)
     assert "Range (" not in _optimized(found)
     assert [r.n_mutual for r in found.collect()] == [0] * 6
+
+
+def test_mutual_counts_prepare_lists_once(spark):
+    adj = spark.range(6).select(F.col("id").alias("user_id"), F.array((F.col("id") + 1) % 6, (F.col("id") + 5) % 6).alias("friends"))
+    found = mutual_friend_counts(adj)
+    assert "Range (" not in _optimized(found)
+    assert [r.n_mutual for r in found.collect()] == [0] * 6
