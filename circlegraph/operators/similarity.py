@@ -20,28 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circlegraph.operators.graph import both_directions, per_user, vertex_degrees
+from circlegraph.session import cut_lineage
 
 
-def minhash_signatures(edges: DataFrame, n_hashes: int, min_degree: int, seed: int = 17) -> DataFrame:
-    """``user_id, i, h``: the i-th MinHash of each eligible vertex's neighbour set."""
+def band_signatures(edges: DataFrame, bands: int, rows: int, min_degree: int, seed: int = 17) -> DataFrame:
+    """``user_id, band, bucket``: each eligible vertex's MinHash values of every band, hashed to one number.
+
+    A friend is expanded into a row for each band, not for each hash, and all
+    values of a band are found in the same aggregate.
+    """
     deg = vertex_degrees(edges).where(F.col("degree") >= min_degree).select("user_id")
     d = both_directions(edges, "user_id", "u").join(per_user(deg), "user_id", "left_semi")
-    hashed = d.select("user_id", "u", F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("i"))
-    return hashed.groupBy("user_id", "i").agg(F.min(F.xxhash64("u", "i", F.lit(seed))).alias("h"))
+    each = d.select("user_id", "u", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
+    least = [F.min(F.xxhash64("u", F.col("band") * rows + i, F.lit(seed))).alias(f"h{i}") for i in range(rows)]
+    return each.groupBy("user_id", "band").agg(*least).select(
+        "user_id", "band", F.xxhash64(*(f"h{i}" for i in range(rows))).alias("bucket"))
 
 
 def similar_user_pairs(edges: DataFrame, threshold: float = 0.5, min_degree: int = 5,
                        bands: int = 20, rows: int = 5, seed: int = 17) -> DataFrame:
     """``user_a < user_b, jaccard`` for candidate pairs with exact Jaccard >= ``threshold``."""
-    sig = minhash_signatures(edges, bands * rows, min_degree, seed)
-    banded = sig.withColumn("band", (F.col("i") / rows).cast("int")).groupBy("user_id", "band").agg(
-        F.xxhash64(F.array_sort(F.collect_list(F.struct("i", "h")))).alias("bucket")
-    )
+    edges = cut_lineage(edges)
+    banded = cut_lineage(band_signatures(edges, bands, rows, min_degree, seed))
     l = banded.select(F.col("user_id").alias("user_a"), "band", "bucket")
     r = banded.select(F.col("user_id").alias("user_b"), "band", "bucket")
     cand = l.join(r, ["band", "bucket"]).where(F.col("user_a") < F.col("user_b")).select(
         "user_a", "user_b"
     ).distinct()
+    cand = cut_lineage(cand)
     # Exact overlap of each candidate: expand the neighbours of user_a, look them up at user_b.
     d = both_directions(edges, "x", "w")
     common = cand.join(d.withColumnRenamed("x", "user_a"), "user_a").join(

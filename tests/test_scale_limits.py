@@ -20,6 +20,7 @@ from circlegraph.operators.mutual import (
 )
 from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
+from circlegraph.operators.similarity import band_signatures
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
 from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges
 from circlegraph.session import Rounds
@@ -328,3 +329,10 @@ def test_mutual_counts_prepare_lists_once(spark):
     found = mutual_friend_counts(adj)
     assert "Range (" not in _optimized(found)
     assert [r.n_mutual for r in found.collect()] == [0] * 6
+
+
+def test_a_friend_is_expanded_once_for_each_band(spark):
+    edges = spark.range(1, 7).selectExpr("0L as user_a", "id as user_b")
+    found = band_signatures(edges, bands=3, rows=5, min_degree=5)
+    assert _optimized(found).count("Generate") == 1
+    assert sorted((r.user_id, r.band) for r in found.collect()) == [(0, 0), (0, 1), (0, 2)]
