@@ -22,7 +22,7 @@ from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.similarity import band_signatures
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
-from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges
+from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges, sampled_triangle_count
 from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
 from circlegraph.sources.profiles import PROFILE_FIELDS
@@ -336,3 +336,10 @@ def test_a_friend_is_expanded_once_for_each_band(spark):
     found = band_signatures(edges, bands=3, rows=5, min_degree=5)
     assert _optimized(found).count("Generate") == 1
     assert sorted((r.user_id, r.band) for r in found.collect()) == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_a_triangle_estimate_reads_the_friendships_once(spark):
+    edges = spark.range(1, 4).selectExpr("0L as user_a", "id as user_b").unionByName(spark.range(1, 3).selectExpr("id as user_a", "id + 1 as user_b"))
+    estimate = sampled_triangle_count(edges, 1)
+    assert "Range (" not in _optimized(estimate)
+    assert tuple(estimate.first()) == (5, 2)
