@@ -22,7 +22,7 @@ from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.similarity import band_signatures
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
-from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges, sampled_triangle_count
+from circlegraph.operators.triangles import adamic_adar_friend_pairs, global_triangle_count, jaccard_friend_pairs, oriented_edges, sampled_triangle_count, triangles_per_user
 from circlegraph.session import Rounds
 from circlegraph.sources import adjacency
 from circlegraph.sources.profiles import PROFILE_FIELDS
@@ -343,3 +343,12 @@ def test_a_triangle_estimate_reads_the_friendships_once(spark):
     estimate = sampled_triangle_count(edges, 1)
     assert "Range (" not in _optimized(estimate)
     assert tuple(estimate.first()) == (5, 2)
+
+
+def test_a_triangle_search_sends_lists_of_friends(spark):
+    # Everyone knows everyone among six users; each pair of friends is compared by list, not one by one.
+    edges = spark.range(36).selectExpr("id div 6 as user_a", "id % 6 as user_b").where("user_a < user_b")
+    total = global_triangle_count(edges)
+    assert "array_intersect" in _optimized(total)
+    assert tuple(total.first()) == (6, 15, 20)
+    assert {tuple(r) for r in triangles_per_user(edges).collect()} == {(i, 10) for i in range(6)}
