@@ -18,7 +18,7 @@ from circlegraph.operators.mutual import (
     mutual_friends,
     top_mutual_pairs,
 )
-from circlegraph.operators.neighbourhood import friends_of_friends, hub_friends
+from circlegraph.operators.neighbourhood import approx_two_hop_reach, friends_of_friends, hub_friends
 from circlegraph.operators.profiles import friend_details
 from circlegraph.operators.similarity import band_signatures
 from circlegraph.operators.suggestions import suggestion_acceptance_scores
@@ -352,3 +352,14 @@ def test_a_triangle_search_sends_lists_of_friends(spark):
     assert "array_intersect" in _optimized(total)
     assert tuple(total.first()) == (6, 15, 20)
     assert {tuple(r) for r in triangles_per_user(edges).collect()} == {(i, 10) for i in range(6)}
+
+
+def test_sketches_of_popular_friends_are_shared(spark):
+    # User 0 has 100 friends, who each know one more person. All of them share one sketch of user 0's friends.
+    edges = spark.range(1, 101).selectExpr("0L as user_a", "id as user_b").unionByName(spark.range(1, 101).selectExpr("id as user_a", "id + 1000 as user_b"))
+    reach = approx_two_hop_reach(edges, lg_config_k=10)
+    assert "hll_union(near" in _optimized(reach)
+    exact = {0: (100, 100)} | {i: (2, 99) for i in range(1, 101)} | {i: (1, 1) for i in range(1001, 1101)}
+    got = {r.user_id: (r.n_one_hop, r.n_two_hop_est) for r in reach.collect()}
+    assert got.keys() == exact.keys()
+    assert all(got[u][0] == n and abs(got[u][1] - m) <= 0.15 * m for u, (n, m) in exact.items())
